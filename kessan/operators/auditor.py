@@ -16,6 +16,7 @@ import html
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kessan.config import BIG4_KEYWORDS, UNKNOWN_AUDITOR
 from kessan.functions.columns import contains_any, utrim
@@ -74,7 +75,7 @@ def member_auditors(facts: DataFrame, member_info: DataFrame) -> DataFrame:
             .select("doc_id", "file_ord", "b.tier", "b.raw"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 

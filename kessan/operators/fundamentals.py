@@ -151,7 +151,7 @@ def net_shares_expr(issued: F.Column, treasury_raw: F.Column) -> tuple[F.Column,
 def fundamentals_from(current: DataFrame, prior: DataFrame, debt: DataFrame) -> DataFrame:
     """One row per (as_of, doc_id) with a target: resolved values and the
     derived share count, cash metrics and asset growth."""
-    cur = _wide(current, SCORED)
+    cur = _wide(current.filter(F.col("concept") != "Debt"), tuple(c for c in SCORED if c != "Debt"))
     prev = _wide(prior, PRIOR_CONCEPTS, "prev_")
     w = cur.join(prev, list(KEY), "left").join(debt, list(KEY), "left")
     issued = F.col("IssuedShares")

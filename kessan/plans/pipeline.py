@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from kessan.operators import auditor as aud
 from kessan.operators import facts as fx
 from kessan.operators import filings as fl
 from kessan.operators import fundamentals as fd
+from kessan.operators import factors as fa
 from kessan.operators import headlines as hl
+from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
 from kessan.operators import risk
 from kessan.plans.storage import CODE_VERSION, FileSystem, StageStore, warehouse_root
@@ -64,6 +67,10 @@ class Pipeline:
     def _path(self, name: str) -> str:
         return f"{self.raw_dir}/{name}.parquet"
 
+    def scratch_path(self, name: str) -> str:
+        """A fresh folder under this pipeline's root for a table built by one run."""
+        return f"{self.root}/scratch/{name}/{uuid.uuid4().hex}"
+
     def _once(self, key: str, make) -> DataFrame:
         if key not in self._memo:
             self._memo[key] = make()
@@ -297,3 +304,30 @@ class Pipeline:
     # -------------------------------------------------------------- news
     def news_verdicts(self, as_of: dt.date = RISK_AS_OF) -> DataFrame:
         return hl.news_verdict(self.news_items(), as_of)
+
+    # ------------------------------------------------------ screens, returns
+    def period_screen(self, periods: Sequence[tuple[dt.date, dt.date]],
+                      days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
+        """The factor screen of each holding period with each pick's exit and return."""
+        return fa.factor_screen(self.dataset(periods, days_back), self.sector_groups(),
+                                extra=("exit_date", "actual_return"))
+
+    def annual_returns(self, periods: Sequence[tuple[dt.date, dt.date]],
+                       days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
+        """Yearly top-N returns of every period; an empty period counts as 0.0."""
+        sizes = pf.sizes_table(self.spark)
+        def build() -> DataFrame:
+            returns = pf.top_n_returns(self.period_screen(periods, days_back), sizes)
+            return pf.annual_rebalance_returns(self.periods_table(periods), sizes, returns)
+        return self.store.stage("annual_returns", build,
+                                params={"periods": list(periods), "days_back": days_back})
+
+    def live_cross_section(self, as_of: dt.date, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
+        """The assembled live cross-section of a date, stored once and reused."""
+        return self.store.stage("live_dataset", lambda: self.live_dataset(as_of, days_back),
+                                params={"as_of": as_of, "days_back": days_back})
+
+    def live_screen(self, as_of: dt.date, n: int, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
+        """The ranked live picks of a date (rank <= n)."""
+        ranked = fa.factor_screen(self.live_cross_section(as_of, days_back), self.sector_groups())
+        return ranked.filter(F.col("rank") <= n)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -38,10 +39,16 @@ def warehouse_root(spark: SparkSession) -> str:
     explicit = spark.conf.get("kessan.warehouse.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not ckpt:
-        raise ValueError("no shared folder for stage tables: set spark.checkpoint.dir "
-                         "(or kessan.warehouse.dir) on the session")
+        if not sc.master.startswith("local"):
+            raise ValueError("no shared folder for stage tables: set spark.checkpoint.dir "
+                             "(or kessan.warehouse.dir) on the session")
+        # A single-machine session: its own disk is the shared folder. Name it
+        # on the session so that every later job finds the same one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kessan-"))
+        ckpt = sc.getCheckpointDir()
     return ckpt.rstrip("/") + "/kessan-warehouse"
 
 
