@@ -68,6 +68,10 @@ class FileSystem:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def mkdirs(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def children(self, path: str) -> list[tuple[str, bool, int, int]]:
         """(name, is_dir, length, modification time) of the entries under path."""
         p, fs = self._fs(path)

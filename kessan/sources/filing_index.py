@@ -26,6 +26,10 @@ VERSION_FIELDS = (
 )
 VERSION_COLUMNS = ("doc_id", "fetched_at") + VERSION_FIELDS
 
+FILINGS_SCHEMA = (
+    "doc_id string, code string, edinet_code string, doc_type string, description string, "
+    "filer_name string, submit_ts timestamp_ntz, period_end date, list_date date, list_ord int"
+)
 FILINGS_COLUMNS = (
     "doc_id", "code", "edinet_code", "doc_type", "description", "filer_name",
     "submit_ts", "period_end", "list_date", "list_ord",
