@@ -9,6 +9,7 @@ it, so the Python stages (archive unpacking, XML and RSS parsing) run once.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import hashlib
 import uuid
@@ -31,6 +32,27 @@ from kessan.plans.storage import CODE_VERSION, FileSystem, StageStore, warehouse
 from kessan.sources import archives, filing_index, listings, news, prices
 
 RISK_AS_OF = dt.date(2025, 12, 31)
+# Archives and members are megabytes each: hand them to Python a few at a time.
+ARROW_RECORDS_PER_BATCH = "64"
+ARROW_BYTES_PER_BATCH = str(64 << 20)
+
+
+@contextlib.contextmanager
+def small_arrow_batches(spark: SparkSession):
+    """Bound the Arrow batches of the binary stages while they are written."""
+    keys = {"spark.sql.execution.arrow.maxRecordsPerBatch": ARROW_RECORDS_PER_BATCH,
+            "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BYTES_PER_BATCH}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def history_periods(first: int = config.HISTORY_FIRST_YEAR, last: int = config.HISTORY_LAST_YEAR,
@@ -105,12 +127,14 @@ class Pipeline:
     def members(self) -> DataFrame:
         def build() -> DataFrame:
             return archives.unpack_archives(archives.latest_downloads(self.raw("filing_archives")))
-        return self.store.stage("members", build)
+        with small_arrow_batches(self.spark):
+            return self.store.stage("members", build)
 
     def items(self) -> DataFrame:
         def build() -> DataFrame:
             return archives.shred_members(self.members())
-        return self.store.stage("xbrl_items", build, partition_by=("kind",))
+        with small_arrow_batches(self.spark):
+            return self.store.stage("xbrl_items", build, partition_by=("kind",))
 
     def facts(self) -> DataFrame:
         return self.items().filter(F.col("kind") == "fact").select(
