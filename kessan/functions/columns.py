@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An ASCII decimal number: optional sign, digits with an optional fraction,
 # optional exponent. Full-width digits, separators and words are not numbers.
@@ -86,3 +87,19 @@ def one_year_earlier(d: str | Column) -> Column:
 def display_round(c: str | Column, decimals: int) -> Column:
     """Round half-even on the exact double and print without separators."""
     return F.regexp_replace(F.format_number(col(c), decimals), ",", "")
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str | T.StructType) -> DataFrame:
+    """A parameter table of a few literal rows (dates, portfolio sizes), built
+    inside the JVM so that no Python task runs for it."""
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    rows = list(rows)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def html_unescape(c: str | Column) -> Column:
+    """Decode HTML character references (named and numeric) inside the JVM."""
+    return F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), col(c))

@@ -5,21 +5,17 @@ Per member, the first tier that matches wins:
   2. audit and governance text blocks in document order: a labelled name,
      else one of the well-known firm patterns in list order;
   3. a generic firm pattern in the first 50,000 characters of text.
-All matching is Java regex inside the JVM; only HTML entity decoding, which
-needs the full HTML5 entity table, runs as a vectorised Python UDF.
+All matching is Java regex and entity decoding is Apache Commons Text, all
+inside the JVM.
 """
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kessan.config import BIG4_KEYWORDS, UNKNOWN_AUDITOR
-from kessan.functions.columns import contains_any, utrim
+from kessan.functions.columns import contains_any, html_unescape, utrim
 
 # Tier 1: a firm name in a DEI audit-firm fact.
 DEI_FIRM_PATTERN = r"(?iu)((?:PwC|ＰｗＣ|EY|ＥＹ|有限責任|監査法人|Deloitte|KPMG).*監査法人)"
@@ -75,11 +71,6 @@ def member_auditors(facts: DataFrame, member_info: DataFrame) -> DataFrame:
             .select("doc_id", "file_ord", "b.tier", "b.raw"))
 
 
-@F.pandas_udf(T.StringType())
-def html_unescape(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
-
-
 def clean_auditor_name(raw: F.Column) -> F.Column:
     """Markup and entities removed, spaces collapsed, label phrases and edge
     punctuation stripped; NULL or empty input is '不明'."""

@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from kessan.config import FINANCIAL_NAME_WORDS, FINANCIAL_SECTORS, OTHER_SECTOR_GROUP, UNKNOWN_SECTOR
 from kessan.functions.columns import contains_any, utrim
+from kessan.functions.columns import literal_table
 
 PERIODIC_TYPES = ("010", "120", "130", "150")
 SECOND_QUARTER_MARKS = ("第2", "第２", "第二", "Quarter")
@@ -73,8 +74,8 @@ def latest_annual_filing(annual_reports: DataFrame, listings: DataFrame) -> Data
 def as_of_dates(spark: SparkSession, dates: Sequence[dt.date], exits: Sequence[dt.date] | None = None) -> DataFrame:
     """A small table of as-of dates (and exits), the parameter of a run."""
     if exits is None:
-        return spark.createDataFrame([(d,) for d in dates], "as_of date")
-    return spark.createDataFrame(list(zip(dates, exits)), "as_of date, exit_date date")
+        return literal_table(spark, [(d,) for d in dates], "as_of date")
+    return literal_table(spark, list(zip(dates, exits)), "as_of date, exit_date date")
 
 
 def filing_as_of(periodic: DataFrame, universe: DataFrame, dates: DataFrame, days_back: int) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kessan.config import PORTFOLIO_SIZES
+from kessan.functions.columns import literal_table
 
 
 def sizes_table(spark: SparkSession, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
-    return spark.createDataFrame([(int(n),) for n in sizes], "top_n int")
+    return literal_table(spark, [(int(n),) for n in sizes], "top_n int")
 
 
 def top_n_returns(period_picks: DataFrame, sizes: DataFrame) -> DataFrame:

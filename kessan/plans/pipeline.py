@@ -111,7 +111,7 @@ class Pipeline:
     # ------------------------------------------------------------ silver
     def filings(self) -> DataFrame:
         return self.store.stage("filings", lambda: filing_index.ingest_filing_index(self.raw("filing_index")),
-                                partition_by=("list_date",), cluster=True)
+                                range_by=("list_date",))
 
     def listings(self) -> DataFrame:
         return self.store.stage("listings", lambda: listings.ingest_listings(self.raw("listings")))

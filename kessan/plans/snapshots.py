@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kessan.functions.columns import literal_table
 from kessan.plans.storage import FileSystem
 
 SNAPSHOT_COLUMNS = (
@@ -63,7 +64,7 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
         rows = pipeline.dataset(missing, days_back).select(*SNAPSHOT_COLUMNS)
         (rows.repartition("as_of").write.mode("errorifexists")
          .partitionBy("as_of", "exit_date").parquet(f"{attempt}/data"))
-        spark.createDataFrame(missing, "as_of date, exit_date date") \
+        literal_table(spark, missing, "as_of date, exit_date date") \
             .coalesce(1).write.mode("errorifexists").parquet(f"{attempt}/dates")
         for pair in missing:
             owner[pair] = attempt
@@ -81,5 +82,5 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
                                            for a, e in pairs])
         parts.append(df.filter(cond).select(*SNAPSHOT_COLUMNS))
     if not parts:
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -19,6 +19,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from kessan.functions.columns import literal_table
 
 
 def _source_version() -> str:
@@ -121,12 +122,15 @@ class StageStore:
 
     def stage(self, name: str, build: Callable[[], DataFrame], *,
               partition_by: Sequence[str] = (), cluster: bool = False,
-              params: dict | None = None) -> DataFrame:
+              range_by: Sequence[str] = (), params: dict | None = None) -> DataFrame:
         """Read the stored stage, building and storing it first if needed.
 
         ``cluster`` shuffles rows by the partition columns before writing, so
         each partition folder gets one file; use it only where one partition
-        value is small (a day of filings), never for coarse keys.
+        value is small, never for coarse keys. ``range_by`` instead writes
+        files that each hold a contiguous, sorted range of those columns: no
+        folder per value, and a range filter skips files by their min/max
+        statistics. It suits fine-grained keys such as days.
         """
         key = f"{name}/{params_key(params)}"
         if key in self._memo:
@@ -139,6 +143,8 @@ class StageStore:
             schema = df.schema
             if cluster and partition_by:
                 df = df.repartition(*partition_by)
+            if range_by:
+                df = df.repartitionByRange(*range_by).sortWithinPartitions(*range_by)
             path = f"{table_dir}/{uuid.uuid4().hex}"
             writer = df.write.mode("errorifexists")
             if partition_by:
@@ -149,6 +155,6 @@ class StageStore:
         except AnalysisException:
             # An empty table has no files to take the schema from.
             schema = schema or build().schema
-            out = self.spark.createDataFrame([], schema)
+            out = literal_table(self.spark, [], schema)
         self._memo[key] = out
         return out

@@ -2,7 +2,8 @@
 
 The stored table holds *version records*: one row per document and fetch,
 already reduced to the latest fetch of each document in the batch that wrote
-it, partitioned by ``list_date``. The current filings are a view over it:
+it, range-partitioned by ``list_date`` (each file holds a contiguous run of
+list days, in order). The current filings are a view over it:
 the record with the greatest ``fetched_at`` per document (fields of tied
 records combined by taking the greatest non-null value), minus withdrawn
 documents and funds without a security code.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kessan import schemas
 from kessan.functions.columns import iso_date, submit_timestamp
@@ -78,18 +80,23 @@ def ingest_filing_index(index_rows: DataFrame) -> DataFrame:
 
 
 def write_versions(records: DataFrame, table_path: str) -> None:
-    """Append version records to the filings table, partitioned by list_date."""
+    """Append version records to the filings table, range-partitioned by list_date.
+
+    Each write adds a few files, each holding a contiguous range of list
+    days in order, so a list-date window skips files by their statistics.
+    A folder per day would add a file per touched day on every batch.
+    """
     (latest_versions(records)
+     .repartitionByRange("list_date").sortWithinPartitions("list_date")
      .write.mode("append")
-     .partitionBy("list_date")
      .parquet(table_path))
 
 
 def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The version records of a stored filings table."""
     schema = schemas.FILING_INDEX
-    fields = [schema[c] for c in VERSION_COLUMNS if c != "list_date"] + [schema["list_date"]]
-    from pyspark.sql import types as T
-    return spark.read.schema(T.StructType(fields)).parquet(table_path).select(*VERSION_COLUMNS)
+    fields = T.StructType([schema[c] for c in VERSION_COLUMNS])
+    return spark.read.schema(fields).parquet(table_path).select(*VERSION_COLUMNS)
 
 
 def read_filings(spark: SparkSession, table_path: str) -> DataFrame:

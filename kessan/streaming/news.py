@@ -22,6 +22,7 @@ from kessan import schemas
 from kessan.operators import headlines as hl
 from kessan.plans.storage import FileSystem
 from kessan.sources import news
+from kessan.functions.columns import literal_table
 
 VERDICT_COLUMNS = ("code", "fetched_at", "n_items", "verdict")
 VERDICT_SCHEMA = "code string, fetched_at timestamp_ntz, n_items int, verdict string"
@@ -33,7 +34,7 @@ def read_verdict_state(spark: SparkSession, state_dir: str) -> DataFrame:
     done = sorted(name for name, is_dir, _, _ in fs.children(state_dir)
                   if is_dir and fs.exists(f"{state_dir}/{name}/_SUCCESS"))
     if not done:
-        return spark.createDataFrame([], VERDICT_SCHEMA)
+        return literal_table(spark, [], VERDICT_SCHEMA)
     return spark.read.parquet(f"{state_dir}/{done[-1]}").select(*VERDICT_COLUMNS)
 
 
