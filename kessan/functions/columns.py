@@ -84,6 +84,14 @@ def one_year_earlier(d: str | Column) -> Column:
         F.make_date(F.year(d) - 1, F.month(d), F.dayofmonth(d)))
 
 
+def one_month_earlier(d: str | Column) -> Column:
+    """The same day one calendar month earlier; a month's last day maps to the
+    previous month's last day (30 June -> 31 May), other days keep their
+    number where the month has it (31 March -> 28 or 29 February)."""
+    d = col(d)
+    return F.when(d == F.last_day(d), F.last_day(F.add_months(d, -1))).otherwise(F.add_months(d, -1))
+
+
 def display_round(c: str | Column, decimals: int) -> Column:
     """Round half-even on the exact double and print without separators."""
     return F.regexp_replace(F.format_number(col(c), decimals), ",", "")

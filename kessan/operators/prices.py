@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kessan.functions.columns import nan_to_null
+from kessan.functions.columns import nan_to_null, one_month_earlier
 
 PROBE_KEY = ("as_of", "exit_date", "code")
 
@@ -44,7 +44,7 @@ def probe_bar_stats(probes: DataFrame, bars: DataFrame) -> DataFrame:
     return windowed.groupBy(*PROBE_KEY).agg(
         _last("close", d <= as_of).alias("entry_close_raw"),
         _last("adj_close", d <= exit_d).alias("exit_close_adj"),
-        _last("adj_close", d <= F.add_months(as_of, -1)).alias("month_close_adj"),
+        _last("adj_close", d <= one_month_earlier(as_of)).alias("month_close_adj"),
         _first("adj_open", d > as_of).alias("next_adj_open"),
         F.max(F.when(past_year, F.col("high"))).alias("year_high"),
         F.min(F.when(past_year, F.col("low"))).alias("year_low"),
@@ -116,7 +116,7 @@ def quote_features(latest: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFr
         nan_to_null("shares_outstanding").alias("shares"),
         nan_to_null("year_high").alias("yh"), nan_to_null("year_low").alias("yl"),
     ).filter(F.col("last_price").isNotNull())
-    lo = F.add_months(F.lit(as_of), -1)
+    lo = one_month_earlier(F.lit(as_of))
     recent = bars.filter((F.col("date") > lo) & (F.col("date") <= F.lit(as_of)) & F.col("adj_close").isNotNull())
     first_close = recent.groupBy("code").agg(F.min_by("adj_close", "date").alias("c"))
     q = q.join(first_close, "code", "left")

@@ -91,7 +91,7 @@ q AS (
     FROM q
 ), first_close AS (
     SELECT code, arg_min(adj_close, date) AS c FROM bars
-    WHERE date > DATE '2025-08-30' AND date <= DATE '2025-09-30' AND adj_close IS NOT NULL
+    WHERE date > DATE '2025-08-31' AND date <= DATE '2025-09-30' AND adj_close IS NOT NULL
     GROUP BY code
 )
 SELECT DATE '2025-09-30' AS as_of, k.code, p AS price_raw, p AS price,
