@@ -456,7 +456,7 @@ def dataset_snapshots(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _scored(p: Pipeline) -> DataFrame:
-    return fa.score_cross_sections(assemble_dataset(p.spark, p.raw_dir), p.sector_groups())
+    return p.scored(PERIODS, LOOKBACK)
 
 
 def coerce_model_inputs(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -516,8 +516,7 @@ def rank_top_n(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def factor_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every historical cross-section scored, screened and ranked."""
-    p = _p(spark, landing_dir)
-    return fa.factor_screen(assemble_dataset(spark, landing_dir), p.sector_groups())
+    return fa.rank_screened(_p(spark, landing_dir).scored(PERIODS, LOOKBACK))
 
 
 def period_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -535,7 +534,7 @@ def live_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ============================================================ portfolios
 
 def top_n_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return pf.top_n_returns(period_screen(spark, landing_dir), pf.sizes_table(spark))
+    return pf.top_n_returns(period_screen(spark, landing_dir))
 
 
 def annual_rebalance_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -547,7 +546,7 @@ def buy_and_hold_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
     p = _p(spark, landing_dir)
     held = [(d, HOLD_EXIT) for d in HISTORY_DATES if d <= HOLD_EXIT]
     picks = p.period_screen(held, LOOKBACK)
-    return pf.buy_and_hold_returns(pf.top_n_returns(picks, pf.sizes_table(spark)))
+    return pf.buy_and_hold_returns(pf.top_n_returns(picks))
 
 
 def trailing_cumulative_returns(spark: SparkSession, landing_dir: str) -> DataFrame:

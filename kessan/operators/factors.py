@@ -1,20 +1,20 @@
 """The sector-neutral multi-factor model, over every as-of cross-section at once.
 
-Every window is partitioned by as_of (and sector group), so many dates run
-in one plan and a many-date run equals its single-date runs. Medians are
-exact; the two stacked medians of a robust z-score share one shuffle. The
-screen runs after scoring, because the medians are taken over the whole
-unfiltered cross-section.
+Every statistic is grouped by as_of (and sector group), so many dates run in
+one plan and a many-date run equals its single-date runs. Medians are exact
+and ranks are total, both computed without gathering a cross-section in one
+task (see ``kessan.functions.distributed``). The screen runs after scoring,
+because the medians are taken over the whole unfiltered cross-section.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from kessan.config import DEFAULT_FACTOR_CONFIG, MODEL_INPUTS, OTHER_SECTOR_GROUP, FactorConfig
 from kessan.functions.columns import zero_fill
+from kessan.functions.distributed import exact_quantiles, rank_within
 
 
 def coerce_model_inputs(dataset: DataFrame) -> DataFrame:
@@ -29,11 +29,12 @@ def resolve_market_cap(coerced: DataFrame) -> DataFrame:
     computed = F.col("price_raw") * F.col("net_shares")
     if "market_cap" in coerced.columns:
         quoted = zero_fill("market_cap")
-        total = F.sum(quoted).over(Window.partitionBy("as_of"))
-        cap = F.when(total != 0, quoted).otherwise(computed)
-    else:
-        cap = computed
-    return coerced.withColumn("market_cap", cap).filter(F.col("market_cap") > 0)
+        # One row per date: a table bounded by the run's dates.
+        totals = coerced.groupBy("as_of").agg(F.sum(quoted).alias("_quoted_total"))
+        coerced = coerced.join(F.broadcast(totals), "as_of")
+        cap = F.when(F.col("_quoted_total") != 0, quoted).otherwise(computed)
+        return coerced.withColumn("market_cap", cap).drop("_quoted_total").filter(F.col("market_cap") > 0)
+    return coerced.withColumn("market_cap", computed).filter(F.col("market_cap") > 0)
 
 
 def valuation_ratios(df: DataFrame) -> DataFrame:
@@ -68,21 +69,55 @@ def modified_sloan(df: DataFrame, limit: float = DEFAULT_FACTOR_CONFIG.limits.sl
     })
 
 
-def robust_z(x: F.Column, group: list[str], log: bool = False,
-             cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> F.Column:
-    """0.6745 (x - median) / MAD within the group, clipped to +-3.5; MAD 0 -> 0.
+# The robust z-scores of the model: (output, input column, log, negated, within sector group).
+MARKET_FACTORS = (
+    ("m_fcf", "fcf_yield", False, False, False),
+    ("m_pbr", "pbr", True, False, False),
+    ("m_roa", "roa", False, False, False),
+)
+SECTOR_FACTORS = (
+    ("z_fcf", "fcf_yield", False, False, True),
+    ("z_roa", "roa", False, False, True),
+    ("z_mom", "momentum_1m", False, False, True),
+    ("z_tech", "price_range", False, True, True),
+    ("z_pbr", "pbr", True, True, True),
+    ("z_size", "tev_b", True, True, True),
+)
+
+
+def robust_zscores(df: DataFrame, specs, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:
+    """Add robust z-scores: 0.6745 (x - median) / MAD per as_of (and sector group),
+    clipped to +-3.5; MAD 0 gives 0. NULL counts as 0 first; with log, x becomes
+    ln(1 + max(x, 1e-9)).
 
-    NULL counts as 0 first; with log, x -> ln(1 + max(x, 1e-9)).
+    Every factor becomes rows of one long table keyed by (as_of, group, factor),
+    so the medians and the MADs of all factors take one exact-quantile pass
+    each; no cross-section is gathered in one task. Rows are keyed by
+    (as_of, code).
     """
     r = cfg.robust
-    v = F.coalesce(x, F.lit(0.0))
-    if log:
-        v = F.log1p(F.greatest(v, F.lit(r.log_floor)))
-    w = Window.partitionBy(*group)
-    med = F.median(v).over(w)
-    mad = F.median(F.abs(v - med)).over(w)
-    z = r.scale * (v - med) / mad
-    return F.when(mad == 0, F.lit(0.0)).otherwise(F.least(F.greatest(z, F.lit(-r.clip)), F.lit(r.clip)))
+    items = []
+    for name, column, log, _, by_sector in specs:
+        v = F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+        if log:
+            v = F.log1p(F.greatest(v, F.lit(r.log_floor)))
+        grp = F.col("sector17") if by_sector else F.lit("")
+        items.append(F.struct(F.lit(name).alias("factor"), grp.alias("grp"), v.alias("v")))
+    long = df.select("as_of", "code", F.inline(F.array(*items)))
+    keys = ["as_of", "grp", "factor"]
+    # One row per date, group and factor: a table bounded by the run's dates.
+    med = exact_quantiles(long, keys, "v", [0.5], prefix="med")
+    dev = long.join(F.broadcast(med), keys).withColumn("dev", F.abs(F.col("v") - F.col("med0")))
+    mad = exact_quantiles(dev, keys, "dev", [0.5], prefix="mad")
+    z = r.scale * (F.col("v") - F.col("med0")) / F.col("mad0")
+    z = F.when(F.col("mad0") == 0, F.lit(0.0)).otherwise(F.least(F.greatest(z, F.lit(-r.clip)), F.lit(r.clip)))
+    negated = [name for name, _, _, neg, _ in specs if neg]
+    if negated:
+        z = F.when(F.col("factor").isin(*negated), -z).otherwise(z)
+    scored = dev.join(F.broadcast(mad), keys).select("as_of", "code", "factor", z.alias("z"))
+    wide = scored.groupBy("as_of", "code").agg(
+        *[F.max(F.when(F.col("factor") == name, F.col("z"))).alias(name) for name, *_ in specs])
+    return df.join(wide, ["as_of", "code"])
 
 
 def prepare_cross_section(dataset: DataFrame, sector_groups: DataFrame) -> DataFrame:
@@ -99,24 +134,13 @@ def prepare_cross_section(dataset: DataFrame, sector_groups: DataFrame) -> DataF
 
 
 def market_zscores(df: DataFrame) -> DataFrame:
-    g = ["as_of"]
-    return df.withColumns({
-        "m_fcf": robust_z(F.col("fcf_yield"), g),
-        "m_pbr": robust_z(F.col("pbr"), g, log=True),
-        "m_roa": robust_z(F.col("roa"), g),
-    })
+    """Market-wide z-scores of FCF yield, log price-to-book and ROA per as_of."""
+    return robust_zscores(df, MARKET_FACTORS)
 
 
 def sector_zscores(df: DataFrame) -> DataFrame:
-    g = ["as_of", "sector17"]
-    return df.withColumns({
-        "z_fcf": robust_z(F.col("fcf_yield"), g),
-        "z_roa": robust_z(F.col("roa"), g),
-        "z_mom": robust_z(F.col("momentum_1m"), g),
-        "z_tech": -robust_z(F.col("price_range"), g),
-        "z_pbr": -robust_z(F.col("pbr"), g, log=True),
-        "z_size": -robust_z(F.col("tev_b"), g, log=True),
-    })
+    """Z-scores within each (as_of, sector group); range, price-to-book and size negated."""
+    return robust_zscores(df, SECTOR_FACTORS)
 
 
 def composite_scores(df: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:
@@ -135,8 +159,7 @@ def score_cross_sections(dataset: DataFrame, sector_groups: DataFrame,
                          cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:
     """Every row of every cross-section with its factors and scores (before the screen)."""
     df = prepare_cross_section(dataset, sector_groups)
-    df = market_zscores(df)
-    df = sector_zscores(df)
+    df = robust_zscores(df, MARKET_FACTORS + SECTOR_FACTORS, cfg)
     return composite_scores(df, cfg)
 
 
@@ -160,13 +183,12 @@ def screen_funnel(scored: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG)
 
 
 def with_rank(screened: DataFrame) -> DataFrame:
-    w = Window.partitionBy("as_of").orderBy(F.col("total_score").desc(), F.col("code").asc())
-    return screened.withColumn("rank", F.row_number().over(w))
+    """rank = 1, 2, ... per as_of by total score, ties by code (a distributed sort)."""
+    return rank_within(screened, "as_of", "total_score", "code")
 
 
 def rank_top_n(screened: DataFrame, n: int) -> DataFrame:
-    """Best n per as_of by total score (ties by code); the per-date limit is
-    planned as a window group limit, so no date is fully sorted."""
+    """Best n per as_of by total score (ties by code)."""
     return with_rank(screened).filter(F.col("rank") <= n).select("as_of", "rank", "code", "total_score")
 
 
@@ -176,8 +198,13 @@ FACTOR_SCREEN_COLUMNS = (
 )
 
 
+def rank_screened(scored: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """Screen and rank scored cross-sections; all screened rows kept."""
+    return with_rank(apply_screen(scored, cfg)).select(*FACTOR_SCREEN_COLUMNS, *extra)
+
+
 def factor_screen(dataset: DataFrame, sector_groups: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Score, screen and rank every cross-section; all screened rows kept."""
-    scored = score_cross_sections(dataset, sector_groups, cfg)
-    return with_rank(apply_screen(scored, cfg)).select(*FACTOR_SCREEN_COLUMNS, *extra)
+    return rank_screened(score_cross_sections(dataset, sector_groups, cfg), cfg, extra)

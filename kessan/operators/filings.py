@@ -66,9 +66,16 @@ def latest_annual_filing(annual_reports: DataFrame, listings: DataFrame) -> Data
     """Newest annual report per listed code: greatest submit_ts (NULL lowest),
     ties to the smallest doc_id."""
     listed = annual_reports.join(listings.select("code").distinct(), "code", "left_semi")
-    w = Window.partitionBy("code").orderBy(F.col("submit_ts").desc_nulls_last(), F.col("doc_id").asc())
-    return (listed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("code", "doc_id", "submit_ts", "list_date"))
+    # An aggregate, combined map-side: a company with very many filings is never
+    # gathered in one task. Order: a timestamp before none, the newest first,
+    # then the smallest doc_id. Seconds since 1970 of the wall-clock time keep
+    # the order free of any time zone.
+    ts = F.col("submit_ts")
+    seconds = (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+    order = F.struct(ts.isNull().alias("no_ts"), (-seconds).alias("newest"), F.col("doc_id"))
+    best = F.min_by(F.struct("doc_id", "submit_ts", "list_date"), order)
+    return listed.groupBy("code").agg(best.alias("b")).select("code", "b.doc_id", "b.submit_ts", "b.list_date")
 
 
 def as_of_dates(spark: SparkSession, dates: Sequence[dt.date], exits: Sequence[dt.date] | None = None) -> DataFrame:

@@ -17,6 +17,9 @@ from kessan.functions.columns import one_year_earlier, utrim
 from kessan.operators.facts import annualized, duration_days, scaled_value
 
 KEY = ("as_of", "doc_id")
+# The scored concepts the fundamentals are built from.
+SCORED = ("Assets", "NetAssets", "Cash", "Debt", "OpIncome", "NetIncome", "Depreciation",
+          "IssuedShares", "TreasuryShares", "OpeCF", "Capex")
 
 
 def usable_first_members(members: DataFrame, member_info: DataFrame) -> DataFrame:
@@ -87,12 +90,9 @@ def _near(d: F.Column, t: F.Column) -> F.Column:
     return F.abs(F.datediff(d, t)) <= 90
 
 
-def _complete(best: DataFrame, targets: DataFrame, concepts: DataFrame, names: tuple[str, ...] | None) -> DataFrame:
-    """Every (as_of, doc_id, concept) with a target; no candidate gives 0, 0, NULL."""
-    c = concepts.filter(F.col("profile") == "scored").select("concept").distinct()
-    if names is not None:
-        c = c.filter(F.col("concept").isin(*names))
-    grid = targets.select(*KEY).crossJoin(F.broadcast(c))
+def _complete(best: DataFrame, targets: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Every (as_of, doc_id) with a target and every named concept; no candidate gives 0, 0, NULL."""
+    grid = targets.select(*KEY, F.explode(F.array(*[F.lit(n) for n in names])).alias("concept"))
     return grid.join(best, [*KEY, "concept"], "left").select(
         *KEY, "concept",
         F.coalesce("value", F.lit(0.0)).alias("value"),
@@ -104,7 +104,7 @@ def resolve_current_by_score(cands: DataFrame, targets: DataFrame, concepts: Dat
     near = cands.filter(_near(F.col("end_date"), F.col("target_date")))
     score = F.col("base_score") - F.when(F.col("is_prior"), 5000).otherwise(0)
     best = _best(near, [*KEY, "concept"], score)
-    return _complete(best, targets, concepts, None)
+    return _complete(best, targets, SCORED)
 
 
 def resolve_prior_by_score(cands: DataFrame, targets: DataFrame, concepts: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def resolve_prior_by_score(cands: DataFrame, targets: DataFrame, concepts: DataF
     score = (F.col("base_score") + F.when(F.col("is_prior"), 5000).otherwise(0)
              + F.when(older_prior, 8000).otherwise(0))
     best = _best(c, [*KEY, "concept"], score)
-    return _complete(best, targets, concepts, PRIOR_CONCEPTS)
+    return _complete(best, targets, PRIOR_CONCEPTS)
 
 
 def sum_debt_components(cands: DataFrame, targets: DataFrame) -> DataFrame:
@@ -136,10 +136,6 @@ def _wide(long: DataFrame, names: tuple[str, ...], prefix: str = "") -> DataFram
     return long.groupBy(*KEY).agg(*aggs)
 
 
-SCORED = ("Assets", "NetAssets", "Cash", "Debt", "OpIncome", "NetIncome", "Depreciation",
-          "IssuedShares", "TreasuryShares", "OpeCF", "Capex")
-
-
 def net_shares_expr(issued: F.Column, treasury_raw: F.Column) -> tuple[F.Column, F.Column]:
     t = F.abs(treasury_raw)
     treasury = F.when((issued > 0) & (t > issued), F.lit(0.0)).otherwise(t)

@@ -4,29 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kessan.config import PORTFOLIO_SIZES
-from kessan.functions.columns import literal_table
 
 
-def sizes_table(spark: SparkSession, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
-    return literal_table(spark, [(int(n),) for n in sizes], "top_n int")
+def _sizes(sizes: Sequence[int]) -> F.Column:
+    return F.array(*[F.lit(int(n)) for n in sizes])
 
 
-def top_n_returns(period_picks: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Equal-weight mean return of ranks <= N per period (all rows when fewer)."""
+def top_n_returns(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
+    """Equal-weight mean return of ranks <= N per period (all rows when fewer).
+
+    Each pick counts once for every portfolio size its rank falls within
+    (at most len(sizes) rows per pick), then one aggregate per period and size.
+    """
     p = period_picks.select("as_of", "exit_date", "rank", "actual_return")
-    j = p.join(F.broadcast(sizes), p["rank"] <= sizes["top_n"])
-    return j.groupBy("as_of", "exit_date", "top_n").agg(
+    held = p.select("as_of", "exit_date", "actual_return",
+                    F.explode(F.filter(_sizes(sizes), lambda n: F.col("rank") <= n)).alias("top_n"))
+    return held.groupBy("as_of", "exit_date", "top_n").agg(
         F.count(F.lit(1)).alias("n_held"), F.avg("actual_return").alias("mean_return"))
 
 
-def annual_rebalance_returns(periods: DataFrame, sizes: DataFrame, returns: DataFrame) -> DataFrame:
+def annual_rebalance_returns(periods: DataFrame, returns: DataFrame,
+                             sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
     """Every entry and N; a period without screened rows counts as 0.0."""
-    grid = periods.select("as_of", "exit_date").crossJoin(F.broadcast(sizes))
+    grid = periods.select("as_of", "exit_date", F.explode(_sizes(sizes)).alias("top_n"))
     return (grid.join(returns.select("as_of", "top_n", "mean_return"), ["as_of", "top_n"], "left")
             .select("as_of", "exit_date", "top_n", F.coalesce("mean_return", F.lit(0.0)).alias("mean_return")))
 

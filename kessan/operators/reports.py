@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kessan.functions.columns import display_round
+from kessan.functions.distributed import exact_quantiles
 
 
 def _cut(c: str, n: int = 16) -> F.Column:
@@ -32,11 +33,11 @@ def picks_table(picks: DataFrame, n: int = 20) -> DataFrame:
 
 
 def mark_top_picks(screened: DataFrame, n: int = 30) -> DataFrame:
-    w = Window.partitionBy("as_of")
     is_top = F.col("rank") <= n
-    return screened.select(
-        "as_of", "code", "fcf_yield", "roa", "total_score", is_top.alias("is_top"),
-        F.min(F.when(is_top, F.col("total_score"))).over(w).alias("cutoff"))
+    # One row per date: a table bounded by the run's dates.
+    cutoffs = screened.groupBy("as_of").agg(F.min(F.when(is_top, F.col("total_score"))).alias("cutoff"))
+    return screened.join(F.broadcast(cutoffs), "as_of").select(
+        "as_of", "code", "fcf_yield", "roa", "total_score", is_top.alias("is_top"), "cutoff")
 
 
 def score_histogram(screened: DataFrame, bins: int = 30) -> DataFrame:
@@ -59,11 +60,10 @@ def score_histogram(screened: DataFrame, bins: int = 30) -> DataFrame:
 
 def sector_score_distribution(screened: DataFrame) -> DataFrame:
     """Box-plot statistics of total scores per date and sector group."""
-    g = screened.groupBy("as_of", "sector17").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("total_score", 0.5).alias("median"),
-        F.percentile("total_score", 0.25).alias("q1"),
-        F.percentile("total_score", 0.75).alias("q3"))
+    counts = screened.groupBy("as_of", "sector17").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = exact_quantiles(screened, ["as_of", "sector17"], "total_score", [0.5, 0.25, 0.75])
+    g = counts.join(quartiles, ["as_of", "sector17"]).select(
+        "as_of", "sector17", "n", F.col("q0").alias("median"), F.col("q1").alias("q1"), F.col("q2").alias("q3"))
     s = screened.select("as_of", "sector17", "total_score").join(g, ["as_of", "sector17"])
     iqr = F.col("q3") - F.col("q1")
     whisk = s.groupBy("as_of", "sector17", "n", "median", "q1", "q3").agg(

@@ -297,7 +297,12 @@ class Pipeline:
 
     def dataset(self, periods: Sequence[tuple[dt.date, dt.date]], days_back: int = config.HISTORY_LOOKBACK_DAYS
                 ) -> DataFrame:
-        """The model input of each period: universe x fundamentals x price features."""
+        """The model input of each period: universe x fundamentals x price features (stored)."""
+        return self.store.stage("dataset", lambda: self.assemble(periods, days_back), partition_by=("as_of",),
+                                params={"periods": list(periods), "days_back": days_back})
+
+    def assemble(self, periods: Sequence[tuple[dt.date, dt.date]], days_back: int) -> DataFrame:
+        """The plan of the model input (not stored)."""
         dates = [p[0] for p in periods]
         f = self.fundamentals(dates, days_back)
         p = self.price_features(periods, days_back)
@@ -330,19 +335,24 @@ class Pipeline:
         return hl.news_verdict(self.news_items(), as_of)
 
     # ------------------------------------------------------ screens, returns
+    def scored(self, periods: Sequence[tuple[dt.date, dt.date]],
+               days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
+        """Every historical cross-section with its factors and scores, before the screen (stored)."""
+        return self.store.stage(
+            "scored", lambda: fa.score_cross_sections(self.dataset(periods, days_back), self.sector_groups()),
+            partition_by=("as_of",), params={"periods": list(periods), "days_back": days_back})
+
     def period_screen(self, periods: Sequence[tuple[dt.date, dt.date]],
                       days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
         """The factor screen of each holding period with each pick's exit and return."""
-        return fa.factor_screen(self.dataset(periods, days_back), self.sector_groups(),
-                                extra=("exit_date", "actual_return"))
+        return fa.rank_screened(self.scored(periods, days_back), extra=("exit_date", "actual_return"))
 
     def annual_returns(self, periods: Sequence[tuple[dt.date, dt.date]],
                        days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
         """Yearly top-N returns of every period; an empty period counts as 0.0."""
-        sizes = pf.sizes_table(self.spark)
         def build() -> DataFrame:
-            returns = pf.top_n_returns(self.period_screen(periods, days_back), sizes)
-            return pf.annual_rebalance_returns(self.periods_table(periods), sizes, returns)
+            returns = pf.top_n_returns(self.period_screen(periods, days_back))
+            return pf.annual_rebalance_returns(self.periods_table(periods), returns)
         return self.store.stage("annual_returns", build,
                                 params={"periods": list(periods), "days_back": days_back})
 
@@ -351,7 +361,13 @@ class Pipeline:
         return self.store.stage("live_dataset", lambda: self.live_dataset(as_of, days_back),
                                 params={"as_of": as_of, "days_back": days_back})
 
+    def live_scored(self, as_of: dt.date, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
+        """The live cross-section of a date with its factors and scores (stored)."""
+        return self.store.stage(
+            "live_scored",
+            lambda: fa.score_cross_sections(self.live_cross_section(as_of, days_back), self.sector_groups()),
+            params={"as_of": as_of, "days_back": days_back})
+
     def live_screen(self, as_of: dt.date, n: int, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
         """The ranked live picks of a date (rank <= n)."""
-        ranked = fa.factor_screen(self.live_cross_section(as_of, days_back), self.sector_groups())
-        return ranked.filter(F.col("rank") <= n)
+        return fa.rank_screened(self.live_scored(as_of, days_back)).filter(F.col("rank") <= n)

@@ -58,10 +58,10 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
             owner.setdefault((r["as_of"], r["exit_date"]), attempt)
 
     missing = sorted(wanted - owner.keys())
-    schema = pipeline.dataset(list(periods), days_back).select(*SNAPSHOT_COLUMNS).schema
+    schema = pipeline.assemble(list(periods), days_back).select(*SNAPSHOT_COLUMNS).schema
     if missing:
         attempt = f"{table_dir}/{uuid.uuid4().hex}"
-        rows = pipeline.dataset(missing, days_back).select(*SNAPSHOT_COLUMNS)
+        rows = pipeline.assemble(missing, days_back).select(*SNAPSHOT_COLUMNS)
         (rows.repartition("as_of").write.mode("errorifexists")
          .partitionBy("as_of", "exit_date").parquet(f"{attempt}/data"))
         literal_table(spark, missing, "as_of date, exit_date date") \

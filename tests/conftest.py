@@ -18,6 +18,7 @@ def spark():
     s = (SparkSession.builder.master("local[4]").appName("kessan-tests")
          .config("spark.sql.shuffle.partitions", "4")
          .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "4g")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

@@ -15,7 +15,7 @@ D1, D2 = dt.date(2023, 6, 30), dt.date(2024, 6, 30)
 def _z(spark, values, log=False):
     rows = [(D1, f"C{i}", None if v is None else float(v)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "as_of date, code string, x double")
-    out = df.select("code", fa.robust_z(F.col("x"), ["as_of"], log=log).alias("z")).collect()
+    out = fa.robust_zscores(df, [("z", "x", log, False, False)]).collect()
     return [round(r.z, 4) for r in sorted(out, key=lambda r: int(r.code[1:]))]
 
 
@@ -30,10 +30,9 @@ def test_robust_z_worked_cases(spark):
 def test_robust_z_groups_by_date(spark):
     rows = [(D1, "A", 1.0), (D1, "B", 2.0), (D1, "C", 3.0), (D2, "A", 10.0), (D2, "B", 20.0), (D2, "C", 30.0)]
     df = spark.createDataFrame(rows, "as_of date, code string, x double")
-    both = {(r.as_of, r.code): r.z for r in
-            df.select("as_of", "code", fa.robust_z(F.col("x"), ["as_of"]).alias("z")).collect()}
-    one = {(r.as_of, r.code): r.z for r in df.filter(F.col("as_of") == D2).select(
-        "as_of", "code", fa.robust_z(F.col("x"), ["as_of"]).alias("z")).collect()}
+    spec = [("z", "x", False, False, False)]
+    both = {(r.as_of, r.code): r.z for r in fa.robust_zscores(df, spec).collect()}
+    one = {(r.as_of, r.code): r.z for r in fa.robust_zscores(df.filter(F.col("as_of") == D2), spec).collect()}
     assert all(both[k] == v for k, v in one.items())
 
 

@@ -40,12 +40,11 @@ def test_top_n_means_and_empty_years(spark):
     picks = spark.createDataFrame(
         [(d(2016, 6, 30), d(2017, 6, 30), k, 0.01 * k) for k in range(1, 13)],
         "as_of date, exit_date date, rank int, actual_return double")
-    sizes = pf.sizes_table(spark)
-    ret = {r.top_n: (r.n_held, round(r.mean_return, 6)) for r in pf.top_n_returns(picks, sizes).collect()}
+    ret = {r.top_n: (r.n_held, round(r.mean_return, 6)) for r in pf.top_n_returns(picks).collect()}
     assert ret == {10: (10, 0.055), 15: (12, 0.065), 20: (12, 0.065), 30: (12, 0.065)}
     periods = spark.createDataFrame([(d(2016, 6, 30), d(2017, 6, 30)), (d(2017, 6, 30), d(2018, 6, 30))],
                                     "as_of date, exit_date date")
-    yearly = pf.annual_rebalance_returns(periods, sizes, pf.top_n_returns(picks, sizes)).collect()
+    yearly = pf.annual_rebalance_returns(periods, pf.top_n_returns(picks)).collect()
     assert len(yearly) == 8
     assert all(r.mean_return == 0.0 for r in yearly if r.as_of == d(2017, 6, 30))
 
