@@ -11,7 +11,6 @@ from kessan.config import DEPARTURE_WORDS, OFFICER_ROLES, RISK_WORDS, SHORT_TENU
 from kessan.functions.columns import contains_any
 
 SEVERITY = {"INFO": 0, "WARN": 1, "OUT": 2}
-NAME_KEY_CHARS = 3
 
 
 def headline_status(title: str | F.Column = "title") -> F.Column:
@@ -63,20 +62,23 @@ def news_verdict(items: DataFrame, as_of: dt.date | None) -> DataFrame:
 def officer_news_matches(items: DataFrame, companies: DataFrame) -> DataFrame:
     """Items naming a listed company together with an officer role and a departure word.
 
-    Not a theta join: each name is keyed by its first three characters (the
-    whole name when shorter), each candidate title emits the substrings of
-    one to three characters starting at every position, and the equi-join on
-    that key proposes only pairs where the name's prefix actually occurs.
-    The exact substring test then confirms them.
+    An equi-join on the whole name, so every joined row is a real match and
+    no candidate pairs are made: each candidate title emits its substrings of
+    the lengths that company names have (a short list, bounded by the longest
+    name), and those equal to a name meet it in the join. A name found in very
+    many titles is a large join key whose rows are all output; adaptive query
+    execution splits such a skewed partition.
     """
     t = items.filter(F.col("title").isNotNull()
                      & contains_any("title", OFFICER_ROLES) & contains_any("title", DEPARTURE_WORDS))
     t = t.select(F.col("code").alias("feed_code"), "fetched_at", "entry_ord", "title")
+    names = companies.filter(F.char_length("name") > 0).select("code", "name")
+    lengths = sorted(r[0] for r in names.select(F.char_length("name")).distinct().collect())
+    if not lengths:
+        return t.select(F.lit(None).cast("string").alias("code"), "feed_code", "fetched_at", "entry_ord",
+                        "title").filter(F.lit(False))
     positions = F.sequence(F.lit(1), F.greatest(F.char_length("title"), F.lit(1)))
-    keys = F.flatten(F.transform(positions, lambda p: F.array(
-        *[F.substring(F.col("title"), p, k) for k in range(1, NAME_KEY_CHARS + 1)])))
-    tk = t.select("*", F.explode(F.array_distinct(keys)).alias("key"))
-    names = (companies.filter(F.char_length("name") > 0)
-             .select("code", "name", F.substring("name", 1, NAME_KEY_CHARS).alias("key")))
-    m = tk.join(names, "key").filter(F.contains(F.col("title"), F.col("name")))
+    subs = F.flatten(F.transform(positions, lambda p: F.array(*[F.substring(F.col("title"), p, k) for k in lengths])))
+    tk = t.select("*", F.explode(F.array_distinct(subs)).alias("name"))
+    m = tk.join(names, "name")
     return m.select("code", "feed_code", "fetched_at", "entry_ord", "title").distinct()
