@@ -251,9 +251,10 @@ class Pipeline:
         return fl.as_of_dates(self.spark, [p[0] for p in periods], [p[1] for p in periods])
 
     def selected(self, dates: Sequence[dt.date], days_back: int) -> DataFrame:
-        key = f"selected/{list(dates)}/{days_back}"
-        return self._once(key, lambda: fl.filing_as_of(
-            fl.periodic_reports(self.filings()), self.universe(), self.dates_table(dates), days_back))
+        """The point-in-time filing of each universe company on each date (stored)."""
+        return self.store.stage("selected", lambda: fl.filing_as_of(
+            fl.periodic_reports(self.filings()), self.universe(), self.dates_table(dates), days_back),
+            params={"dates": list(dates), "days_back": days_back})
 
     def usable(self) -> DataFrame:
         return fd.usable_first_members(self.members(), self.member_info())
@@ -264,12 +265,18 @@ class Pipeline:
                 fd.admitted_facts(sel, self.facts(), self.usable()))
 
     def targets(self, dates: Sequence[dt.date], days_back: int) -> DataFrame:
-        ctx, fxs = self.admitted(dates, days_back)
-        return fd.anchor_target_date(ctx, fxs)
+        """The target reporting date of each (as_of, doc_id) (stored)."""
+        def build() -> DataFrame:
+            ctx, fxs = self.admitted(dates, days_back)
+            return fd.anchor_target_date(ctx, fxs)
+        return self.store.stage("targets", build, params={"dates": list(dates), "days_back": days_back})
 
     def candidates(self, dates: Sequence[dt.date], days_back: int) -> DataFrame:
-        _, fxs = self.admitted(dates, days_back)
-        return fd.scored_candidates(fxs, self.targets(dates, days_back), self.concepts())
+        """Scored-concept candidate facts of each (as_of, doc_id) beside its target (stored)."""
+        def build() -> DataFrame:
+            _, fxs = self.admitted(dates, days_back)
+            return fd.scored_candidates(fxs, self.targets(dates, days_back), self.concepts())
+        return self.store.stage("candidates", build, params={"dates": list(dates), "days_back": days_back})
 
     def fundamentals(self, dates: Sequence[dt.date], days_back: int) -> DataFrame:
         def build() -> DataFrame:
