@@ -25,6 +25,7 @@ from kessan.operators import facts as fx
 from kessan.operators import factors as fa
 from kessan.operators import filings as fl
 from kessan.operators import fundamentals as fd
+from kessan.operators import governance as gv
 from kessan.operators import headlines as hl
 from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
@@ -330,6 +331,19 @@ def risk_report_history(spark: SparkSession, landing_dir: str) -> DataFrame:
         "altman")
 
 
+def auditor_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Annual reports whose audit firm differs from the company's previous annual report."""
+    p = _p(spark, landing_dir)
+    reports = (p.annual_checks().select("code", "doc_id", "period_end", "submit_ts")
+               .join(p.annual_auditors(), "doc_id"))
+    return gv.auditor_changes(reports)
+
+
+def risk_verdict_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accounting checks whose verdict changed from a company's previous annual report."""
+    return gv.risk_verdict_changes(risk_report_history(spark, landing_dir))
+
+
 # ======================================================== news headlines
 
 def classify_headlines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -549,6 +563,11 @@ def buy_and_hold_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pf.buy_and_hold_returns(pf.top_n_returns(picks))
 
 
+def screen_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each top-N portfolio replaced at each yearly rebalance."""
+    return pf.screen_turnover(period_screen(spark, landing_dir))
+
+
 def trailing_cumulative_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pf.trailing_cumulative_returns(annual_rebalance_returns(spark, landing_dir))
 

@@ -36,6 +36,29 @@ def annual_rebalance_returns(periods: DataFrame, returns: DataFrame,
             .select("as_of", "exit_date", "top_n", F.coalesce("mean_return", F.lit(0.0)).alias("mean_return")))
 
 
+def screen_turnover(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
+    """Per portfolio size and yearly rebalance: how many of the previous period's
+    top-N picks were replaced.
+
+    period_picks: (as_of, rank, code) of every period, entries one year apart.
+    turnover = replaced / n_previous, NULL for the first period or when the
+    previous period held nothing. Equi-joins on (top_n, as_of, code) only.
+    """
+    held = period_picks.select("as_of", "code", F.explode(F.filter(_sizes(sizes), lambda n: F.col("rank") <= n))
+                               .alias("top_n"))
+    previous = held.select(F.add_months("as_of", 12).alias("as_of"), "code", "top_n")
+    kept = held.join(previous, ["as_of", "code", "top_n"]).groupBy("as_of", "top_n").agg(
+        F.count(F.lit(1)).alias("n_kept"))
+    n_now = held.groupBy("as_of", "top_n").agg(F.count(F.lit(1)).alias("n_held"))
+    n_prev = previous.groupBy("as_of", "top_n").agg(F.count(F.lit(1)).alias("n_previous"))
+    out = (n_now.join(n_prev, ["as_of", "top_n"], "left").join(kept, ["as_of", "top_n"], "left")
+           .withColumn("n_kept", F.coalesce("n_kept", F.lit(0))))
+    replaced = F.col("n_previous") - F.col("n_kept")
+    return out.select("as_of", "top_n", "n_held", F.coalesce("n_previous", F.lit(0)).alias("n_previous"),
+                      F.when(F.col("n_previous") > 0, replaced).alias("n_replaced"),
+                      F.when(F.col("n_previous") > 0, replaced / F.col("n_previous")).alias("turnover"))
+
+
 def buy_and_hold_returns(returns: DataFrame) -> DataFrame:
     """Kept (non-empty) entries held to one exit; years rounded half-even."""
     years = F.bround(F.datediff("exit_date", "as_of") / 365.25, 1)

@@ -203,6 +203,11 @@ class Pipeline:
         cleaned = aud.extract_auditor(self.annual_docs(), self.annual_metadata())
         return aud.classify_auditor(cleaned)
 
+    def annual_auditors(self) -> DataFrame:
+        """The cleaned, classified auditor of every annual report."""
+        cleaned = aud.extract_auditor(self.annual_docs(), self.annual_metadata())
+        return aud.classify_auditor(cleaned)
+
     def annual_checks(self) -> DataFrame:
         """Every check for every annual report (the history table)."""
         def build() -> DataFrame:
