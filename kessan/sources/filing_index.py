@@ -38,6 +38,54 @@ FILINGS_COLUMNS = (
 )
 
 
+# One landed daily-list response as the disclosure service returns it: the
+# requested day under metadata.parameter.date, the documents in list order
+# under results.
+DAILY_LIST_JSON = T.StructType([
+    T.StructField("metadata", T.StructType([
+        T.StructField("parameter", T.StructType([T.StructField("date", T.StringType())])),
+    ])),
+    T.StructField("results", T.ArrayType(T.StructType([
+        T.StructField("docID", T.StringType()),
+        T.StructField("edinetCode", T.StringType()),
+        T.StructField("secCode", T.StringType()),
+        T.StructField("fundCode", T.StringType()),
+        T.StructField("filerName", T.StringType()),
+        T.StructField("docTypeCode", T.StringType()),
+        T.StructField("periodStart", T.StringType()),
+        T.StructField("periodEnd", T.StringType()),
+        T.StructField("submitDateTime", T.StringType()),
+        T.StructField("docDescription", T.StringType()),
+        T.StructField("xbrlFlag", T.StringType()),
+        T.StructField("withdrawalStatus", T.StringType()),
+    ]))),
+])
+
+
+def read_daily_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Landed daily-list JSON responses (one document per file) -> index rows.
+
+    list_date is the requested day, list_ord the 1-based position in the
+    day's results, fetched_at the time the response file was landed (its
+    modification time, as wall-clock time in the session time zone). A response without results gives
+    no rows. The output has the landed filing_index columns, ready for
+    ingest_filing_index or merge_filing_batch.
+    """
+    raw = spark.read.schema(DAILY_LIST_JSON).option("multiLine", True).json(path)
+    rows = raw.select(
+        F.to_date(F.col("metadata.parameter.date")).alias("list_date"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.posexplode("results").alias("pos", "r"))
+    return rows.select(
+        F.col("r.docID").alias("doc_id"), "list_date", (F.col("pos") + 1).cast("int").alias("list_ord"),
+        "fetched_at", F.col("r.edinetCode").alias("edinet_code"), F.col("r.secCode").alias("sec_code"),
+        F.col("r.fundCode").alias("fund_code"), F.col("r.filerName").alias("filer_name"),
+        F.col("r.docTypeCode").alias("doc_type_code"), F.col("r.periodStart").alias("period_start"),
+        F.col("r.periodEnd").alias("period_end"), F.col("r.submitDateTime").alias("submit_datetime"),
+        F.col("r.docDescription").alias("doc_description"), F.col("r.xbrlFlag").alias("xbrl_flag"),
+        F.col("r.withdrawalStatus").alias("withdrawal_status"))
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One version record per doc_id: the latest fetch, ties combined field-wise.
 

@@ -65,3 +65,35 @@ def test_merge_is_an_idempotent_upsert(spark, scratch):
     whole = sorted(map(tuple, fi.ingest_filing_index(_rows(spark, early + batch)).collect()))
     assert once == twice == whole
     assert {r[0] for r in once} == {"A", "C"}
+
+
+def test_daily_list_json_round_trip(spark, scratch, data_root):
+    """Render landed index rows as daily JSON responses and read them back."""
+    import json
+    import os
+
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "filing_index.parquet")).collect()
+    by_fetch = {}
+    for r in rows:
+        by_fetch.setdefault((r.list_date, r.fetched_at), []).append(r)
+    keep = set()
+    for k, (key, docs) in enumerate(sorted(by_fetch.items())):
+        # A landing stored twice holds the same list twice; one response file per fetch keeps one copy.
+        docs = sorted({(d.list_ord, d.doc_id): d for d in docs}.values(), key=lambda d: d.list_ord)
+        if [d.list_ord for d in docs] != list(range(1, len(docs) + 1)):
+            continue
+        keep.add(key)
+        body = {"metadata": {"parameter": {"date": key[0].isoformat()}}, "results": [
+            {"docID": d.doc_id, "edinetCode": d.edinet_code, "secCode": d.sec_code, "fundCode": d.fund_code,
+             "filerName": d.filer_name, "docTypeCode": d.doc_type_code, "periodStart": d.period_start,
+             "periodEnd": d.period_end, "submitDateTime": d.submit_datetime, "docDescription": d.doc_description,
+             "xbrlFlag": d.xbrl_flag, "withdrawalStatus": d.withdrawal_status} for d in docs]}
+        path = os.path.join(scratch, f"{k:05d}.json")
+        with open(path, "w", encoding="utf-8") as f:
+            json.dump(body, f, ensure_ascii=False)
+        stamp = key[1].replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = sorted(tuple(r) for r in fi.read_daily_lists(spark, scratch).collect())
+    want = sorted({tuple(r) for r in rows if (r.list_date, r.fetched_at) in keep})
+    assert len(want) > 50 and got == want
