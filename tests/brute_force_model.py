@@ -67,12 +67,20 @@ def _z(values: list[float], log: bool = False) -> list[float]:
 def factor_screen(dataset: list[dict], groups: dict[str, str]) -> tuple[list[dict], dict]:
     """Screened rows with rank, and per as_of (n_scored, n_passed)."""
     by_date = defaultdict(list)
+    quoted_total = defaultdict(float)
+    for r in dataset:
+        q = r.get("market_cap")
+        quoted_total[r["as_of"]] += 0.0 if q is None or math.isnan(q) else q
     for r in dataset:
         r = dict(r)
         for c in MODEL_INPUTS:
             v = r[c]
             r[c] = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else v
-        r["market_cap"] = r["price_raw"] * r["net_shares"]
+        q = r.get("market_cap")
+        if "market_cap" in r and quoted_total[r["as_of"]] != 0:
+            r["market_cap"] = 0.0 if q is None or math.isnan(q) else q
+        else:
+            r["market_cap"] = r["price_raw"] * r["net_shares"]
         if r["market_cap"] <= 0:
             continue
         cap = r["market_cap"]
