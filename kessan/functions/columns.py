@@ -103,7 +103,8 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str | T.St
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     rows = list(rows)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
+        # No partitions, so no task runs; and no literal columns for the optimizer to fold.
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), st)
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
 

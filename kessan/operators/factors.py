@@ -44,7 +44,7 @@ def valuation_ratios(df: DataFrame) -> DataFrame:
         "tev": tev,
         "market_cap_b": cap / 1e9,
         "tev_b": tev / 1e9,
-        "fcf_yield": F.col("fcf") / cap,
+        "fcf_yield": F.try_divide(F.col("fcf"), cap),
         "roa": F.when(F.col("assets") > 0, F.col("ebitda") / F.col("assets")).otherwise(F.lit(0.0)),
         "pbr": F.when(F.col("net_assets") > 0, cap / F.col("net_assets")),
     })

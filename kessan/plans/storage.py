@@ -19,7 +19,6 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from kessan.functions.columns import literal_table
 
 
 def _source_version() -> str:
@@ -155,6 +154,6 @@ class StageStore:
         except AnalysisException:
             # An empty table has no files to take the schema from.
             schema = schema or build().schema
-            out = literal_table(self.spark, [], schema)
+            out = self.spark.read.schema(schema).parquet(path)
         self._memo[key] = out
         return out
