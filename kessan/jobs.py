@@ -262,33 +262,40 @@ def statement_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ================================================================ checks
 
 def big_bath_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Net loss relative to total assets of each newest annual report."""
     return risk.big_bath_check(_latest_statements(_p(spark, landing_dir)))
 
 
 def related_party_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Related-party mentions and amount relative to sales of each newest annual report."""
     p = _p(spark, landing_dir)
     return risk.related_party_check(_latest_statements(p), p.rp_mentions(), p.rp_amounts())
 
 
 def late_filing_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days from fiscal period end to submission of each newest annual report."""
     p = _p(spark, landing_dir)
     return risk.late_filing_check(_latest_statements(p), p.latest_annual(), p.annual_metadata())
 
 
 def dechow_probability(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Earnings-manipulation probability from accrual changes of each newest annual report."""
     return risk.dechow_probability(_latest_statements(_p(spark, landing_dir)))
 
 
 def sloan_ratio_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accrual (Sloan) ratio on current total assets, with the sector's limit."""
     p = _p(spark, landing_dir)
     return risk.sloan_ratio_check(_latest_statements(p), p.company_sectors())
 
 
 def turnover_months(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receivable, inventory and payable turnover in months and its change."""
     return risk.turnover_months(_latest_statements(_p(spark, landing_dir)))
 
 
 def altman_z_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Altman distress score in its manufacturing or non-manufacturing form."""
     p = _p(spark, landing_dir)
     return risk.altman_z_score(_latest_statements(p), p.company_sectors(), p.financial_flags())
 
@@ -300,10 +307,12 @@ def extract_auditor(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def clean_auditor_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The matched audit-firm text of each newest annual report, cleaned."""
     return aud.clean_auditor_names(extract_auditor(spark, landing_dir))
 
 
 def classify_auditor(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Large-network or other auditor of each newest annual report."""
     return aud.classify_auditor(clean_auditor_names(spark, landing_dir))
 
 
@@ -347,18 +356,22 @@ def risk_verdict_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ======================================================== news headlines
 
 def classify_headlines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each headline graded OUT, WARN or INFO."""
     return hl.classify_headlines(_p(spark, landing_dir).news_items())
 
 
 def first_headlines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first five headlines of each company's latest news fetch."""
     return hl.first_headlines(_p(spark, landing_dir).news_items(), RISK_AS_OF)
 
 
 def news_verdict(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One officer-news verdict per company from its latest fetch."""
     return _p(spark, landing_dir).news_verdicts()
 
 
 def officer_news_matches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Headlines naming a listed company with a finance-officer role and a departure word."""
     p = _p(spark, landing_dir)
     return hl.officer_news_matches(p.news_items(), p.listings())
 
@@ -370,26 +383,31 @@ def _fund_inputs(p: Pipeline) -> tuple[DataFrame, DataFrame]:
 
 
 def admit_contexts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Contexts admitted point-in-time for each historical date's chosen filing."""
     return _p(spark, landing_dir).admitted(HISTORY_DATES, LOOKBACK)[0]
 
 
 def anchor_target_date(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The reporting date each chosen filing's fundamentals are read around."""
     return _p(spark, landing_dir).targets(HISTORY_DATES, LOOKBACK)
 
 
 def resolve_current_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One current value per scored concept, by context score near the target date."""
     p = _p(spark, landing_dir)
     t, c = _fund_inputs(p)
     return fd.resolve_current_by_score(c, t, p.concepts())
 
 
 def resolve_prior_by_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One prior-year value per concept, preferring contexts labelled as prior."""
     p = _p(spark, landing_dir)
     t, c = _fund_inputs(p)
     return fd.resolve_prior_by_score(c, t, p.concepts())
 
 
 def sum_debt_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Interest-bearing debt as the sum of separately resolved debt tags."""
     t, c = _fund_inputs(_p(spark, landing_dir))
     return fd.sum_debt_components(c, t)
 
@@ -404,20 +422,24 @@ def _by_doc(p: Pipeline) -> DataFrame:
 
 
 def net_shares(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Shares outstanding net of treasury shares."""
     return _by_doc(_p(spark, landing_dir)).select(
         "as_of", "doc_id", "issued_shares", "treasury_shares", "net_shares")
 
 
 def cash_metrics(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """EBITDA, net debt and free cash flow."""
     return _by_doc(_p(spark, landing_dir)).select(
         "as_of", "doc_id", "ebitda", "prev_ebitda", "net_debt", "capex", "fcf")
 
 
 def asset_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Year-on-year growth of total assets, doubled for half-year reports."""
     return _by_doc(_p(spark, landing_dir)).select("as_of", "doc_id", "assets", "prev_assets", "asset_growth")
 
 
 def extract_fundamentals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Point-in-time fundamentals per company and historical date."""
     return _fund_values(_p(spark, landing_dir))
 
 
@@ -428,30 +450,37 @@ def _stats(p: Pipeline) -> DataFrame:
 
 
 def asof_close_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Last closes on or before the entry, the exit and one month before the entry."""
     return pr.asof_close_prices(_stats(_p(spark, landing_dir)))
 
 
 def next_open_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Entry price: the first adjusted open after the ranking date."""
     return pr.next_open_prices(_stats(_p(spark, landing_dir)))
 
 
 def price_range_position(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Entry close within the past year's low-high range."""
     return pr.price_range_position(_stats(_p(spark, landing_dir)))
 
 
 def momentum_1m(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One-month price momentum into the entry."""
     return pr.momentum_1m(_stats(_p(spark, landing_dir)))
 
 
 def holding_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Realised return from entry open to exit close."""
     return pr.holding_returns(_stats(_p(spark, landing_dir)))
 
 
 def price_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Point-in-time price inputs of the factor model for every period."""
     return _p(spark, landing_dir).price_features(PERIODS, LOOKBACK)
 
 
 def quote_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Live price inputs from each company's latest quote poll."""
     p = _p(spark, landing_dir)
     return pr.quote_features(price_src.latest_quotes(p.raw("quote_snapshots"), LIVE_AS_OF), p.bars(), LIVE_AS_OF)
 
@@ -474,11 +503,13 @@ def _scored(p: Pipeline) -> DataFrame:
 
 
 def coerce_model_inputs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The fifteen numeric model inputs with missing or invalid values as zero."""
     return fa.coerce_model_inputs(assemble_dataset(spark, landing_dir)).select(
         "as_of", "code", *config.MODEL_INPUTS)
 
 
 def resolve_market_cap(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Market capitalisation of each cross-section row; rows without one dropped."""
     d = fa.coerce_model_inputs(assemble_dataset(spark, landing_dir))
     return fa.resolve_market_cap(d).select("as_of", "code", "market_cap")
 
@@ -489,42 +520,51 @@ def _prepared(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def valuation_ratios(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Enterprise value, FCF yield, ROA and price-to-book."""
     return _prepared(spark, landing_dir).select(
         "as_of", "code", "tev", "market_cap_b", "tev_b", "fcf_yield", "roa", "pbr")
 
 
 def investment_efficiency(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether asset growth was matched by EBITDA growth."""
     return _prepared(spark, landing_dir).select("as_of", "code", "is_efficient")
 
 
 def modified_sloan(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accrual ratio on mean total assets and its fraud flag."""
     return _prepared(spark, landing_dir).select("as_of", "code", "sloan_ratio", "fraud_flag")
 
 
 def robust_zscores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Market-wide robust z-scores of FCF yield, log price-to-book and ROA."""
     return fa.market_zscores(_prepared(spark, landing_dir)).select("as_of", "code", "m_fcf", "m_pbr", "m_roa")
 
 
 def sector_neutral_zscores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Robust z-scores within each sector group for six factors."""
     return fa.sector_zscores(_prepared(spark, landing_dir)).select(
         "as_of", "code", "sector17", "z_fcf", "z_roa", "z_mom", "z_tech", "z_pbr", "z_size")
 
 
 def composite_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Weighted total score of every cross-section row."""
     return _scored(_p(spark, landing_dir)).select("as_of", "code", "sector17", "s_val", "m_val", "s_tech",
                                                   "total_score")
 
 
 def apply_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Scored companies passing the size, valuation, cash-flow, growth, efficiency and fraud filters."""
     return fa.apply_screen(_scored(_p(spark, landing_dir))).select(
         "as_of", "code", "total_score", "market_cap_b", "fcf_yield", "pbr", "roa")
 
 
 def screen_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows of each cross-section before and after the screen."""
     return fa.screen_funnel(_scored(_p(spark, landing_dir)))
 
 
 def rank_top_n(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The best twenty screened companies per historical date."""
     return fa.rank_top_n(fa.apply_screen(_scored(_p(spark, landing_dir))), PERIOD_TOP_N)
 
 
@@ -548,15 +588,18 @@ def live_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ============================================================ portfolios
 
 def top_n_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Equal-weight return of the best N picks in each holding period."""
     return pf.top_n_returns(period_screen(spark, landing_dir))
 
 
 def annual_rebalance_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Yearly rebalanced top-N returns, an empty year counting as zero."""
     p = _p(spark, landing_dir)
     return p.annual_returns(PERIODS, LOOKBACK)
 
 
 def buy_and_hold_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Top-N portfolios bought each 30 June and held to one common exit."""
     p = _p(spark, landing_dir)
     held = [(d, HOLD_EXIT) for d in HISTORY_DATES if d <= HOLD_EXIT]
     picks = p.period_screen(held, LOOKBACK)
@@ -569,26 +612,32 @@ def screen_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def trailing_cumulative_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Compounded returns over the last 3, 5 and 9 years and the mean yearly return."""
     return pf.trailing_cumulative_returns(annual_rebalance_returns(spark, landing_dir))
 
 
 def performance_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """CAGR, Sharpe ratio, maximum drawdown and win rate per portfolio size."""
     return pf.performance_stats(annual_rebalance_returns(spark, landing_dir))
 
 
 # =============================================================== reports
 
 def picks_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Display table of the top twenty picks per period."""
     return rp.picks_table(period_screen(spark, landing_dir), PERIOD_TOP_N)
 
 
 def mark_top_picks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every screened company's value and quality with a top-30 flag and the score cutoff."""
     return rp.mark_top_picks(factor_screen(spark, landing_dir), MARK_TOP_N)
 
 
 def score_histogram(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Screened total scores in 30 equal-width bins per date."""
     return rp.score_histogram(factor_screen(spark, landing_dir))
 
 
 def sector_score_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Box-plot statistics of screened scores per sector group and date."""
     return rp.sector_score_distribution(factor_screen(spark, landing_dir))
