@@ -93,7 +93,7 @@ def ingest_price_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def unpack_filing_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Public XBRL instance members of each document's latest good download."""
-    return _p(spark, landing_dir).kept_members().select(
+    return _p(spark, landing_dir).member_contents().select(
         "doc_id", "file_ord", "path", "n_bytes", "valid_utf8", "content")
 
 

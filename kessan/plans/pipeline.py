@@ -9,7 +9,6 @@ it, so the Python stages (archive unpacking, XML and RSS parsing) run once.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import hashlib
 import uuid
@@ -32,29 +31,11 @@ from kessan.plans.storage import CODE_VERSION, FileSystem, StageStore, warehouse
 from kessan.sources import archives, filing_index, listings, news, prices
 
 RISK_AS_OF = dt.date(2025, 12, 31)
-# Archives and members are megabytes each: hand them to Python a few at a time.
+# Arrow batch limits for the Python stages: archives are megabytes each.
 ARROW_RECORDS_PER_BATCH = "64"
 ARROW_BYTES_PER_BATCH = str(64 << 20)
 
 
-@contextlib.contextmanager
-def small_arrow_batches(spark: SparkSession):
-    """Bound the Arrow batches of the binary stages while they are written."""
-    keys = {"spark.sql.execution.arrow.maxRecordsPerBatch": ARROW_RECORDS_PER_BATCH,
-            "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BYTES_PER_BATCH}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def history_periods(first: int = config.HISTORY_FIRST_YEAR, last: int = config.HISTORY_LAST_YEAR,
                     exit_date: dt.date | None = None) -> list[tuple[dt.date, dt.date]]:
     """Entries on 30 June; exits a year later, or one common exit date."""
@@ -78,6 +59,9 @@ class Pipeline:
         self.root = f"{base}/{CODE_VERSION}/{hashlib.sha1(sig.encode()).hexdigest()[:12]}"
         self.store = StageStore(spark, self.root)
         self._memo: dict[str, DataFrame] = {}
+        # Archives are megabytes each: hand them to Python a few at a time.
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_RECORDS_PER_BATCH)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES_PER_BATCH)
 
     @classmethod
     def of(cls, spark: SparkSession, raw_dir: str) -> "Pipeline":
@@ -124,17 +108,20 @@ class Pipeline:
             return prices.ingest_price_bars(self.raw("price_histories")).withColumn("year", F.year("date"))
         return self.store.stage("bars", build, partition_by=("year",)).select(*prices.BAR_COLUMNS)
 
-    def members(self) -> DataFrame:
-        def build() -> DataFrame:
-            return archives.unpack_archives(archives.latest_downloads(self.raw("filing_archives")))
-        with small_arrow_batches(self.spark):
-            return self.store.stage("members", build)
-
     def items(self) -> DataFrame:
+        """XBRL facts, contexts, member summaries and archive statuses, from one pass over the archives."""
         def build() -> DataFrame:
-            return archives.shred_members(self.members())
-        with small_arrow_batches(self.spark):
-            return self.store.stage("xbrl_items", build, partition_by=("kind",))
+            return archives.shred_archives(archives.latest_downloads(self.raw("filing_archives")))
+        return self.store.stage("xbrl_items", build, partition_by=("kind",))
+
+    def members(self) -> DataFrame:
+        """Public instance members (file_ord set) and archive status rows (file_ord NULL), without bytes."""
+        return self.items().filter(F.col("kind").isin("member", "archive")).select(*archives.MEMBER_COLUMNS)
+
+    def member_contents(self) -> DataFrame:
+        """The bytes of every public instance member, unpacked on demand (not stored)."""
+        return archives.unpack_archives(archives.latest_downloads(self.raw("filing_archives"))) \
+            .filter(F.col("file_ord").isNotNull())
 
     def facts(self) -> DataFrame:
         return self.items().filter(F.col("kind") == "fact").select(

@@ -106,12 +106,19 @@ ARCHIVE_MEMBERS = T.StructType([
     T.StructField("archive_ok", T.BooleanType()),
 ])
 
-# One pass over each instance yields facts, contexts and member summaries;
-# `kind` tells them apart and partitions the stored table.
+# One pass over each archive yields, per public instance, its facts, its
+# contexts and a member summary, plus a status row for an archive that is
+# unreadable or holds no instance; `kind` ('fact', 'context', 'member',
+# 'archive') tells them apart and partitions the stored table.
 XBRL_ITEMS = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("doc_id", T.StringType()),
     T.StructField("file_ord", T.IntegerType()),
+    # member and archive fields
+    T.StructField("path", T.StringType()),
+    T.StructField("n_bytes", T.LongType()),
+    T.StructField("valid_utf8", T.BooleanType()),
+    T.StructField("archive_ok", T.BooleanType()),
     # fact fields
     T.StructField("fact_ord", T.IntegerType()),
     T.StructField("tag", T.StringType()),

@@ -1,10 +1,12 @@
 """Downloaded filing archives -> public XBRL members -> facts, contexts, summaries.
 
-Two Arrow-batched Python stages do the only work Spark has no built-in for:
-opening ZIP archives and walking XML trees. Each member is parsed exactly
-once; the single pass emits its facts (with the period of the context they
-reference, looked up inside the same task), its contexts, and one summary
-row. Everything downstream is plain DataFrame work on the stored result.
+One Arrow-batched Python stage does the only work Spark has no built-in for:
+opening ZIP archives and walking XML trees. Each archive is opened once and
+each public instance parsed once where it is unpacked; the pass emits its
+facts (with the period of the context they reference, looked up inside the
+same task), its contexts and one summary row, so member bytes are never
+stored. Everything downstream is plain DataFrame work on the stored result.
+``unpack_archives`` gives the members' bytes themselves, on demand.
 """
 
 from __future__ import annotations
@@ -178,14 +180,16 @@ _ITEM_ARROW = pa.schema([(f.name, {
     "date": pa.date32()}[f.dataType.simpleString()]) for f in schemas.XBRL_ITEMS.fields])
 
 
-def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns) -> None:
+def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns, path: str | None = None) -> None:
     """Append the facts, contexts and the summary row of one member."""
     text = content.decode("utf-8", errors="replace")
     mentions = text.count(RELATED_PARTY_WORD)
+    summary = dict(kind="member", doc_id=doc_id, file_ord=file_ord, path=path, n_bytes=len(content),
+                   valid_utf8=_is_utf8(content), archive_ok=True, rp_mentions=mentions)
     try:
         root = ET.fromstring(text)
     except (ET.ParseError, ValueError):
-        out.add(kind="member", doc_id=doc_id, file_ord=file_ord, well_formed=False, rp_mentions=mentions)
+        out.add(**summary, well_formed=False)
         return
     contexts: dict[str, tuple] = {}
     facts = []
@@ -219,8 +223,7 @@ def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns) ->
             row.update(context_id=ref, period_type=ctx[0], start_date=ctx[1], end_date=ctx[2],
                        first_member=ctx[3])
         out.add(**row)
-    out.add(kind="member", doc_id=doc_id, file_ord=file_ord, well_formed=True, rp_mentions=mentions,
-            ctx_max_end_text=max_end, text_head=_text_head(root))
+    out.add(**summary, well_formed=True, ctx_max_end_text=max_end, text_head=_text_head(root))
 
 
 def _shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,11 +240,43 @@ def _shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def shred_members(members: DataFrame) -> DataFrame:
-    """Members -> XBRL items (kind 'fact', 'context' or 'member')."""
+    """Unpacked members -> XBRL items (kind 'fact', 'context' or 'member')."""
     return (members.filter(F.col("file_ord").isNotNull())
             .select("doc_id", "file_ord", "content")
             .mapInArrow(_shred_batches, schemas.XBRL_ITEMS))
 
 
+def _unpack_and_shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out = _Columns(_ITEM_ARROW)
+    for rb in batches:
+        for doc_id, content in zip(rb.column("doc_id").to_pylist(), rb.column("content").to_pylist()):
+            members = public_instances(content)
+            if not members:
+                out.add(kind="archive", doc_id=doc_id, archive_ok=members is not None)
+            else:
+                for i, (path, data) in enumerate(members, start=1):
+                    shred_instance(doc_id, i, data, out, path=path)
+                    if out.full():
+                        yield out.take()
+            if out.full():
+                yield out.take()
+    if out.rows:
+        yield out.take()
+
+
+def shred_archives(downloads: DataFrame) -> DataFrame:
+    """Archive bytes -> XBRL items in one pass: each public instance is unpacked,
+    parsed and summarised where it is opened, so no member's bytes are stored.
+
+    Kinds: 'fact', 'context', 'member' (one per public instance, with its
+    path, size and encoding status) and 'archive' (one per archive that is
+    unreadable or holds no instance, file_ord NULL).
+    """
+    return downloads.select("doc_id", "content").mapInArrow(_unpack_and_shred_batches, schemas.XBRL_ITEMS)
+
+
+MEMBER_COLUMNS = ("doc_id", "file_ord", "path", "n_bytes", "valid_utf8", "archive_ok")
+
+
 FACT_COLUMNS = ("doc_id", "file_ord", "fact_ord", "tag", "context_ref", "text", "scale", "sign", "is_nil")
 CONTEXT_COLUMNS = ("doc_id", "file_ord", "context_id", "period_type", "start_date", "end_date", "first_member")
