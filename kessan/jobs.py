@@ -301,9 +301,10 @@ def altman_z_score(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def extract_auditor(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The audit firm match of each newest annual report, with its tier and member."""
+    """The audit firm match of each newest annual report, with its tier and member
+    (NULL for a report whose archive has no readable instance)."""
     p = _p(spark, landing_dir)
-    return aud.extract_auditor(_latest_docs_with_members(p), p.annual_metadata())
+    return aud.extract_auditor(_latest_docs(p), p.annual_metadata())
 
 
 def clean_auditor_names(spark: SparkSession, landing_dir: str) -> DataFrame:
