@@ -97,3 +97,30 @@ def test_daily_list_json_round_trip(spark, scratch, data_root):
     got = sorted(tuple(r) for r in fi.read_daily_lists(spark, scratch).collect())
     want = sorted({tuple(r) for r in rows if (r.list_date, r.fetched_at) in keep})
     assert len(want) > 50 and got == want
+
+
+def test_listing_sheet_csv_round_trip(spark, scratch, data_root):
+    """Render the landed sheet as CSV in both layouts and read it back."""
+    import csv
+    import os
+
+    from kessan.sources import listings
+
+    rows = sorted(spark.read.parquet(os.path.join(data_root, "sf0.01", "listings.parquet")).collect(),
+                  key=lambda r: r.row_ord)
+    layouts = {
+        "en.csv": ["Date", "Local Code", "Name (English)", "Section/Products", "33 Sector(Code)", "33 Sector(name)",
+                   "33業種区分"],
+        "ja.csv": ["日付", "コード", "銘柄名", "市場・商品区分", "33業種コード", "33 Sector(name)", "33業種区分"],
+    }
+    for name, header in layouts.items():
+        path = os.path.join(scratch, name)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(header)
+            for r in rows:
+                w.writerow(["20250101", r.code, r.name, r.market, r.sector33_code, r.sector33_en, r.sector33_ja])
+        got = [tuple(r) for r in listings.read_listing_sheet(spark, path).orderBy("row_ord").collect()]
+        want = [(r.code, r.name, r.market, r.sector33_code, r.sector33_en, r.sector33_ja, k)
+                for k, r in enumerate(rows, start=1)]
+        assert got == want, name
