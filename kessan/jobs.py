@@ -108,10 +108,13 @@ def shred_xbrl_contexts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def unusable_filings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Periodic filings that cannot be analysed, with the reason."""
+    """Periodic filings that cannot be analysed, with the reason (the stored quarantine table)."""
     p = _p(spark, landing_dir)
-    return quarantine.unusable_filings(p.filings(), p.raw("filing_archives").select(
-        "doc_id", "http_status", "content"), p.members(), p.member_info())
+
+    def build() -> DataFrame:
+        return quarantine.unusable_filings(p.filings(), p.raw("filing_archives").select(
+            "doc_id", "http_status", "content"), p.members(), p.member_info())
+    return p.store.stage("unusable_filings", build)
 
 
 def parse_news_feeds(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -324,13 +327,16 @@ RISK_REPORT_COLUMNS = (
 
 
 def risk_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One governance and accounting risk row per company from its newest annual report."""
+    """One governance and accounting risk row per company from its newest annual report (stored)."""
     p = _p(spark, landing_dir)
-    checks = p.annual_checks().join(_latest_docs(p), ["doc_id", "code"], "left_semi")
-    names = p.listings().select("code", "name")
-    news = p.news_verdicts().select("code", F.col("verdict").alias("news"))
-    return (checks.join(names, "code", "left").join(news, "code", "left")
-            .select(*RISK_REPORT_COLUMNS))
+
+    def build() -> DataFrame:
+        checks = p.annual_checks().join(_latest_docs(p), ["doc_id", "code"], "left_semi")
+        names = p.listings().select("code", "name")
+        news = p.news_verdicts().select("code", F.col("verdict").alias("news"))
+        return (checks.join(names, "code", "left").join(news, "code", "left")
+                .select(*RISK_REPORT_COLUMNS))
+    return p.store.stage("risk_report", build, params={"as_of": RISK_AS_OF, "days": RISK_WINDOW_DAYS})
 
 
 def risk_report_history(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -581,9 +587,10 @@ def period_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def live_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Today's top companies from a year of filings and the latest quotes."""
+    """Today's top companies from a year of filings and the latest quotes (the stored picks)."""
     p = _p(spark, landing_dir)
-    return p.live_screen(LIVE_AS_OF, LIVE_TOP_N)
+    return p.store.stage("live_picks", lambda: p.live_screen(LIVE_AS_OF, LIVE_TOP_N),
+                         params={"as_of": LIVE_AS_OF, "n": LIVE_TOP_N})
 
 
 # ============================================================ portfolios
