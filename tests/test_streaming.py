@@ -40,8 +40,10 @@ def test_filing_streams_match_batch_after_restart(spark, scratch):
                                                                                  "-", 2)], schemas.LISTINGS)
 
     def run():
-        fstream.start_latest_annual_stream(spark, landing, table, state, ckpt, listings, D(2025, 12, 31), 730,
+        fstream.start_latest_annual_stream(spark, landing, state, ckpt, listings, D(2025, 12, 31), 730,
                                            files_per_batch=1).awaitTermination()
+        fstream.start_filing_index_stream(spark, landing, table, f"{ckpt}-filings",
+                                          files_per_batch=1).awaitTermination()
 
     _land(spark, chunks[:1], schemas.FILING_INDEX, landing)
     run()
