@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,16 @@ def submit_timestamp(c: str | Column) -> Column:
     )
 
 
+def wall_clock(t: dt.datetime) -> Column:
+    """A wall-clock time literal (timestamp_ntz), free of the process's and the session's time zones."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def start_of_next_day(d: dt.date) -> Column:
+    """Midnight after the day d, as wall-clock time: fetches of day d are those before it."""
+    return wall_clock(dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
+
+
 def nan_to_null(c: str | Column) -> Column:
     c = col(c)
     return F.when(~F.isnan(c), c)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kessan import config
+from kessan.functions.columns import wall_clock
 from kessan.operators import auditor as aud
 from kessan.operators import facts as fx
 from kessan.operators import factors as fa
@@ -71,7 +72,7 @@ def merge_filing_index(spark: SparkSession, landing_dir: str) -> DataFrame:
     the later rows as one batch (applied twice: a replay changes nothing)."""
     p = _p(spark, landing_dir)
     rows = p.raw("filing_index")
-    cut = F.lit(MERGE_CUT).cast("timestamp_ntz")
+    cut = wall_clock(MERGE_CUT)
     table = p.scratch_path("merged_filings")
     filing_index.write_versions(rows.filter(F.col("fetched_at") < cut), table)
     batch = rows.filter(F.col("fetched_at") >= cut)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from kessan.config import FINANCIAL_NAME_WORDS, FINANCIAL_SECTORS, OTHER_SECTOR_GROUP, UNKNOWN_SECTOR
 from kessan.functions.columns import contains_any, utrim

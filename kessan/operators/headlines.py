@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kessan.config import DEPARTURE_WORDS, OFFICER_ROLES, RISK_WORDS, SHORT_TENURE_WORDS
-from kessan.functions.columns import contains_any
+from kessan.functions.columns import contains_any, start_of_next_day
 
 SEVERITY = {"INFO": 0, "WARN": 1, "OUT": 2}
 
@@ -27,8 +27,7 @@ def classify_headlines(items: DataFrame) -> DataFrame:
 def latest_fetches(items: DataFrame, as_of: dt.date | None) -> DataFrame:
     """The rows of each code's latest fetch on or before the end of as_of."""
     if as_of is not None:
-        end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-        items = items.filter(F.col("fetched_at") < end)
+        items = items.filter(F.col("fetched_at") < start_of_next_day(as_of))
     last = items.groupBy("code").agg(F.max("fetched_at").alias("fetched_at"))
     return items.join(last, ["code", "fetched_at"], "left_semi")
 

@@ -5,7 +5,7 @@ the landed-table readers' SQL; the tests run both on small tables and
 compare the rows.
 """
 
-from kessan.sources.reference_sql import CURRENT_FILINGS_SQL, DAILY_BARS_SQL, LISTED_COMPANIES_SQL, WS
+from kessan.sources.reference_sql import CURRENT_FILINGS_SQL, DAILY_BARS_SQL, LISTED_COMPANIES_SQL
 
 _BASE = f"""
 WITH filings AS ({CURRENT_FILINGS_SQL}),
@@ -105,5 +105,5 @@ WHERE p IS NOT NULL
 __all__ = [
     "ANNUAL_REPORTS_IN_WINDOW_SQL", "COMPANY_SECTORS_SQL", "FILING_AS_OF_SQL", "FINANCIAL_COMPANIES_SQL",
     "INVESTABLE_UNIVERSE_SQL", "LATEST_ANNUAL_FILING_SQL", "LIVE_QUOTE_FEATURES_SQL", "PERIODIC_REPORTS_SQL",
-    "SECTOR_GROUP_OF_UNIVERSE_SQL", "UNIVERSE_FILINGS_SQL", "WS",
+    "SECTOR_GROUP_OF_UNIVERSE_SQL", "UNIVERSE_FILINGS_SQL",
 ]

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kessan.functions.columns import start_of_next_day
+
 BAR_COLUMNS = ("code", "date", "open", "high", "low", "close", "adj_open", "adj_close")
 
 
@@ -65,7 +67,7 @@ def ingest_price_bars(histories: DataFrame) -> DataFrame:
 
 def latest_quotes(quotes: DataFrame, as_of: dt.date) -> DataFrame:
     """Per code the quote poll with the greatest fetched_at before the end of as_of."""
-    end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    end = start_of_next_day(as_of)
     fields = F.struct("fetched_at", "last_price", "market_cap", "shares_outstanding", "year_high", "year_low")
     return (quotes.filter(F.col("fetched_at") < end)
             .withColumn("code", symbol_to_code("symbol"))

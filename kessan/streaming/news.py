@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kessan import schemas
+from kessan.functions.columns import literal_table, start_of_next_day
 from kessan.operators import headlines as hl
 from kessan.plans.storage import FileSystem
 from kessan.sources import news
-from kessan.functions.columns import literal_table
 
 VERDICT_COLUMNS = ("code", "fetched_at", "n_items", "verdict")
 VERDICT_SCHEMA = "code string, fetched_at timestamp_ntz, n_items int, verdict string"
@@ -56,8 +56,7 @@ def start_news_alert_stream(spark: SparkSession, landing_dir: str, state_dir: st
         r = r.option("maxFilesPerTrigger", files_per_batch)
     stream = r.parquet(landing_dir)
     if until is not None:
-        end = dt.datetime.combine(until + dt.timedelta(days=1), dt.time())
-        stream = stream.filter(F.col("fetched_at") < F.lit(end).cast("timestamp_ntz"))
+        stream = stream.filter(F.col("fetched_at") < start_of_next_day(until))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fetched = hl.fetch_verdicts(news.parse_news_feeds(batch))

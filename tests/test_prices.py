@@ -73,3 +73,21 @@ def test_bars_join_raw_and_adjusted_series(spark):
     assert (a5.open, a5.close, a5.adj_open) == (None, None, 2.0)
     b = got[("B", D(2024, 1, 4))]
     assert (b.open, b.high, b.close) == (3.0, 3.5, 3.2)  # no raw series: the adjusted one stands in
+
+
+def test_day_cutoffs_ignore_the_session_time_zone(spark):
+    t = dt.datetime
+    rows = [("A.T", t(2025, 9, 30, 23, 59), 10.0, 1e9, 1e6, 12.0, 8.0, "JPY"),
+            ("A.T", t(2025, 10, 1, 0, 0), 99.0, 1e9, 1e6, 12.0, 8.0, "JPY")]
+    quotes = spark.createDataFrame(rows, "symbol string, fetched_at timestamp_ntz, last_price double, "
+                                         "market_cap double, shares_outstanding double, year_high double, "
+                                         "year_low double, currency string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = set()
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got.add(src.latest_quotes(quotes, D(2025, 9, 30)).collect()[0].last_price)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {10.0}
