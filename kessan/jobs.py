@@ -321,23 +321,11 @@ def classify_auditor(spark: SparkSession, landing_dir: str) -> DataFrame:
     return aud.classify_auditor(clean_auditor_names(spark, landing_dir))
 
 
-RISK_REPORT_COLUMNS = (
-    "code", "doc_id", "name", "sector", "standard", "is_financial", "news", "auditor_category", "big_bath",
-    "related_party", "related_party_large", "late_filing", "dechow", "sloan", "turnover_flags", "altman",
-)
-
-
 def risk_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One governance and accounting risk row per company from its newest annual report (stored)."""
     p = _p(spark, landing_dir)
-
-    def build() -> DataFrame:
-        checks = p.annual_checks().join(_latest_docs(p), ["doc_id", "code"], "left_semi")
-        names = p.listings().select("code", "name")
-        news = p.news_verdicts().select("code", F.col("verdict").alias("news"))
-        return (checks.join(names, "code", "left").join(news, "code", "left")
-                .select(*RISK_REPORT_COLUMNS))
-    return p.store.stage("risk_report", build, params={"as_of": RISK_AS_OF, "days": RISK_WINDOW_DAYS})
+    return p.store.stage("risk_report", lambda: p.risk_report(RISK_AS_OF, RISK_WINDOW_DAYS),
+                         params={"as_of": RISK_AS_OF, "days": RISK_WINDOW_DAYS})
 
 
 def risk_report_history(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -31,6 +31,10 @@ from kessan.plans.storage import CODE_VERSION, FileSystem, StageStore, warehouse
 from kessan.sources import archives, filing_index, listings, news, prices
 
 RISK_AS_OF = dt.date(2025, 12, 31)
+RISK_REPORT_COLUMNS = (
+    "code", "doc_id", "name", "sector", "standard", "is_financial", "news", "auditor_category", "big_bath",
+    "related_party", "related_party_large", "late_filing", "dechow", "sloan", "turnover_flags", "altman",
+)
 # Arrow batch limits for the Python stages: archives are megabytes each.
 ARROW_RECORDS_PER_BATCH = "64"
 ARROW_BYTES_PER_BATCH = str(64 << 20)
@@ -141,8 +145,8 @@ class Pipeline:
         return self.store.stage("news_items", lambda: news.parse_news_feeds(self.raw("news_feeds")))
 
     # ------------------------------------------------------- risk screen
-    def latest_annual(self, as_of: dt.date = RISK_AS_OF) -> DataFrame:
-        window = fl.annual_reports_in_window(self.filings(), as_of, config.RISK_WINDOW_DAYS)
+    def latest_annual(self, as_of: dt.date = RISK_AS_OF, days: int = config.RISK_WINDOW_DAYS) -> DataFrame:
+        window = fl.annual_reports_in_window(self.filings(), as_of, days)
         return fl.latest_annual_filing(window, self.listings())
 
     def annual_docs(self) -> DataFrame:
@@ -329,6 +333,14 @@ class Pipeline:
             "assets", "net_assets", "cash", "debt", "net_shares", "op_income", "net_income", "depreciation",
             "op_cash_flow", "capex", "ebitda", "net_debt", "fcf", "prev_assets", "prev_ebitda", "asset_growth")
 
+    def risk_report(self, as_of: dt.date = RISK_AS_OF, days: int = config.RISK_WINDOW_DAYS) -> DataFrame:
+        """One risk row per listed company from its newest annual report up to as_of."""
+        latest = self.latest_annual(as_of, days).select("doc_id", "code")
+        checks = self.annual_checks().join(latest, ["doc_id", "code"], "left_semi")
+        names = self.listings().select("code", "name")
+        news = self.news_verdicts(as_of).select("code", F.col("verdict").alias("news"))
+        return checks.join(names, "code", "left").join(news, "code", "left").select(*RISK_REPORT_COLUMNS)
+
     # -------------------------------------------------------------- news
     def news_verdicts(self, as_of: dt.date = RISK_AS_OF) -> DataFrame:
         return hl.news_verdict(self.news_items(), as_of)
