@@ -6,16 +6,18 @@ its medians and its ranks are computed here with aggregates and range
 partitioning instead.
 
 Exact quantiles (linear interpolation between order statistics, as Spark's
-``percentile`` and a textbook median define them) take three aggregations:
+``percentile`` and a textbook median define them) take these aggregations:
 
 1. per group: the count, the minimum and maximum, and approximate quantiles
    just below and above each wanted probability (Greenwald-Khanna sketch with
    relative rank error 1/accuracy, merged map-side);
-2. per group and bracket: the number of values below the bracket, and the
-   distinct values inside it with their counts (ties collapse to one row, so a
-   value shared by a third of all rows is one row, not a third of the data);
-3. per group: the wanted order statistics, found by walking the bracket's
-   sorted value counts.
+2. per group, bracket and value: how many rows hold the value, counting all
+   values below the bracket under one key and dropping those above it (ties
+   collapse into one row, so a value shared by a third of all rows is one row,
+   not a third of the data);
+3. per group and bracket: the number of values below the bracket and the
+   bracket's sorted (value, count) pairs, whose walk gives the wanted order
+   statistics; a last small aggregate puts the probabilities side by side.
 
 For groups of up to ``2 * accuracy`` values the bracket is the whole group, so
 the result never depends on the sketch; larger groups have a bracket of about
