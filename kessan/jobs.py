@@ -344,6 +344,14 @@ def auditor_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return gv.auditor_changes(reports)
 
 
+def auditor_tenure(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Consecutive annual reports signed by the same audit firm, as of each report."""
+    p = _p(spark, landing_dir)
+    reports = (p.annual_checks().select("code", "doc_id", "period_end", "submit_ts")
+               .join(p.annual_auditors(), "doc_id"))
+    return gv.auditor_tenure(reports)
+
+
 def risk_verdict_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Accounting checks whose verdict changed from a company's previous annual report."""
     return gv.risk_verdict_changes(risk_report_history(spark, landing_dir))

@@ -54,3 +54,20 @@ def risk_verdict_changes(history: DataFrame) -> DataFrame:
     changed = F.col("previous_doc_id").isNotNull() & ~F.col("verdict").eqNullSafe(F.col("previous_verdict"))
     return r.filter(changed).select("code", "doc_id", "period_end", "check", "previous_doc_id",
                                     "previous_verdict", "verdict")
+
+
+def auditor_tenure(reports: DataFrame) -> DataFrame:
+    """Per annual report: how many consecutive reports, up to and including it, the
+    same audit firm signed for the company. An unknown auditor ('不明') starts a new
+    run, since continuity cannot be shown.
+
+    reports: (code, doc_id, period_end, submit_ts, auditor, category) per annual report.
+    """
+    w = _in_order()
+    changed = (F.lag("auditor").over(w).isNull() | (F.col("auditor") != F.lag("auditor").over(w))
+               | (F.col("auditor") == "不明"))
+    runs = reports.withColumn("_run", F.sum(F.when(changed, 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    tenure = F.row_number().over(Window.partitionBy("code", "_run").orderBy(
+        F.col("period_end").asc_nulls_first(), F.col("submit_ts").asc_nulls_first(), F.col("doc_id")))
+    return runs.select("code", "doc_id", "period_end", "auditor", "category", tenure.alias("tenure"))

@@ -45,3 +45,17 @@ def test_screen_turnover(spark):
     assert got[(D(2016, 6, 30), 2)] == (2, 0, None, None)
     assert got[(D(2017, 6, 30), 2)] == (2, 2, 1, 0.5)
     assert got[(D(2017, 6, 30), 10)] == (3, 2, 1, 0.5)
+
+
+def test_auditor_tenure(spark):
+    rows = [("1000", "a1", D(2020, 3, 31), None, "X監査法人", "OTHER"),
+            ("1000", "a2", D(2021, 3, 31), None, "X監査法人", "OTHER"),
+            ("1000", "a3", D(2022, 3, 31), None, "Y監査法人", "OTHER"),
+            ("1000", "a4", D(2023, 3, 31), None, "Y監査法人", "OTHER"),
+            ("1000", "a5", D(2024, 3, 31), None, "不明", "OTHER"),
+            ("1000", "a6", D(2025, 3, 31), None, "Y監査法人", "OTHER"),
+            ("2000", "b1", D(2024, 12, 31), None, "Z監査法人", "OTHER")]
+    df = spark.createDataFrame(rows, "code string, doc_id string, period_end date, submit_ts timestamp_ntz, "
+                                     "auditor string, category string")
+    got = {r.doc_id: r.tenure for r in gv.auditor_tenure(df).collect()}
+    assert got == {"a1": 1, "a2": 2, "a3": 1, "a4": 2, "a5": 1, "a6": 1, "b1": 1}
