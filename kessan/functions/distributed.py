@@ -23,11 +23,10 @@ For groups of up to ``2 * accuracy`` values the bracket is the whole group, so
 the result never depends on the sketch; larger groups have a bracket of about
 ``6 / accuracy`` of their values, which the sketch's guarantee contains.
 
-Ranks (1, 2, ... by a score, ties broken by a second column) come from a
-range-partitioned sort: each output partition holds a contiguous, balanced
-slice of the order; a row's rank is its position within its slice plus the
-sizes of the earlier slices of its group, taken from a small table of slice
-sizes.
+Ranks (1, 2, ... by a score, ties broken by a second column) are taken slice by
+slice: a slice is a stretch of the order that a row's own values decide. A row's
+rank is its position within its slice plus the sizes of the earlier slices of its
+group, taken from a small table of slice sizes.
 """
 
 from __future__ import annotations
@@ -36,9 +35,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from kessan.functions.columns import literal_table
+
 DEFAULT_ACCURACY = 10_000
+RANK_CUTS = 63
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -95,16 +98,37 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, probs: Seq
     return out
 
 
+def rank_by_slice(rows: DataFrame, groups: Sequence[str], slices: Column, order: Sequence[Column],
+                  name: str = "rank", total: str | None = None) -> DataFrame:
+    """``name`` = 1, 2, ... within each group in the given order, a slice of a group per task.
+
+    ``slices`` numbers consecutive stretches of the order and must depend on the row's own
+    values only, so that a row counts in the same slice wherever Spark computes it. With
+    ``total``, that column holds the size of the group. Group columns must not be NULL.
+    """
+    keys = [*groups, "_slice"]
+    cut = rows.withColumn("_slice", slices)
+    sizes = cut.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    group = Window.partitionBy(*[F.col(g) for g in groups]) if groups else Window.partitionBy(F.lit(0))
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+                           F.sum("_size").over(group).alias("_total"))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    added = [(F.col("_before") + position).alias(name)] + ([F.col("_total").alias(total)] if total else [])
+    return cut.join(offsets, keys).select(*[f"`{c}`" for c in rows.columns], *added)
+
+
 def rank_within(df: DataFrame, group: str, score: str, tie: str, name: str = "rank") -> DataFrame:
-    """``name`` = 1, 2, ... within each group by ``score`` descending, ties by ``tie`` ascending."""
-    sliced = (df.repartitionByRange(F.col(group), F.col(score).desc(), F.col(tie).asc())
-              .withColumn("_slice", F.spark_partition_id()))
-    local = Window.partitionBy("_slice", group).orderBy(F.col(score).desc(), F.col(tie).asc())
-    ranked = sliced.withColumn("_local", F.row_number().over(local))
-    sizes = ranked.groupBy("_slice", group).agg(F.max("_local").alias("_size"))
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (slice, group): at most partitions x groups rows.
-    offsets = sizes.select("_slice", group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
-    return (ranked.join(F.broadcast(offsets), ["_slice", group])
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_slice", "_local", "_off"))
+    """``name`` = 1, 2, ... within each group by ``score`` descending, ties by ``tie`` ascending.
+
+    Each group is cut at approximate quantiles of its scores. They are computed once and become
+    constants of the plan (RANK_CUTS numbers per group), so a row's slice never changes.
+    """
+    probs = [i / (RANK_CUTS + 1) for i in range(1, RANK_CUTS + 1)]
+    found = df.groupBy(group).agg(F.percentile_approx(score, probs, 1000).alias("_cuts")).collect()
+    schema = T.StructType([df.schema[group], T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
+    cuts = literal_table(df.sparkSession, [(r[group], r["_cuts"] or []) for r in found], schema)
+    above = F.size(F.filter("_cuts", lambda c: c > F.col(score)))
+    cut = df.join(F.broadcast(cuts), group).withColumn("_at", F.when(F.col(score).isNull(), RANK_CUTS).otherwise(above))
+    ranked = rank_by_slice(cut, [group], F.col("_at"), [F.col(score).desc(), F.col(tie).asc()], name)
+    return ranked.select(*[f"`{c}`" for c in df.columns], F.col(name).cast("int").alias(name))

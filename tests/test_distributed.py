@@ -29,3 +29,15 @@ def test_rank_within_spans_slices(spark):
     for g in ("a", "b"):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         assert [got[(g, r[1])] for r in ordered] == list(range(1, len(ordered) + 1))
+
+
+def test_rank_within_keeps_every_wide_row_over_many_partitions(spark):
+    rows = (spark.range(200_000).repartition(9)
+            .selectExpr("cast(id % 3 as string) g", "lpad(cast(id as string), 9, '0') code",
+                        "floor(pmod(xxhash64(id), 5000)) / 7.0 score", "repeat(sha2(cast(id as string), 256), 3) wide"))
+    ranked = rank_within(rows, "g", "score", "code")
+    assert ranked.count() == 200_000
+    got = ranked.select("g", "code", "score", "rank").toPandas().sort_values(["g", "rank"])
+    want = got.sort_values(["g", "score", "code"], ascending=[True, False, True])
+    assert (got.code.to_numpy() == want.code.to_numpy()).all()
+    assert (got["rank"].to_numpy() == got.groupby("g").cumcount().to_numpy() + 1).all()
