@@ -186,13 +186,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int)
 
 def encode_corpus(docs: DataFrame, tokenizer_json: str, order: list[Column] | None = None,
                   end_id: int = END_ID) -> DataFrame:
-    """Blocks of token ids, in files, of all documents by `order` (doc_id and text by default).
+    """Blocks of token ids, in files, of all documents by `order` (doc_id by default).
 
     Every document's ids end with `end_id`; a null text has no other ids. Documents with equal
-    ids are ordered by text. Blocks hold BLOCK_IDS ids, or more if a single text has more.
+    order are ordered by text. Blocks hold BLOCK_IDS ids, or more if a single text has more.
     """
-    order = order or [F.col("doc_id"), F.col("text")]
-    rows = docs.repartitionByRange(*order[:1]).sortWithinPartitions(*order).select("doc_id", "text")
+    order = order or [F.col("doc_id")]
+    keyed = docs.select("doc_id", "text", F.struct(*order).alias("_order"))
+    rows = keyed.repartitionByRange("_order").sortWithinPartitions("_order", "text").select("doc_id", "text")
     return written(rows.mapInArrow(lambda b: _blocks(b, tokenizer_json, end_id), BLOCKS), "tokens")
 
 
