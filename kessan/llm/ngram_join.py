@@ -66,40 +66,45 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
-SETS = "doc_id bigint, n_shingles bigint, elements binary"
+def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The doc_ids of some rows and the sorted distinct shingle hashes of their texts."""
+    for rows, data, at in text_slices(batches):
+        found, offsets = shingles(find_words(data, at, SPACED_WORDS), words)
+        yield rows.column("doc_id").cast(pa.int64()), [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for rows, data, at in text_slices(batches):
-        found, offsets = shingles(find_words(data, at, SPACED_WORDS), words)
-        sets = [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([
-            rows.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-            pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "n_shingles", "elements"])
+    for ids, sets in _shingle_sets(batches, words):
+        yield pa.RecordBatch.from_arrays([ids, pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "elements"])
 
 
-def _signed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Signature rows, and a null signature with the earlier document for each copy within the task."""
+def _counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for ids, sets in _shingle_sets(batches, words):
+        yield pa.RecordBatch.from_arrays([ids, pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "n_shingles"])
+
+
+def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Signature rows; a copy of an earlier document of the task has one row with that document instead."""
     seen: dict[bytes, int] = {}
-    for batch in batches:
-        for begin in range(0, batch.num_rows, 512):
-            ids, keys, partners = [], [], []
-            for doc, raw in zip(*(batch.slice(begin, 512).column(c) for c in ("doc_id", "elements")), strict=True):
-                doc, elements = doc.as_py(), np.frombuffer(raw.as_buffer(), np.uint64)
-                digest = (mix(elements).sum(dtype=np.uint64).tobytes() + mix(elements ^ np.uint64(1)).sum(dtype=np.uint64).tobytes())
-                first = seen.setdefault(digest, doc)
-                if first == doc:
-                    own = signatures(elements, percent)
-                    ids.append(np.full(len(own), doc, np.int64))
-                    keys.append(own)
-                else:
-                    partners.append((doc, first))
-            ids, keys = np.concatenate([*ids, np.zeros(0, np.int64)]), np.concatenate([*keys, np.zeros(0, np.int64)])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((ids, np.array([d for d, _ in partners], np.int64)))),
-                pa.concat_arrays([pa.array(keys), pa.nulls(len(partners), pa.int64())]),
-                pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array([f for _, f in partners], pa.int64())])],
-                ["doc_id", "signature", "copy_of"])
+    for ids, sets in _shingle_sets(batches, words):
+        owners, keys, copies = [], [np.zeros(0, np.int64)], []
+        for doc, elements in zip(ids.to_pylist(), sets, strict=True):
+            if doc is None or not len(elements):
+                continue
+            digest = b"".join(mix(elements ^ np.uint64(salt)).sum(dtype=np.uint64).tobytes() for salt in (0, 1))
+            first = seen.setdefault(digest, doc)
+            if first == doc:
+                keys.append(signatures(elements, percent))
+                owners.append((doc, len(keys[-1])))
+            else:
+                copies.append((doc, first))
+        keys = np.concatenate(keys)
+        docs = np.repeat(np.array([d for d, _ in owners], np.int64), [n for _, n in owners])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate((docs, np.array([d for d, _ in copies], np.int64)))),
+            pa.concat_arrays([pa.array(keys), pa.nulls(len(copies), pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array([f for _, f in copies], pa.int64())])],
+            ["doc_id", "signature", "copy_of"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -119,28 +124,31 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(both.mapInArrow(lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), "compared")
 
 
-def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> tuple[DataFrame, DataFrame]:
-    """Shingle sets of all documents, and links (a, b) that connect all similar ones.
+def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+    """Links (a, b) that connect all similar documents.
 
     Two documents are similar when their sets of `words`-word shingles share `percent` of their
     union. Every component of similar documents is connected by the returned links; copies are not
     expanded into all pairs. In a group with one signature, all are compared with its first document;
-    any that differ from it are compared with the rest of the group as well, where that could join two components. Documents without words
-    or without a doc_id link with none; rows with one doc_id count as one document.
+    any that differ from it are compared with the rest of the group as well, where that could join two
+    components. Documents without words or without a doc_id link with none; rows with one doc_id
+    count as one document.
     """
-    sets = written(docs.select("doc_id", "text").mapInArrow(lambda b: _sets(b, words), SETS), "sets")
-    usable = sets.where("n_shingles > 0 and doc_id is not null")
-    signed = usable.mapInArrow(lambda b: _signed(b, percent), "doc_id bigint, signature bigint, copy_of bigint")
+    texts = docs.select("doc_id", "text")
+    signed = texts.mapInArrow(lambda b: _signed(b, words, percent), "doc_id bigint, signature bigint, copy_of bigint")
     group = Window.partitionBy(F.coalesce("signature", F.xxhash64("doc_id")), "copy_of")
-    met = signed.select("doc_id", "signature", "copy_of", F.min("doc_id").over(group).alias("first"), F.max("doc_id").over(group).alias("last"))
+    met = signed.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
     met = written(met.where("copy_of is not null or first < last"), "met")
+    del signed
     copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     groups = met.where("copy_of is null")
+    sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+                   .mapInArrow(lambda b: _sets(b, words), "doc_id bigint, elements binary"), "sets")
     compared = _compared(groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
                          sets, percent)
     links = copies.union(compared.where("linked").select("a", "b"))
     rest = _compared(_untested_pairs(groups, compared, connected_components(links)), sets, percent)
-    return sets, links.union(rest.where("linked").select("a", "b"))
+    return links.union(rest.where("linked").select("a", "b"))
 
 
 def _untested_pairs(groups: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
@@ -167,14 +175,13 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
 
     A document without words, or unlike all others, is its own component; a null doc_id has none.
     """
-    sets, links = similar_documents(docs, words, percent)
-    components = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
-    return (sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+    components = connected_components(similarity_links(docs, words, percent)).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    counts = docs.select("doc_id", "text").mapInArrow(lambda b: _counts(b, words), "doc_id bigint, n_shingles bigint")
+    return (counts.join(components, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that are similar to, or linked by similar ones with, one of smaller doc_id."""
-    _, links = similar_documents(docs, words, percent)
-    later = connected_components(links).where("node <> component").select(F.col("node").alias("doc_id"))
+    later = connected_components(similarity_links(docs, words, percent)).where("node <> component").select(F.col("node").alias("doc_id"))
     return docs.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -21,7 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new path in the shared folder and read it back, so that nothing before it runs again."""
+    """Write a table to a new path in the shared folder and read it back, so that nothing before it runs again.
+
+    Spark deletes the shuffle files of a plan once the plan is garbage; collecting it first keeps the
+    files of earlier stages from piling up beside this one's.
+    """
+    gc.collect()
+    table.sparkSession.sparkContext._jvm.System.gc()
     path = f"{shared_folder(table.sparkSession)}/{name}-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
