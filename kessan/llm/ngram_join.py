@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from kessan.llm.arrays import SPACED_WORDS, find_words, mix, shingles, text_slices
 from kessan.llm.components import connected_components
-from kessan.llm.shared import written
+from kessan.llm.shared import free_shuffles, written
 
 PARTS = 4      # parts in a group
 SPARE = 1      # parts of a group that may differ
@@ -140,6 +140,7 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     met = signed.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
     met = written(met.where("copy_of is not null or first < last"), "met")
     del signed
+    free_shuffles(docs.sparkSession)
     copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     groups = met.where("copy_of is null")
     sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -14,6 +14,7 @@ from kessan.llm import (
     mixture,
     ngram_join,
     quality,
+    repeats,
     shards,
     token_files,
 )
@@ -66,6 +67,11 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.compare_with_edits(table(spark, folder, "documents"))
 
 
+def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50-byte strings of earlier documents, and a digest of the rest."""
+    return repeats.repeat_report(table(spark, folder, "documents"))
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_report(table(spark, folder, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new path in the shared folder and read it back, so that nothing before it runs again.
-
-    Spark deletes the shuffle files of a plan once the plan is garbage; collecting it first keeps the
-    files of earlier stages from piling up beside this one's.
-    """
-    gc.collect()
-    table.sparkSession.sparkContext._jvm.System.gc()
+    """Write a table to a new path in the shared folder and read it back, so that nothing before it runs again."""
     path = f"{shared_folder(table.sparkSession)}/{name}-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the JVM collects a plan. Python tells the JVM about dropped DataFrames once a
+    second, hence the wait. Worth a call after a stage that has shuffled more than its result holds.
+    """
+    gc.collect()
+    time.sleep(1.5)
+    spark.sparkContext._jvm.System.gc()
