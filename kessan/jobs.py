@@ -613,7 +613,7 @@ def buy_and_hold_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def screen_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Share of each top-N portfolio replaced at each yearly rebalance."""
-    return pf.screen_turnover(period_screen(spark, landing_dir))
+    return pf.screen_turnover(_p(spark, landing_dir).periods_table(PERIODS), period_screen(spark, landing_dir))
 
 
 def trailing_cumulative_returns(spark: SparkSession, landing_dir: str) -> DataFrame:

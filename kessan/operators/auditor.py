@@ -1,12 +1,10 @@
 """Audit firm names: find them per member, clean them, classify them.
 
-Per member, the first tier that matches wins:
-  1. cover-page (DEI) facts naming the audit firm; the last matching one;
-  2. audit and governance text blocks in document order: a labelled name,
-     else one of the well-known firm patterns in list order;
-  3. a generic firm pattern in the first 50,000 characters of text.
-All matching is Java regex and entity decoding is Apache Commons Text, all
-inside the JVM.
+A firm's name is recognised by its form: a word that means audit corporation with
+the firm's own name before or behind it. Of all facts that hold one, the cover
+page's audit-firm fact is trusted most, then blocks on audits and governance, then
+any other fact; within one of these, the first mention counts. Whole texts are
+searched, inside the JVM.
 """
 
 from __future__ import annotations
@@ -17,57 +15,30 @@ from pyspark.sql import functions as F
 from kessan.config import BIG4_KEYWORDS, UNKNOWN_AUDITOR
 from kessan.functions.columns import contains_any, html_unescape, utrim
 
-# Tier 1: a firm name in a DEI audit-firm fact.
-DEI_FIRM_PATTERN = r"(?iu)((?:PwC|ＰｗＣ|EY|ＥＹ|有限責任|監査法人|Deloitte|KPMG).*監査法人)"
-# Tier 2: tag fragments of audit and governance blocks.
-AUDIT_BLOCK_TAGS = ("NoteOnIndependentAudit", "IndependentAuditorsReport", "Auditor", "AuditFirm",
-                    "CorporateGovernance", "Audits")
-# Tier 2: a labelled name, then well-known firms in this order.
-LABELLED_FIRM_PATTERN = r"(?:監査法人|会計監査人)の名称\s*[:：]?\s*(.*?監査法人)"
-KNOWN_FIRM_PATTERNS = (
-    r"有限責任\s*あずさ\s*監査法人",
-    r"有限責任\s*監査法人\s*トーマツ",
-    r"ＥＹ\s*新日本\s*有限責任\s*監査法人",
-    r"ＰｗＣ\s*Ｊａｐａｎ\s*有限責任\s*監査法人",
-    r"ＰｗＣ\s*あらた\s*有限責任\s*監査法人",
-    r"太陽\s*有限責任\s*監査法人",
-    r"仰星\s*監査法人",
-    r"三優\s*監査法人",
-)
-# Tier 3: a generic firm name in the leading text.
-GENERIC_FIRM_PATTERN = r"(?iU)((?:PwC|ＰｗＣ|EY|ＥＹ|有限責任|監査法人|Deloitte|KPMG)[\s　]*[^\s　]+監査法人)"
+CORPORATION = "監査法人"
+LIMITED = "有限責任"
+# Letters of company names: katakana, kanji and Latin, of either width.
+NAME_LETTER = "[ァ-ヶー一-龥々Ａ-Ｚａ-ｚA-Za-z＆&]"
+# Hiragana also serves as grammar, so it counts as part of a name only right behind the word for limited liability.
+FIRM_NAME = "|".join((
+    f"{LIMITED}[\\s　]*[ぁ-ん]{{2,12}}[\\s　]*{CORPORATION}",
+    f"(?:{NAME_LETTER}{{1,20}}[\\s　]?)?{LIMITED}[\\s　]*{NAME_LETTER}{{0,20}}{CORPORATION}(?:[\\s　]?{NAME_LETTER}{{2,12}})?",
+    f"{NAME_LETTER}{{1,20}}{CORPORATION}",
+    f"{CORPORATION}{NAME_LETTER}{{2,12}}",
+))
 
 _WS = r"(?U)[\s　]+"
 
 
-def _nonempty(c: F.Column) -> F.Column:
-    return F.when(c != "", c)
-
-
-def member_auditors(facts: DataFrame, member_info: DataFrame) -> DataFrame:
-    """Raw auditor match per member: (doc_id, file_ord, tier, raw)."""
-    dei = facts.filter(F.contains("tag", F.lit("DEI")) & F.contains("tag", F.lit("AuditFirm")))
-    m1 = _nonempty(F.regexp_extract(F.coalesce(utrim("text"), F.lit("")), DEI_FIRM_PATTERN, 1))
-    tier1 = dei.groupBy("doc_id", "file_ord").agg(
-        F.max_by(F.when(m1.isNotNull(), m1), F.when(m1.isNotNull(), F.col("fact_ord"))).alias("raw"))
-
-    blocks = facts.filter(contains_any("tag", AUDIT_BLOCK_TAGS) & F.col("text").isNotNull())
-    norm = F.regexp_replace("text", _WS, " ")
-    found = F.coalesce(
-        _nonempty(F.regexp_extract(norm, LABELLED_FIRM_PATTERN, 1)),
-        *[_nonempty(F.regexp_extract(norm, p, 0)) for p in KNOWN_FIRM_PATTERNS])
-    tier2 = blocks.groupBy("doc_id", "file_ord").agg(
-        F.min_by(F.when(found.isNotNull(), found), F.when(found.isNotNull(), F.col("fact_ord"))).alias("raw"))
-
-    m3 = _nonempty(F.regexp_extract(F.coalesce("text_head", F.lit("")), GENERIC_FIRM_PATTERN, 1))
-    tier3 = member_info.filter(F.col("well_formed")).select("doc_id", "file_ord", m3.alias("raw"))
-
-    t1 = tier1.filter(F.col("raw").isNotNull()).withColumn("tier", F.lit(1))
-    t2 = tier2.filter(F.col("raw").isNotNull()).withColumn("tier", F.lit(2))
-    t3 = tier3.filter(F.col("raw").isNotNull()).withColumn("tier", F.lit(3))
-    every = t1.unionByName(t2).unionByName(t3)
-    return (every.groupBy("doc_id", "file_ord")
-            .agg(F.min_by(F.struct("tier", "raw"), F.col("tier")).alias("b"))
+def member_auditors(facts: DataFrame) -> DataFrame:
+    """The audit firm named in each member: (doc_id, file_ord, tier, raw); tier 1 is the most trusted place."""
+    audit_block = F.contains("tag", F.lit("Audit")) | F.contains("tag", F.lit("Governance"))
+    tier = (F.when(F.contains("tag", F.lit("AuditFirm")) & F.contains("tag", F.lit("DEI")), 1)
+            .when(audit_block, 2).otherwise(3))
+    named = (facts.where(F.contains("text", F.lit(CORPORATION)))
+             .select("doc_id", "file_ord", "fact_ord", tier.alias("tier"), F.regexp_extract("text", FIRM_NAME, 0).alias("raw"))
+             .where("raw <> ''"))
+    return (named.groupBy("doc_id", "file_ord").agg(F.min_by(F.struct("tier", "raw"), F.struct("tier", "fact_ord")).alias("b"))
             .select("doc_id", "file_ord", "b.tier", "b.raw"))
 
 
@@ -75,7 +46,7 @@ def clean_auditor_name(raw: F.Column) -> F.Column:
     """Markup and entities removed, spaces collapsed, label phrases and edge
     punctuation stripped; NULL or empty input is '不明'."""
     t = F.regexp_replace(raw, r"<[A-Za-z/!?][^>]*>", "")
-    t = html_unescape(html_unescape(t))
+    t = html_unescape(F.regexp_replace(t, "&apos;", "&#39;"))  # the one XML entity that HTML 4 lacks
     t = utrim(F.regexp_replace(t, _WS, " "))
     t = F.regexp_replace(t, r"(?:監査法人|会計監査人)の名称[:：]?", "")
     t = F.regexp_replace(t, r"当社の監査公認会計士等は[、,]", "")

@@ -104,7 +104,8 @@ def resolve_current_by_score(cands: DataFrame, targets: DataFrame, concepts: Dat
     near = cands.filter(_near(F.col("end_date"), F.col("target_date")))
     score = F.col("base_score") - F.when(F.col("is_prior"), 5000).otherwise(0)
     best = _best(near, [*KEY, "concept"], score)
-    return _complete(best, targets, SCORED)
+    scored = concepts.where("profile = 'scored'").select("concept").distinct().orderBy("concept").collect()  # the fixed map
+    return _complete(best, targets, tuple(r.concept for r in scored))
 
 
 def resolve_prior_by_score(cands: DataFrame, targets: DataFrame, concepts: DataFrame) -> DataFrame:

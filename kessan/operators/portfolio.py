@@ -36,11 +36,12 @@ def annual_rebalance_returns(periods: DataFrame, returns: DataFrame,
             .select("as_of", "exit_date", "top_n", F.coalesce("mean_return", F.lit(0.0)).alias("mean_return")))
 
 
-def screen_turnover(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
+def screen_turnover(periods: DataFrame, period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
     """Per portfolio size and yearly rebalance: how many of the previous period's
     top-N picks were replaced.
 
-    period_picks: (as_of, rank, code) of every period, entries one year apart.
+    periods: one as_of per rebalance, one year apart; each gives a row, also when
+    its screen is empty. period_picks: (as_of, rank, code).
     turnover = replaced / n_previous, NULL for the first period or when the
     previous period held nothing. Equi-joins on (top_n, as_of, code) only.
     """
@@ -51,8 +52,10 @@ def screen_turnover(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SI
         F.count(F.lit(1)).alias("n_kept"))
     n_now = held.groupBy("as_of", "top_n").agg(F.count(F.lit(1)).alias("n_held"))
     n_prev = previous.groupBy("as_of", "top_n").agg(F.count(F.lit(1)).alias("n_previous"))
-    out = (n_now.join(n_prev, ["as_of", "top_n"], "left").join(kept, ["as_of", "top_n"], "left")
-           .withColumn("n_kept", F.coalesce("n_kept", F.lit(0))))
+    grid = periods.select("as_of", F.explode(_sizes(sizes)).alias("top_n"))
+    keys = ["as_of", "top_n"]
+    out = (grid.join(n_now, keys, "left").join(n_prev, keys, "left").join(kept, keys, "left")
+           .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_held", "n_kept")}))
     replaced = F.col("n_previous") - F.col("n_kept")
     return out.select("as_of", "top_n", "n_held", F.coalesce("n_previous", F.lit(0)).alias("n_previous"),
                       F.when(F.col("n_previous") > 0, replaced).alias("n_replaced"),

@@ -43,12 +43,16 @@ def mark_top_picks(screened: DataFrame, n: int = 30) -> DataFrame:
 def score_histogram(screened: DataFrame, bins: int = 30) -> DataFrame:
     """Counts in equal-width bins per date; all bins present, the top edge in the last."""
     rng = screened.groupBy("as_of").agg(F.min("total_score").alias("lo"), F.max("total_score").alias("hi"))
-    rng = rng.select("as_of",
-                     F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-                     F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
+    flat = F.col("lo") == F.col("hi")
+    rng = rng.select("as_of", flat.alias("flat"), F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+                     F.when(flat, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    s = screened.select("as_of", "total_score").join(rng, "as_of")
-    k = F.least(F.floor((F.col("total_score") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    s = screened.select("as_of", "total_score").join(F.broadcast(rng), "as_of")  # one row per date
+    # Division may put a score on the wrong side of an edge; the edges as printed decide.
+    near = F.floor((F.col("total_score") - F.col("lo")) / F.col("w")).cast("int")
+    near = near + F.when(F.col("total_score") >= F.col("lo") + (near + 1) * F.col("w"), 1).when(
+        F.col("total_score") < F.col("lo") + near * F.col("w"), -1).otherwise(0)
+    k = F.when(F.col("flat"), bins // 2 + 1).otherwise(F.greatest(F.lit(1), F.least(near + 1, F.lit(bins))))
     counts = s.groupBy("as_of", k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = rng.select("as_of", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, ["as_of", "bin"], "left")

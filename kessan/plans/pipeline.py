@@ -136,7 +136,7 @@ class Pipeline:
 
     def member_info(self) -> DataFrame:
         return self.items().filter(F.col("kind") == "member").select(
-            "doc_id", "file_ord", "well_formed", "rp_mentions", "ctx_max_end_text", "text_head")
+            "doc_id", "file_ord", "well_formed", "rp_mentions", "ctx_max_end_text")
 
     def kept_members(self) -> DataFrame:
         return self.members().filter(F.col("file_ord").isNotNull())
@@ -161,7 +161,7 @@ class Pipeline:
             docs = self.annual_docs()
             facts = self.facts().join(docs.select("doc_id"), "doc_id", "left_semi")
             info = self.member_info().join(docs.select("doc_id"), "doc_id", "left_semi")
-            found = aud.member_auditors(facts, info)
+            found = aud.member_auditors(facts)
             return fx.filing_metadata(docs, self.kept_members(), facts, info, found)
         return self.store.stage("annual_metadata", build)
 

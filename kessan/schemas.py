@@ -137,7 +137,6 @@ XBRL_ITEMS = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
     T.StructField("rp_mentions", T.LongType()),
     T.StructField("ctx_max_end_text", T.StringType()),
-    T.StructField("text_head", T.StringType()),
 ])
 
 NEWS_ITEMS = T.StructType([

@@ -27,7 +27,6 @@ from kessan import schemas
 from kessan.config import RELATED_PARTY_WORD
 
 XSI_NIL = "{http://www.w3.org/2001/XMLSchema-instance}nil"
-TEXT_HEAD_CHARS = 50_000
 _ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 # Output batches are cut at this many bytes of member content or rows.
 _MAX_BATCH_BYTES = 64 << 20
@@ -165,16 +164,6 @@ def _read_context(el: ET.Element) -> tuple[str, dt.date, dt.date, str | None] |
     return ptype, start, end, (_text(member).strip() if member is not None else None)
 
 
-def _text_head(root: ET.Element) -> str:
-    parts, n = [], 0
-    for t in root.itertext():
-        parts.append(t)
-        n += len(t)
-        if n >= TEXT_HEAD_CHARS:
-            break
-    return "".join(parts)[:TEXT_HEAD_CHARS]
-
-
 _ITEM_ARROW = pa.schema([(f.name, {
     "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_(),
     "date": pa.date32()}[f.dataType.simpleString()]) for f in schemas.XBRL_ITEMS.fields])
@@ -223,7 +212,7 @@ def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns, pa
             row.update(context_id=ref, period_type=ctx[0], start_date=ctx[1], end_date=ctx[2],
                        first_member=ctx[3])
         out.add(**row)
-    out.add(**summary, well_formed=True, ctx_max_end_text=max_end, text_head=_text_head(root))
+    out.add(**summary, well_formed=True, ctx_max_end_text=max_end)
 
 
 def _shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

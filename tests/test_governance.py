@@ -40,11 +40,13 @@ def test_screen_turnover(spark):
     picks = [(D(2016, 6, 30), 1, "A"), (D(2016, 6, 30), 2, "B"),
              (D(2017, 6, 30), 1, "B"), (D(2017, 6, 30), 2, "C"), (D(2017, 6, 30), 3, "D")]
     df = spark.createDataFrame(picks, "as_of date, rank int, code string")
+    periods = spark.createDataFrame([(D(y, 6, 30),) for y in (2016, 2017, 2018)], "as_of date")
     got = {(r.as_of, r.top_n): (r.n_held, r.n_previous, r.n_replaced, r.turnover)
-           for r in pf.screen_turnover(df, sizes=(2, 10)).collect()}
+           for r in pf.screen_turnover(periods, df, sizes=(2, 10)).collect()}
     assert got[(D(2016, 6, 30), 2)] == (2, 0, None, None)
     assert got[(D(2017, 6, 30), 2)] == (2, 2, 1, 0.5)
     assert got[(D(2017, 6, 30), 10)] == (3, 2, 1, 0.5)
+    assert got[(D(2018, 6, 30), 10)] == (0, 3, 3, 1.0)  # nothing passed the screen: every pick was replaced
 
 
 def test_auditor_tenure(spark):
