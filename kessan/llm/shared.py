@@ -33,8 +33,11 @@ def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of plans that nothing refers to any more.
 
     It does so when the JVM collects a plan. Python tells the JVM about dropped DataFrames once a
-    second, hence the wait. Worth a call after a stage that has shuffled more than its result holds.
+    second, and plans with Python functions go in a second collection only, hence two rounds with
+    waits. Worth a call after a stage that has shuffled more than its result holds.
     """
-    gc.collect()
-    time.sleep(1.5)
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        time.sleep(1.5)
+        spark.sparkContext._jvm.System.gc()
+    time.sleep(1)
