@@ -14,8 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kessan.llm.arrays import SPACED_WORDS, find_words, shingles, text_slices
+from kessan.llm.components import connected_components
+from kessan.llm.ngram_join import verified_links
+from kessan.llm.shared import written
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
@@ -60,6 +64,26 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(_fingerprint, kept.drop("text").withColumn("fingerprint", F.lit("")).schema)
 
 
+def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """doc_id and group_id, the smallest doc_id of its near-duplicate group, for every document.
+
+    Fingerprints are cut into bands of BAND_ROWS places. Documents that agree in a band are compared
+    with the first of them by their real shingle sets, and those that share `percent` of their union
+    are linked. A pair at 80 % agrees in some band with a probability over 0.999. A document without
+    words is alone; a null doc_id has no group.
+    """
+    prints = fingerprint(docs.select("doc_id", "text").where("doc_id is not null"))
+    width = 4 * BAND_ROWS
+    band = F.explode(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1))).alias("band")
+    bands = (prints.where(F.col("fingerprint") != "ff" * 2 * PERMUTATIONS).select("doc_id", "fingerprint", band)
+             .select("doc_id", F.xxhash64("band", F.expr(f"substr(fingerprint, band * {width} + 1, {width})")).alias("key")))
+    first = F.min("doc_id").over(Window.partitionBy("key"))
+    pairs = written(bands.select(F.col("doc_id").alias("a"), first.alias("b")).where("a <> b").distinct(), "pairs")
+    groups = connected_components(verified_links(docs, pairs, SHINGLE_WORDS, percent))
+    named = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
+    return docs.select("doc_id").join(named, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+
+
 def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come part by part, each part in descending order with the first row of the next part at its end."""
     pending: list[tuple] = []  # document, its length, its edited text, and the next document's fingerprint's place

@@ -124,6 +124,14 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(both.mapInArrow(lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), "compared")
 
 
+def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the candidate pairs (a, b) of documents whose shingle sets are similar enough."""
+    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = written(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
+                   .mapInArrow(lambda b: _sets(b, words), "doc_id bigint, elements binary"), "sets")
+    return _compared(pairs, sets, percent).where("linked").select("a", "b")
+
+
 def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """Links (a, b) that connect all similar documents.
 

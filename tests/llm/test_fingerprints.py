@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from kessan.llm.fingerprints import compare_with_edits, fingerprint, fingerprints_of
+from kessan.llm.fingerprints import compare_with_edits, fingerprint, fingerprints_of, near_duplicate_groups
 
 
 def jaccard(a, b):
@@ -48,3 +48,14 @@ def test_edited_copies(spark):
     assert plain == {(w[0], w[3]) for w in want}
     assert compare_with_edits(docs.limit(0)).count() == 0
     assert np.isclose(compare_with_edits(docs.where("doc_id = 12").limit(1)).first().near_next, 1.0)
+
+
+def test_near_duplicates_share_a_group(spark):
+    rng = random.Random(4)
+    base = [[f"w{rng.randrange(9000)}" for _ in range(300)] for _ in range(8)]
+    texts = {10 * i + k: " ".join(words[:40 * k] + ["new"] * (k > 0) + words[40 * k:]) for i, words in enumerate(base) for k in range(4)}
+    texts |= {200: None, 201: "", 202: " ".join(base[0][:150]), 203: "one", 204: "one"}
+    docs = spark.createDataFrame([*texts.items(), (None, "one")], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    assert got == {**{d: d // 10 * 10 for d in texts if d < 100}, 200: 200, 201: 201, 202: 202, 203: 203, 204: 203, None: None}
+    assert near_duplicate_groups(docs.limit(0)).count() == 0
