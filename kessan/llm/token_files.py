@@ -26,7 +26,7 @@ from kessan.llm.shared import written
 
 END_ID = 2
 BLOCK_IDS = 1 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
 ROUNDS = 3
 ROUND_RULES = 4096
 LEAST_COUNT = 16
@@ -49,6 +49,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
@@ -58,17 +59,21 @@ class WordIds(dict):
         self.letters = {b: chr(b) if b in printable else chr(next(others)) for b in range(256)}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMO_WORDS:
+        ids = self.older.get(word) or self._encode_word(word)
+        if len(self) >= MEMO_WORDS:  # words in use come back from the older half
+            self.older = dict(self)
             self.clear()
-            self.pieces.clear()
-        if self.PLAIN.fullmatch(word) and "<|" not in word:
-            known = self.pieces
-            ids = b"".join([known.get(piece) or self._merge(piece) for piece in self.PIECES.findall(word.lower())])
-        else:
-            ids = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
+    def _encode_word(self, word: str) -> bytes:
+        if self.PLAIN.fullmatch(word) and "<|" not in word:
+            known = self.pieces
+            if len(known) >= MEMO_WORDS:
+                known.clear()
+            return b"".join([known.get(piece) or self._merge(piece) for piece in self.PIECES.findall(word.lower())])
+        return self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
