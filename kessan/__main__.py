@@ -53,6 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "risk-report":
         pipe.risk_report(args.as_of, args.days).write.mode("overwrite").parquet(f"{out}/risk_report")
         pipe.news_verdicts(args.as_of).write.mode("overwrite").parquet(f"{out}/news_verdicts")
+        pipe.unusable_filings().write.mode("overwrite").parquet(f"{out}/unusable_filings")
     elif args.command == "live-screen":
         pipe.live_screen(args.as_of, args.top).write.mode("overwrite").parquet(f"{out}/live_picks")
     else:

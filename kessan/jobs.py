@@ -30,7 +30,6 @@ from kessan.operators import governance as gv
 from kessan.operators import headlines as hl
 from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
-from kessan.operators import quarantine
 from kessan.operators import reports as rp
 from kessan.operators import risk
 from kessan.plans import snapshots
@@ -93,8 +92,13 @@ def ingest_price_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def unpack_filing_archives(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Public XBRL instance members of each document's latest good download."""
-    return _p(spark, landing_dir).member_contents().select(
+    """Public XBRL instance members of each document's latest good download.
+
+    Stores the members table (paths, sizes, encoding), and unzips the bytes for this result.
+    """
+    p = _p(spark, landing_dir)
+    p.members()
+    return p.member_contents().select(
         "doc_id", "file_ord", "path", "n_bytes", "valid_utf8", "content")
 
 
@@ -110,12 +114,7 @@ def shred_xbrl_contexts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def unusable_filings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Periodic filings that cannot be analysed, with the reason (the stored quarantine table)."""
-    p = _p(spark, landing_dir)
-
-    def build() -> DataFrame:
-        return quarantine.unusable_filings(p.filings(), p.raw("filing_archives").select(
-            "doc_id", "http_status", "content"), p.members(), p.member_info())
-    return p.store.stage("unusable_filings", build)
+    return _p(spark, landing_dir).unusable_filings()
 
 
 def parse_news_feeds(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def probe_bar_stats(probes: DataFrame, bars: DataFrame) -> DataFrame:
     probes: (as_of, exit_date, code). One row per probe with a bar in its window.
     """
     periods = F.broadcast(probes.select("as_of", "exit_date").distinct())
-    b = bars.select("code", "date", "open", "high", "low", "close", "adj_open", "adj_close")
+    b = bars.select("code", "date", "open", "high", "low", "close", "adj_open", "adj_close").join(
+        probes.select("code").distinct(), "code", "left_semi")
     in_window = (b.date >= F.date_sub(periods.as_of, 400)) & (b.date < F.date_add(periods.exit_date, 10))
     windowed = b.join(periods, in_window).join(probes.select(*PROBE_KEY), list(PROBE_KEY), "left_semi")
     as_of, exit_d = F.col("as_of"), F.col("exit_date")

@@ -24,12 +24,11 @@ STATEMENT_TYPES = ("120", "130", "140", "150", "160")
 
 def unusable_filings(filings: DataFrame, archives: DataFrame, members: DataFrame,
                      member_info: DataFrame) -> DataFrame:
-    """filings: the current filings table; archives: landed downloads;
-    members: unpacked members (status rows have file_ord NULL);
+    """filings: the current filings table; archives: landed downloads (only doc_id is read);
+    members: unpacked members of every good download (status rows have file_ord NULL);
     member_info: one summary per shredded member."""
     cand = filings.filter(F.col("doc_type").isin(*STATEMENT_TYPES)).select("doc_id", "code", "doc_type")
-    good = (F.col("http_status") == 200) & F.col("content").isNotNull()
-    landed = archives.groupBy("doc_id").agg(F.max(good).alias("has_good"))
+    landed = archives.select("doc_id").distinct().withColumn("landed", F.lit(True))
     unpacked = members.groupBy("doc_id").agg(
         F.bool_and(F.coalesce(F.col("archive_ok"), F.lit(False))).alias("archive_ok"),
         F.max(F.col("file_ord").isNotNull()).alias("has_instance"),
@@ -37,9 +36,9 @@ def unusable_filings(filings: DataFrame, archives: DataFrame, members: DataFrame
     parsed = member_info.groupBy("doc_id").agg(F.bool_and("well_formed").alias("all_well_formed"))
     j = (cand.join(landed, "doc_id", "left").join(unpacked, "doc_id", "left")
          .join(parsed, "doc_id", "left"))
-    reason = (F.when(F.col("has_good").isNull(), F.lit("NO_ARCHIVE"))
-              .when(~F.col("has_good"), F.lit("DOWNLOAD_FAILED"))
-              .when(~F.coalesce(F.col("archive_ok"), F.lit(False)), F.lit("BAD_ARCHIVE"))
+    reason = (F.when(F.col("landed").isNull(), F.lit("NO_ARCHIVE"))
+              .when(F.col("archive_ok").isNull(), F.lit("DOWNLOAD_FAILED"))
+              .when(~F.col("archive_ok"), F.lit("BAD_ARCHIVE"))
               .when(~F.col("has_instance"), F.lit("NO_INSTANCE"))
               .when(~F.coalesce(F.col("all_well_formed"), F.lit(True)), F.lit("PARSE_ERROR"))
               .when(~F.coalesce(F.col("first_utf8"), F.lit(True)), F.lit("BAD_ENCODING")))

@@ -2,9 +2,10 @@
 
 Landed tables (bronze) -> filings, listings, bars, members, XBRL items, news
 (silver) -> statements, risk checks, fundamentals, price features (gold).
-Each stage is built once per landing-folder signature and library version,
-stored as Parquet (see ``storage``), and read back by every job that needs
-it, so the Python stages (archive unpacking, XML and RSS parsing) run once.
+Each stage is built once per version of the landed tables it is made from and
+per library version, stored as Parquet (see ``storage``), and read back by every
+job that needs it, so the Python stages (archive unpacking, XML and RSS parsing)
+run once, and a new news response parses no archive.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from kessan.operators import factors as fa
 from kessan.operators import headlines as hl
 from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
-from kessan.operators import risk
+from kessan.operators import quarantine, risk
 from kessan.plans.storage import CODE_VERSION, FileSystem, StageStore, warehouse_root
 from kessan.sources import archives, filing_index, listings, news, prices
 
@@ -35,9 +37,37 @@ RISK_REPORT_COLUMNS = (
     "code", "doc_id", "name", "sector", "standard", "is_financial", "news", "auditor_category", "big_bath",
     "related_party", "related_party_large", "late_filing", "dechow", "sloan", "turnover_flags", "altman",
 )
-# Arrow batch limits for the Python stages: archives are megabytes each.
-ARROW_RECORDS_PER_BATCH = "64"
-ARROW_BYTES_PER_BATCH = str(64 << 20)
+# The landed tables that each stored stage is made from. Stages not named here depend on all of them.
+REPORTS = ("concept_tags", "filing_archives", "filing_index", "listings")
+PRICED = (*REPORTS, "price_histories")
+STAGE_INPUTS = {
+    "filings": ("filing_index",), "listings": ("listings",), "bars": ("price_histories",),
+    "xbrl_items": ("filing_archives",), "news_items": ("news_feeds",),
+    "unusable_filings": ("filing_archives", "filing_index"),
+    "annual_metadata": REPORTS, "statements": REPORTS, "annual_checks": REPORTS,
+    "risk_report": (*REPORTS, "news_feeds"),
+    "selected": ("filing_index", "listings"),
+    "targets": REPORTS, "candidates": REPORTS, "fundamentals": REPORTS,
+    "price_stats": PRICED, "price_features": PRICED, "dataset": PRICED,
+    "scored": (*PRICED, "sector_groups"), "annual_returns": (*PRICED, "sector_groups"),
+}
+# Archives are megabytes each: the stage that opens them gets a few at a time.
+ARROW_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+}
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in ARROW_LIMITS}
+    for name, value in ARROW_LIMITS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def history_periods(first: int = config.HISTORY_FIRST_YEAR, last: int = config.HISTORY_LAST_YEAR,
@@ -54,26 +84,35 @@ class Pipeline:
 
     _cache: dict[tuple[str, str, str], "Pipeline"] = {}
 
-    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None,
+                 signatures: dict[str, str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
-        fs = FileSystem(spark)
-        sig = "-".join(fs.tree_signature(self._path(n))[:6] for n in sorted(schemas.LANDED))
-        base = (root or warehouse_root(spark)).rstrip("/")
-        self.root = f"{base}/{CODE_VERSION}/{hashlib.sha1(sig.encode()).hexdigest()[:12]}"
-        self.store = StageStore(spark, self.root)
+        self.signatures = signatures or self.landed_signatures(spark, self.raw_dir)
+        base = f"{(root or warehouse_root(spark)).rstrip('/')}/{CODE_VERSION}"
+        self.root = f"{base}/{self.version()}"
+        self.store = StageStore(spark, f"{base}/stages", self.version)
         self._memo: dict[str, DataFrame] = {}
-        # Archives are megabytes each: hand them to Python a few at a time.
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_RECORDS_PER_BATCH)
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES_PER_BATCH)
 
     @classmethod
     def of(cls, spark: SparkSession, raw_dir: str) -> "Pipeline":
+        """The pipeline of a folder; a new one if files have landed there since the last call."""
         key = (spark.sparkContext.applicationId, warehouse_root(spark), raw_dir.rstrip("/"))
-        if key not in cls._cache:
-            cls._cache[key] = cls(spark, raw_dir)
+        signatures = cls.landed_signatures(spark, key[2])
+        if key not in cls._cache or cls._cache[key].signatures != signatures:
+            cls._cache[key] = cls(spark, raw_dir, signatures=signatures)
         return cls._cache[key]
 
+    @staticmethod
+    def landed_signatures(spark: SparkSession, raw_dir: str) -> dict[str, str]:
+        fs = FileSystem(spark)
+        return {name: fs.tree_signature(f"{raw_dir}/{name}.parquet") for name in sorted(schemas.LANDED)}
+
+    def version(self, stage: str | None = None) -> str:
+        """A digest of the landed files that a stage (by default, anything) is made from."""
+        used = STAGE_INPUTS.get(stage, tuple(self.signatures))
+        return hashlib.sha1("-".join(self.signatures[n] for n in sorted(used)).encode()).hexdigest()[:12]
+
     def _path(self, name: str) -> str:
         return f"{self.raw_dir}/{name}.parquet"
 
@@ -107,16 +146,21 @@ class Pipeline:
     def universe(self) -> DataFrame:
         return fl.investable_universe(self.listings())
 
-    def bars(self) -> DataFrame:
+    def bars(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Daily bars; with `first` and `last`, only the folders of those dates' years are read."""
         def build() -> DataFrame:
             return prices.ingest_price_bars(self.raw("price_histories")).withColumn("year", F.year("date"))
-        return self.store.stage("bars", build, partition_by=("year",)).select(*prices.BAR_COLUMNS)
+        bars = self.store.stage("bars", build, partition_by=("year",))
+        if first and last:
+            bars = bars.filter(F.col("year").between(first.year, last.year))
+        return bars.select(*prices.BAR_COLUMNS)
 
     def items(self) -> DataFrame:
         """XBRL facts, contexts, member summaries and archive statuses, from one pass over the archives."""
         def build() -> DataFrame:
             return archives.shred_archives(archives.latest_downloads(self.raw("filing_archives")))
-        return self.store.stage("xbrl_items", build, partition_by=("kind",))
+        with _small_batches(self.spark):
+            return self.store.stage("xbrl_items", build, partition_by=("kind",))
 
     def members(self) -> DataFrame:
         """Public instance members (file_ord set) and archive status rows (file_ord NULL), without bytes."""
@@ -138,6 +182,11 @@ class Pipeline:
         return self.items().filter(F.col("kind") == "member").select(
             "doc_id", "file_ord", "well_formed", "rp_mentions", "ctx_max_end_text")
 
+    def unusable_filings(self) -> DataFrame:
+        """Periodic filings that cannot be analysed, with the reason (stored)."""
+        return self.store.stage("unusable_filings", lambda: quarantine.unusable_filings(
+            self.filings(), self.raw("filing_archives").select("doc_id"), self.members(), self.member_info()))
+
     def kept_members(self) -> DataFrame:
         return self.members().filter(F.col("file_ord").isNotNull())
 
@@ -190,10 +239,6 @@ class Pipeline:
     def financial_flags(self) -> DataFrame:
         return fl.flag_financial_companies(self.listings())
 
-    def auditors(self) -> DataFrame:
-        cleaned = aud.extract_auditor(self.annual_docs(), self.annual_metadata())
-        return aud.classify_auditor(cleaned)
-
     def annual_auditors(self) -> DataFrame:
         """The cleaned, classified auditor of every annual report."""
         cleaned = aud.extract_auditor(self.annual_docs(), self.annual_metadata())
@@ -223,7 +268,7 @@ class Pipeline:
                     .join(meta.select("doc_id", "period_end", "standard"), "doc_id", "left")
                     .join(sectors, "code", "left")
                     .join(self.financial_flags().select("code", "is_financial"), "code", "left")
-                    .join(self.auditors().select("doc_id", F.col("category").alias("auditor_category")),
+                    .join(self.annual_auditors().select("doc_id", F.col("category").alias("auditor_category")),
                           "doc_id", "left"))
             out = base
             for part in (bb, rp, late, de, sl, to, alt):
@@ -322,7 +367,8 @@ class Pipeline:
 
     def live_dataset(self, as_of: dt.date, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
         f = self.fundamentals([as_of], days_back)
-        q = pr.quote_features(prices.latest_quotes(self.raw("quote_snapshots"), as_of), self.bars(), as_of)
+        q = pr.quote_features(prices.latest_quotes(self.raw("quote_snapshots"), as_of),
+                              self.bars(as_of - dt.timedelta(days=31), as_of), as_of)
         titles = self.selected([as_of], days_back).select("as_of", "code", "description")
         u = self.universe()
         out = (u.join(f.drop("doc_id"), "code").join(q, ["as_of", "code"])

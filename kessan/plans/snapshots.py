@@ -1,6 +1,6 @@
 """Stored model-input snapshots: one partition per (as_of, exit_date), built only when missing.
 
-Layout under ``<pipeline root>/snapshots/dataset/lookback=<days>/``::
+Layout under ``<stage root>/snapshots/<input version>/lookback=<days>/``::
 
     <attempt>/data/as_of=.../exit_date=.../part-*.parquet
     <attempt>/dates/part-*.parquet      the (as_of, exit_date) pairs the attempt built
@@ -12,7 +12,7 @@ committed, so a run stopped at any point leaves nothing half-stored: the next
 run does not see the partial attempt and builds those dates again. A pair is
 served from the first committed attempt that holds it, so no date is read
 twice. The look-back days are part of the path, so a changed look-back never
-serves stale rows; the pipeline root already keys on the landed data and the
+serves stale rows; the folders above it name the landed data and the
 library version.
 """
 
@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 from kessan.functions.columns import literal_table
 from kessan.plans.storage import FileSystem
 
-SNAPSHOT_COLUMNS = (
-    "as_of", "exit_date", "code", "name", "sector", "market", "doc_title", "price_raw", "price", "exit_price",
-    "actual_return", "price_range", "momentum_1m", "assets", "net_assets", "cash", "debt", "net_shares",
-    "op_income", "net_income", "depreciation", "op_cash_flow", "capex", "ebitda", "net_debt", "fcf",
-    "prev_assets", "prev_ebitda", "asset_growth",
+_NUMBERS = (
+    "price_raw", "price", "exit_price", "actual_return", "price_range", "momentum_1m", "assets", "net_assets", "cash",
+    "debt", "net_shares", "op_income", "net_income", "depreciation", "op_cash_flow", "capex", "ebitda", "net_debt",
+    "fcf", "prev_assets", "prev_ebitda", "asset_growth",
 )
+SNAPSHOT_SCHEMA = ("as_of date, exit_date date, code string, name string, sector string, market string, "
+                   "doc_title string, " + ", ".join(f"{name} double" for name in _NUMBERS))
+SNAPSHOT_COLUMNS = tuple(field.split()[0] for field in SNAPSHOT_SCHEMA.split(", "))
 
 
 def _committed_attempts(fs: FileSystem, table_dir: str) -> list[str]:
@@ -49,7 +51,7 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
     """The stored assemble-dataset rows of every period, storing missing periods first."""
     spark = pipeline.spark
     fs = FileSystem(spark)
-    table_dir = f"{pipeline.root}/snapshots/dataset/lookback={int(days_back)}"
+    table_dir = f"{pipeline.store.root}/snapshots/{pipeline.version('dataset')}/lookback={int(days_back)}"
     wanted = {(a, e) for a, e in periods}
 
     owner: dict[tuple[dt.date, dt.date], str] = {}
@@ -58,7 +60,6 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
             owner.setdefault((r["as_of"], r["exit_date"]), attempt)
 
     missing = sorted(wanted - owner.keys())
-    schema = pipeline.assemble(list(periods), days_back).select(*SNAPSHOT_COLUMNS).schema
     if missing:
         attempt = f"{table_dir}/{uuid.uuid4().hex}"
         rows = pipeline.assemble(missing, days_back).select(*SNAPSHOT_COLUMNS)
@@ -77,10 +78,10 @@ def dataset_snapshots(pipeline, periods: Sequence[tuple[dt.date, dt.date]], days
         data = f"{attempt}/data"
         if not fs.exists(data):
             continue
-        df = spark.read.schema(schema).option("basePath", data).parquet(data)
+        df = spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", data).parquet(data)
         cond = reduce(lambda a, b: a | b, [(F.col("as_of") == F.lit(a)) & (F.col("exit_date") == F.lit(e))
                                            for a, e in pairs])
         parts.append(df.filter(cond).select(*SNAPSHOT_COLUMNS))
     if not parts:
-        return literal_table(spark, [], schema)
+        return literal_table(spark, [], SNAPSHOT_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), parts)

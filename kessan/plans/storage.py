@@ -1,6 +1,6 @@
 """Stage tables: build once, store as Parquet, read back.
 
-A stage is stored under ``<root>/<name>/<params-hash>/<attempt>/``. A write
+A stage is stored under ``<root>/<name>/<input version>-<params-hash>/<attempt>/``. A write
 goes to a fresh attempt folder and counts only once Spark has committed it
 (the ``_SUCCESS`` marker), so a stopped run leaves at worst an uncommitted
 attempt that is ignored; nothing is ever deleted or overwritten. The root
@@ -106,9 +106,11 @@ def params_key(params: dict | None) -> str:
 class StageStore:
     """Build-once stage tables under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: Callable[[str], str]):
+        """version: names the state of the inputs of a stage, by the stage's name."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = version
         self.fs = FileSystem(spark)
         self._memo: dict[str, DataFrame] = {}
 
@@ -131,7 +133,7 @@ class StageStore:
         folder per value, and a range filter skips files by their min/max
         statistics. It suits fine-grained keys such as days.
         """
-        key = f"{name}/{params_key(params)}"
+        key = f"{name}/{self.version(name)}-{params_key(params)}"
         if key in self._memo:
             return self._memo[key]
         table_dir = f"{self.root}/{key}"

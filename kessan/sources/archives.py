@@ -216,7 +216,7 @@ def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns, pa
 
 
 def _shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = _Columns(_ITEM_ARROW)
+    out = _Columns(_ITEM_ARROW, "text")
     for rb in batches:
         for doc_id, file_ord, content in zip(rb.column("doc_id").to_pylist(),
                                              rb.column("file_ord").to_pylist(),
@@ -236,7 +236,7 @@ def shred_members(members: DataFrame) -> DataFrame:
 
 
 def _unpack_and_shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = _Columns(_ITEM_ARROW)
+    out = _Columns(_ITEM_ARROW, "text")
     for rb in batches:
         for doc_id, content in zip(rb.column("doc_id").to_pylist(), rb.column("content").to_pylist()):
             members = public_instances(content)

@@ -61,7 +61,7 @@ def start_news_alert_stream(spark: SparkSession, landing_dir: str, state_dir: st
     def update(batch: DataFrame, batch_id: int) -> None:
         fetched = hl.fetch_verdicts(news.parse_news_feeds(batch))
         merged = newest_per_code(read_verdict_state(spark, state_dir).unionByName(fetched))
-        merged.coalesce(1).write.mode("errorifexists").parquet(f"{state_dir}/{batch_id:010d}-{uuid.uuid4().hex}")
+        merged.write.mode("errorifexists").parquet(f"{state_dir}/{batch_id:010d}-{uuid.uuid4().hex}")
 
     w = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
