@@ -28,6 +28,9 @@ SPARE = 1      # parts of a group that may differ
 EXTRA = 2      # groups beyond those that the proof needs; see signatures()
 BAND = 1.3     # ratio of the largest to the smallest set size in a band
 
+BUCKETS = 512  # counts per set that rule most unlike pairs out before their sets move
+SETS = "doc_id bigint, size bigint, counts binary, elements binary"
+
 SUBSETS = np.array([[i not in out for i in range(PARTS)] for out in combinations(range(PARTS), SPARE)])
 
 
@@ -75,7 +78,10 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tup
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, words):
-        yield pa.RecordBatch.from_arrays([ids, pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "elements"])
+        counts = [np.minimum(np.bincount((x % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255) for x in sets]
+        yield pa.RecordBatch.from_arrays([
+            ids, pa.array([len(x) for x in sets], pa.int64()), pa.array([x.astype(np.uint8).tobytes() for x in counts], pa.binary()),
+            pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "size", "counts", "elements"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -107,6 +113,18 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
             ["doc_id", "signature", "copy_of"])
 
 
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether two sets can be similar: they differ in at least as many elements as their bucket counts do."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        one, two = (np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column(name)]).astype(np.int64)
+                    for name in ("one", "two"))
+        both = batch.column("sizes").to_numpy()
+        possible = np.abs(one - two).sum(1) * (100 + percent) <= both * (100 - percent)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(possible)], ["a", "b", "possible"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -119,16 +137,22 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """a, b and whether their sets are similar enough, for distinct pairs of documents."""
-    side = lambda x, name: sets.select(F.col("doc_id").alias(x), F.col("elements").alias(name))
-    both = pairs.join(side("b", "two"), "b").join(side("a", "one"), "a").select("a", "b", "one", "two")
-    return written(both.mapInArrow(lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), "compared")
+    side = lambda x, *columns: sets.select(F.col("doc_id").alias(x), *[F.col(c).alias(n) for c, n in columns])
+    counted = (pairs.join(side("b", ("counts", "two"), ("size", "size_two")), "b")
+               .join(side("a", ("counts", "one"), ("size", "size_one")), "a")
+               .select("a", "b", "one", "two", (F.col("size_one") + F.col("size_two")).alias("sizes")))
+    sifted = written(counted.mapInArrow(lambda x: _possible(x, percent), "a bigint, b bigint, possible boolean"), "sifted")
+    both = (sifted.where("possible").join(side("b", ("elements", "two")), "b")
+            .join(side("a", ("elements", "one")), "a").select("a", "b", "one", "two"))
+    compared = written(both.mapInArrow(lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), "compared")
+    return compared.union(sifted.where("not possible").select("a", "b", F.lit(False)))
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) of documents whose shingle sets are similar enough."""
     named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = written(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
-                   .mapInArrow(lambda b: _sets(b, words), "doc_id bigint, elements binary"), "sets")
+                   .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
     return _compared(pairs, sets, percent).where("linked").select("a", "b")
 
 
@@ -152,7 +176,7 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     groups = met.where("copy_of is null")
     sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-                   .mapInArrow(lambda b: _sets(b, words), "doc_id bigint, elements binary"), "sets")
+                   .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
     compared = _compared(groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
                          sets, percent)
     links = copies.union(compared.where("linked").select("a", "b"))
