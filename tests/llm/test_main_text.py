@@ -21,6 +21,28 @@ def test_page_without_article_element():
     assert main_text(f"<html><body>{body}</body></html>").split("\n")[-2:] == ["Yes.", "And here is another one, just as long as that."]
 
 
+BODY = "<h2>Title</h2><p>The first paragraph says at some length what the page is about.</p><p>Short.</p>"
+TEXT = "Title\nThe first paragraph says at some length what the page is about.\nShort."
+CLUTTER = ("<nav><a href=/>Home</a> Menu</nav>", "<div class=sidebar>Other things to read on this site, in a few words.</div>"
+           "<div id=comments><p>" + "A reader has much more to say about this than the page itself. " * 9 + "</p></div><footer>Us</footer>")
+
+
+def test_body_inside_a_marked_container():
+    for begin, end in (("<form id=aspnetForm>", "</form>"), ("<div class='wrapper has-sidebar'>", "</div>"),
+                       ("<form><div class='with-sidebar'>", "</div></form>"), ("<header>", "</header>")):
+        for inner in (BODY, f"<article>{BODY}</article>", f"<main>{BODY}</main>", f"<div>{BODY}</div>"):
+            for page in (begin + CLUTTER[0] + inner + CLUTTER[1] + end, CLUTTER[0] + begin + inner + end + CLUTTER[1]):
+                assert main_text(f"<html><head><title>T</title></head><body>{page}</body></html>") == TEXT, page
+    assert main_text("<form><main><p>Few words.</p></main></form>") == "Few words."
+    assert main_text(f"<head><title>T</title><body>{BODY}") == TEXT  # the head's end tag may be left out
+
+
+def test_marks_stay_where_the_body_is_elsewhere():
+    teasers = "<aside>" + "<article><p>Read this other page as well, it is about something else.</p></article>" * 9 + "</aside>"
+    assert main_text(f"<article>{BODY}</article>{teasers}") == TEXT
+    assert main_text(f"<main>{BODY}<form><label>Mail</label></form></main>{CLUTTER[1]}") == TEXT
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "just text &lt;b&gt; \U0001F600"), (3, "u", "<p>" * 3000 + "deep"),
             (4, "u", "<nav>only a menu</nav>"), (5, "u", "<p>unclosed <b>tags <script>x")]
