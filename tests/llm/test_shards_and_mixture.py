@@ -50,6 +50,19 @@ def test_mixture_stays_within_a_block_of_the_weights(spark):
         assert all(abs(given[s] - w * (slot + 1)) < 1 for s, w in weights.items())
 
 
+def test_rounded_weights_do_not_add_up(spark):
+    for weights, sizes, slots in (({"a": 1 / 3, "b": 2 / 3}, {"a": 2000, "b": 4000}, 6000),
+                                  ({"a": 0.97, "b": 0.02, "c": 0.01}, {"a": 3880, "b": 80, "c": 40}, 4000)):
+        docs, rows = corpus(spark, sizes, odd=False)
+        got = sorted((r.slot, r.source) for r in mix_sources(docs, weights, cycle=10, block_rows=1).collect())
+        assert [slot for slot, _ in got] == list(range(slots))
+        given, furthest = Counter(), 0
+        for slot, source in got:
+            given[source] += 1
+            furthest = max(furthest, *(abs(given[s] - w * (slot + 1)) for s, w in weights.items()))
+        assert furthest < (1 if len(weights) == 2 else 2)
+
+
 def test_mixed_corpus_keeps_rows_and_columns(spark):
     docs, rows = corpus(spark, {"a": 40, "b": 9, "c": 5})
     out = mixed_corpus(docs)
