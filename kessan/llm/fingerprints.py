@@ -18,8 +18,8 @@ from pyspark.sql.window import Window
 
 from kessan.llm.arrays import SPACED_WORDS, find_words, shingles, text_slices
 from kessan.llm.components import connected_components
-from kessan.llm.ngram_join import verified_links
-from kessan.llm.shared import written
+from kessan.llm.ngram_join import group_links
+from kessan.llm.shared import free_shuffles, written
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
@@ -67,19 +67,22 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id and group_id, the smallest doc_id of its near-duplicate group, for every document.
 
-    Fingerprints are cut into bands of BAND_ROWS places. Documents that agree in a band are compared
-    with the first of them by their real shingle sets, and those that share `percent` of their union
-    are linked. A pair at 80 % agrees in some band with a probability over 0.999. A document without
+    Fingerprints are cut into bands of BAND_ROWS places. Documents that agree in a band are compared by
+    their real shingle sets, with the first of them and, if they differ from it, with the others too;
+    those that share `percent` of their union are linked. A pair at 80 % agrees in some band with a probability over 0.999. A document without
     words is alone; a null doc_id has no group.
     """
     prints = fingerprint(docs.select("doc_id", "text").where("doc_id is not null"))
     width = 4 * BAND_ROWS
     band = F.explode(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1))).alias("band")
     bands = (prints.where(F.col("fingerprint") != "ff" * 2 * PERMUTATIONS).select("doc_id", "fingerprint", band)
-             .select("doc_id", F.xxhash64("band", F.expr(f"substr(fingerprint, band * {width} + 1, {width})")).alias("key")))
-    first = F.min("doc_id").over(Window.partitionBy("key"))
-    pairs = written(bands.select(F.col("doc_id").alias("a"), first.alias("b")).where("a <> b").distinct(), "pairs")
-    groups = connected_components(verified_links(docs, pairs, SHINGLE_WORDS, percent))
+             .select("doc_id", F.xxhash64("band", F.expr(f"substr(fingerprint, band * {width} + 1, {width})")).alias("signature")))
+    group = Window.partitionBy("signature")
+    met = (bands.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
+           .where("first < last").select("signature", "doc_id", "first"))
+    met = written(met, "met")
+    free_shuffles(docs.sparkSession)
+    groups = connected_components(group_links(docs.select("doc_id", "text"), met, SHINGLE_WORDS, percent))
     named = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
     return docs.select("doc_id").join(named, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
 
@@ -149,3 +152,10 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     ordered = rows.repartition("part").sortWithinPartitions("part", "tail", F.col("doc_id").desc_nulls_last(), "text")
     return ordered.mapInArrow(_edited, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
                               "edited_fingerprint string, near_edited double, near_next double")
+
+
+def fingerprint_report(docs: DataFrame) -> DataFrame:
+    """Every document's comparison with an edited copy, and the group_id of its near-duplicates."""
+    groups = written(near_duplicate_groups(docs).distinct(), "groups")
+    free_shuffles(docs.sparkSession)
+    return compare_with_edits(docs).join(groups.where("doc_id is not null"), "doc_id", "left")

@@ -148,12 +148,21 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.union(sifted.where("not possible").select("a", "b", F.lit(False)))
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs (a, b) of documents whose shingle sets are similar enough."""
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
+def group_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Links that connect the similar documents within groups (signature, doc_id, first), besides the `known` ones.
+
+    All are compared with their group's first document; any that differ from it are compared with the
+    rest of the group as well, where that could join two components.
+    """
+    sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
                    .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
-    return _compared(pairs, sets, percent).where("linked").select("a", "b")
+    compared = _compared(groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
+                         sets, percent)
+    links = compared.where("linked").select("a", "b")
+    if known is not None:
+        links = known.union(links)
+    rest = _compared(_untested_pairs(groups, compared, connected_components(links)), sets, percent)
+    return links.union(rest.where("linked").select("a", "b"))
 
 
 def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -175,13 +184,7 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     free_shuffles(docs.sparkSession)
     copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     groups = met.where("copy_of is null")
-    sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-                   .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
-    compared = _compared(groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
-                         sets, percent)
-    links = copies.union(compared.where("linked").select("a", "b"))
-    rest = _compared(_untested_pairs(groups, compared, connected_components(links)), sets, percent)
-    return links.union(rest.where("linked").select("a", "b"))
+    return group_links(texts, groups, words, percent, copies)
 
 
 def _untested_pairs(groups: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:

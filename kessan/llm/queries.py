@@ -63,8 +63,8 @@ def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+    """Fingerprints of every document and of an edited copy, how alike they are, and groups of near-duplicates."""
+    return fingerprints.fingerprint_report(table(spark, folder, "documents"))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

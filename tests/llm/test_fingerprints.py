@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from kessan.llm.fingerprints import compare_with_edits, fingerprint, fingerprints_of, near_duplicate_groups
+from kessan.llm.fingerprints import compare_with_edits, fingerprint, fingerprint_report, fingerprints_of, near_duplicate_groups
 
 
 def jaccard(a, b):
@@ -59,3 +59,20 @@ def test_near_duplicates_share_a_group(spark):
     got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
     assert got == {**{d: d // 10 * 10 for d in texts if d < 100}, 200: 200, 201: 201, 202: 202, 203: 203, 204: 203, None: None}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_near_copies_behind_heavier_edits_share_a_group(spark):
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(9000)}" for _ in range(400)]
+
+    def edited(words, edits):
+        words = list(words)
+        for place in rng.sample(range(0, len(words), 8), edits):
+            words[place] = f"x{rng.randrange(10 ** 6)}"
+        return " ".join(words)
+
+    texts = {k: edited(base, 14) for k in range(30)} | {100: " ".join(base), 101: edited(base, 6)}
+    assert jaccard(texts[100], texts[101]) > 0.8 > max(jaccard(texts[k], texts[d]) for k in range(30) for d in (100, 101))
+    docs = spark.createDataFrame([*texts.items(), (None, "one")], "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in fingerprint_report(docs).collect()}
+    assert got == {**{k: k for k in range(30)}, 100: 100, 101: 100, None: None}
