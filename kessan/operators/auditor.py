@@ -19,12 +19,22 @@ CORPORATION = "監査法人"
 LIMITED = "有限責任"
 # Letters of company names: katakana, kanji and Latin, of either width.
 NAME_LETTER = "[ァ-ヶー一-龥々Ａ-Ｚａ-ｚA-Za-z＆&]"
-# Hiragana also serves as grammar, so it counts as part of a name only right behind the word for limited liability.
+# Hiragana also serves as grammar, so it counts as part of a name only right behind the word for limited liability,
+# as the whole fact, behind a label, or behind punctuation unless it is one of these words.
+ANY_LETTER = "[ぁ-ん" + NAME_LETTER[1:]
+GRAMMAR = "|".join("""その この あの どの ある かかる いわゆる いかなる あらゆる すべての いずれの いずれかの いずれも ほかの ほか さらに なお また または
+もしくは あるいは および ならびに ただし しかし しかしながら したがって よって そして かつ かつての とくに すなわち まず つぎに これまで これまでの
+これらの それらの それぞれの おける における による である であった とする たる する した している していた された されている されていた となる となった
+ともに とともに おり ており そのため このため ひきつづき あらたに あらたな おもに もと こと ため ところ よう ような""".split())
+OWN_NAME = f"(?:(?!{CORPORATION}){ANY_LETTER}){{1,20}}[\\s　]?{CORPORATION}"
 FIRM_NAME = "|".join((
     f"{LIMITED}[\\s　]*[ぁ-ん]{{2,12}}[\\s　]*{CORPORATION}",
     f"(?:{NAME_LETTER}{{1,20}}[\\s　]?)?{LIMITED}[\\s　]*{NAME_LETTER}{{0,20}}{CORPORATION}(?:[\\s　]?{NAME_LETTER}{{2,12}})?",
     f"{NAME_LETTER}{{1,20}}{CORPORATION}",
     f"{CORPORATION}{NAME_LETTER}{{2,12}}",
+    f"(?<=^[\\s　]{{0,9}}){OWN_NAME}(?=[\\s　]*$)",
+    f"(?<=の名称[\\s　]{{0,3}}[:：][\\s　]{{0,3}}){OWN_NAME}",
+    f"(?<=^|[\\s　:：、，,。．・「『（(>＞])(?!(?:{GRAMMAR})+(?![ぁ-ん]))[ぁ-ん]{{2,12}}{NAME_LETTER}{{0,20}}{CORPORATION}",
 ))
 
 _WS = r"(?U)[\s　]+"

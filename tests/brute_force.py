@@ -163,8 +163,13 @@ def name_letter(c: str) -> bool:
     return "ァ" <= c <= "ヶ" or c in "ー々＆&" or "一" <= c <= "龥" or c.isascii() and c.isalpha() or "Ａ" <= c <= "Ｚ" or "ａ" <= c <= "ｚ"
 
 
+HIRAGANA_FIRMS = "あおい あおば あかり あけぼの あすか あらた かがやき さくら ときわ なぎさ はるか ひかり ひびき みすず みなと みのり みらい やまと".split()
+
+
 def firm_named(text: str) -> bool:
-    """Whether some mention of an audit corporation has name letters, or a limited-liability name, beside it."""
+    """Whether some mention of an audit corporation has name letters, a limited-liability name or a known hiragana name beside it."""
+    if any(re.search(rf"(?:^|[\s:：、，,。．・「『（(>＞]){name}監査法人", text) for name in HIRAGANA_FIRMS):
+        return True
     at = text.find("監査法人")
     while at >= 0:
         before, after = text[:at].rstrip(), text[at + 4:]

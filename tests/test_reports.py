@@ -37,7 +37,11 @@ def test_histogram_edges(spark):
 def test_auditor_names(spark):
     texts = {"<p>当社の会計監査人は監査法人トーマツ であり、監査法人の名称：監査法人トーマツ</p>": "監査法人トーマツ",
              "会計監査人の名称　：　有限責任　あずさ監査法人": "有限責任　あずさ監査法人",
-             "x" * 60_000 + "、有限責任監査法人トーマツ": "有限責任監査法人トーマツ", "監査法人の名称": None}
+             "x" * 60_000 + "、有限責任監査法人トーマツ": "有限責任監査法人トーマツ", "監査法人の名称": None,
+             "ひびき監査法人": "ひびき監査法人", "監査法人の名称：東京さくら監査法人": "東京さくら監査法人",
+             "当社の会計監査人は、ひびき監査法人であります。": "ひびき監査法人", "<td>さくら綜合監査法人</td>": "さくら綜合監査法人",
+             "また、その監査法人は、当社の監査法人であり、および監査法人": None, "なお、および東陽監査法人": "東陽監査法人",
+             "監査法人の名称：有限責任　あずさ監査法人": "有限責任　あずさ監査法人"}
     facts = spark.createDataFrame([(str(i), 1, 1, "Note", t) for i, t in enumerate(texts)],
                                   "doc_id string, file_ord int, fact_ord int, tag string, text string")
     got = {int(r.doc_id): r.raw for r in auditor.member_auditors(facts).collect()}
