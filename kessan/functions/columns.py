@@ -96,11 +96,9 @@ def one_year_earlier(d: str | Column) -> Column:
 
 
 def one_month_earlier(d: str | Column) -> Column:
-    """The same day one calendar month earlier; a month's last day maps to the
-    previous month's last day (30 June -> 31 May), other days keep their
-    number where the month has it (31 March -> 28 or 29 February)."""
-    d = col(d)
-    return F.when(d == F.last_day(d), F.last_day(F.add_months(d, -1))).otherwise(F.add_months(d, -1))
+    """The same day number one calendar month earlier, or that month's last day where it is shorter
+    (30 June -> 30 May, 31 March -> 28 or 29 February)."""
+    return F.add_months(col(d), -1)
 
 
 def display_round(c: str | Column, decimals: int) -> Column:

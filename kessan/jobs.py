@@ -485,7 +485,8 @@ def price_features(spark: SparkSession, landing_dir: str) -> DataFrame:
 def quote_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Live price inputs from each company's latest quote poll."""
     p = _p(spark, landing_dir)
-    return pr.quote_features(price_src.latest_quotes(p.raw("quote_snapshots"), LIVE_AS_OF), p.bars(), LIVE_AS_OF)
+    bars = p.bars(LIVE_AS_OF - dt.timedelta(days=31), LIVE_AS_OF)
+    return pr.quote_features(price_src.latest_quotes(p.raw("quote_snapshots"), LIVE_AS_OF), bars, LIVE_AS_OF)
 
 
 # ============================================================ the model

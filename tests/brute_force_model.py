@@ -15,10 +15,7 @@ MODEL_INPUTS = ("price_raw", "net_shares", "net_debt", "fcf", "ebitda", "assets"
 
 def month_back(d: dt.date) -> dt.date:
     y, m = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
-    last = calendar.monthrange(y, m)[1]
-    if d.day == calendar.monthrange(d.year, d.month)[1]:
-        return dt.date(y, m, last)
-    return dt.date(y, m, min(d.day, last))
+    return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
 
 
 def price_features(bars: list, as_of: dt.date, exit_date: dt.date, codes: set) -> dict:

@@ -22,6 +22,7 @@ def test_probe_statistics_worked_case(spark):
         ("A", D(2022, 6, 1), 70.0, 70.0, 70.0, 70.0, 70.0, 70.0),  # older than a year: not in the range
         ("A", D(2022, 9, 1), 90.0, 110.0, 60.0, 90.0, 90.0, 90.0),
         ("A", D(2023, 5, 30), 80.0, 80.0, 80.0, 80.0, 80.0, 80.0),
+        ("A", D(2023, 5, 31), 85.0, 85.0, 85.0, 85.0, 85.0, 85.0),  # a month before 30 June is 30 May
         ("A", D(2023, 6, 30), 100.0, 100.0, 100.0, 100.0, 100.0, 100.0),
         ("A", D(2023, 7, 3), 0.0, 105.0, 103.0, 104.0, 104.0, 104.0),
         ("A", D(2024, 3, 1), 130.0, 130.0, 130.0, 130.0, 130.0, 130.0),  # halted after this day
