@@ -17,6 +17,7 @@ from kessan.llm import (
     repeats,
     shards,
     token_files,
+    vector_codes,
 )
 
 
@@ -80,3 +81,8 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place and checksum in the corpus's token files, read back from them."""
     return token_files.token_index(table(spark, folder, "documents"), word_tokenizer())
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every vector with its squared error, the error of its label, and the codebooks' digest."""
+    return vector_codes.code_report(table(spark, folder, "embeddings"))
