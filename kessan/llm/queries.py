@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kessan.llm import (
     decontamination,
@@ -12,6 +13,7 @@ from kessan.llm import (
     licenses,
     main_text,
     mixture,
+    nearest,
     ngram_join,
     quality,
     repeats,
@@ -86,3 +88,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
     """A four-byte code of every vector with its squared error, the error of its label, and the codebooks' digest."""
     return vector_codes.code_report(table(spark, folder, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
