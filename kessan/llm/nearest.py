@@ -28,8 +28,8 @@ BLOCK_BYTES = 2 << 20
 QUERY_BYTES = 4 << 20
 # Blocks of vectors that share one copy of a block of queries.
 BLOCKS_PER_COPY = 4
-# Estimates that miss by more than this many standard deviations can lose a neighbour: about one in 200.
-SPREAD = 2.6
+# A neighbour is lost where its estimate misses by more than this many standard deviations: at most one in 40.
+SPREAD = 2.0
 QUERY_BITS = 4
 QUERIES_AT_ONCE = 32
 PAIRS_AT_ONCE = 1 << 15
@@ -142,19 +142,31 @@ class Nearest:
             group = slice(begin, begin + QUERIES_AT_ONCE)
             about, off = estimates(self.queries[group], center, signs, lengths, aims)
             limit = self.limit[group]
-            if len(ids) > self.k and np.isinf(limit).any():  # one of the k + 1 nearest may be the query itself
-                limit = np.minimum(limit, np.partition(about + off, self.k, axis=1)[:, self.k])
+            if len(ids) > self.k and np.isinf(limit).any():
+                # The k-th nearest is no farther than that of the k + 1 best estimates, which may hold the query itself.
+                vector = np.argpartition(about, self.k, axis=1)[:, :self.k + 1]
+                query = np.repeat(np.arange(len(vector)), self.k + 1)
+                known = self._measure(query + begin, vector.ravel(), vectors).reshape(vector.shape)
+                known[ids[vector] == self.ids[group][:, None]] = np.inf
+                limit = np.minimum(limit, np.sort(known, axis=1)[:, self.k - 1] ** 2)
             query, vector = np.nonzero(about - off <= limit[:, None] * (1 + 1e-5) + 1e-9)
             other = ids[vector] != self.ids[group][query]
             query, vector = query[other] + begin, vector[other]
-            for at in range(0, len(query), PAIRS_AT_ONCE):
-                q, v = query[at:at + PAIRS_AT_ONCE], vector[at:at + PAIRS_AT_ONCE]
-                apart = self.queries[q] - vectors[v]
-                owner.append(q)
-                found.append(ids[v])
-                score.append(np.sqrt(np.einsum("ij,ij->i", apart, apart)))
+            far = self._measure(query, vector, vectors)
+            near = far <= np.sqrt(limit)[query - begin] * (1 + 1e-9)
+            owner.append(query[near])
+            found.append(ids[vector[near]])
+            score.append(far[near])
         self._keep(*map(np.concatenate, (owner, found, score)))
 
+    def _measure(self, query: np.ndarray, vector: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Euclidean distances of pairs of a query and a vector."""
+        far = np.empty(len(query))
+        for at in range(0, len(query), PAIRS_AT_ONCE):
+            apart = self.queries[query[at:at + PAIRS_AT_ONCE]] - vectors[vector[at:at + PAIRS_AT_ONCE]]
+            far[at:at + PAIRS_AT_ONCE] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+        return far
+
     def _keep(self, owner: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
         order = np.lexsort((found, score, owner))
         owner, found, score = owner[order], found[order], score[order]
