@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kessan.llm import (
+    alignment,
     decontamination,
     fingerprints,
     licenses,
@@ -93,3 +94,10 @@ def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer match in every document."""
+    names = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    with open(names[0], encoding="utf-8") as letters, open(names[1], "rb") as pieces:
+        return alignment.align_tokenizers(table(spark, folder, "documents"), letters.read(), pieces.read())
