@@ -6,15 +6,18 @@ end cut the text into groups, the smallest stretches that both spell in whole to
 of tokens by groups links all tokens of a group. A pair of token ids counts every document of the
 corpus that links it, so a usual translation of a token stands out against chance neighbours.
 
-Texts are worked on in slices. A slice sends each of its id pairs once to be counted and gets the
-corpus-wide count back, so a pair that every document has costs no more than one row a slice.
+No token crosses a single space between words, so texts are cut there, and each distinct stretch of
+a slice of the corpus is encoded and aligned once. A slice sends each of its id pairs once to be
+counted and gets the corpus-wide count back, so a pair that every document has costs one row a slice.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +31,8 @@ from tokenizers import Tokenizer
 from kessan.llm.arrays import text_slices
 from kessan.llm.shared import written
 
-# Text bytes tokenised at once, and those whose id pairs are sent to be counted together.
-ENCODED_BYTES = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
+STRETCHES_AT_ONCE = 1 << 13
 
 
 class Rows(NamedTuple):
@@ -81,7 +83,9 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def token_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets where tokens of both end, and the group that each token of A and of B lies in."""
-    common = np.intersect1d(a_ends, b_ends)
+    at_end = np.zeros(int(a_ends[-1]) + 1 if len(a_ends) else 1, bool)
+    at_end[b_ends] = True
+    common = a_ends[at_end[a_ends]]
     return common, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
 
 
@@ -121,17 +125,22 @@ class Vocabularies:
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in s], np.int64) for s in (self.a_bytes, self.b_bytes))
         self.ids = max(len(self.a_bytes), len(self.b_bytes))
         self.written = [b"%d%c" % (k, end) for end in b",|;" for k in range(self.ids)]
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of each text; none where it is empty or where a tokenizer changes it."""
-        spaced = [" " + (text or "") for text in texts]
-        a = self.a.encode_batch(spaced, add_special_tokens=False)
-        b = self.b.encode([text or "" for text in texts], num_threads=1)
-        for text, x, y in zip(spaced, a, b, strict=True):
-            x, raw = x.ids, text.encode()
-            same = len(text) > 1 and all(b"".join(map(known.__getitem__, ids)) == raw
-                                         for known, ids in ((self.a_bytes, x), (self.b_bytes, y)))
-            yield (x, y) if same else ([], [])
+        # Without tokens that have a space behind a printed character, texts can be cut before single spaces.
+        crossing = any(re.search(r"\S ", word.decode(errors="replace")) for word in self.a_bytes + self.b_bytes)
+        self.stretches = re.compile("(?!)" if crossing else r"(?<=\S) (?=\S)").split
+
+    def encode(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int], bool]]:
+        """Ids of each stretch with a space before it, and whether both tokenizers leave it as it is."""
+        a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        for begin in range(0, len(stretches), STRETCHES_AT_ONCE):
+            group = stretches[begin:begin + STRETCHES_AT_ONCE]
+            spaced = [" " + text for text in group]
+            a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
+            b = self.b.encode(group, num_threads=1)
+            for text, x, y in zip(spaced, a, b, strict=True):
+                x = x.ids
+                same = b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == text.encode()
+                yield (x, y, True) if same else ([], [], False)
 
 
 @lru_cache(maxsize=1)
@@ -140,25 +149,26 @@ def _vocabularies(byte_tokenizer: str, piece_model: bytes) -> Vocabularies:
 
 
 class Aligned(NamedTuple):
-    """Figures per document of a few texts, and the distinct id pairs of each with the number of their links."""
+    """What is known of each of several stretches of text."""
 
-    figures: np.ndarray  # n_a, n_b, n_groups, n_links, n_overlaps by document
-    digests: list[str]
-    documents: np.ndarray
+    same: np.ndarray  # whether both tokenizers leave it as it is
+    figures: np.ndarray  # n_a, n_b, n_groups, n_links, n_overlaps
+    written: list[bytes]  # its groups of ids
+    starts: np.ndarray  # where its distinct id pairs begin
     pairs: np.ndarray
-    links: np.ndarray
+    links: np.ndarray  # how many links each pair has
 
 
-def align(texts: list[str | None], words: Vocabularies) -> Aligned:
-    """Align the tokens of several texts at once; no group spans two texts, as both end a token at every text's end."""
-    encoded = list(words.encode(texts))
+def align(stretches: list[str], words: Vocabularies) -> Aligned:
+    """Align all stretches at once; no group spans two, as both tokenizers end a token at the end of each."""
+    encoded = list(words.encode(stretches))
     n_a, n_b = (np.array([len(e[side]) for e in encoded], np.int64) for side in (0, 1))
-    a, b = (np.fromiter((k for e in encoded for k in e[side]), np.int64) for side in (0, 1))
+    a, b = (np.array(list(chain.from_iterable(e[side] for e in encoded)), np.int64) for side in (0, 1))
     a_ends, b_ends = np.cumsum(words.a_sizes[a]), np.cumsum(words.b_sizes[b])
-    a_docs, b_docs = np.repeat(np.arange(len(texts)), n_a), np.repeat(np.arange(len(texts)), n_b)
+    a_owners = np.repeat(np.arange(len(stretches)), n_a)
     common, a_groups, b_groups = token_groups(a_ends, b_ends)
-    group_docs = np.zeros(len(common), np.int64)
-    group_docs[a_groups] = a_docs
+    group_owners = np.zeros(len(common), np.int64)
+    group_owners[a_groups] = a_owners
 
     # Written out, a group has its tokens of A, then those of B.
     a_counts, b_counts = (np.bincount(g, minlength=len(common)) for g in (a_groups, b_groups))
@@ -166,19 +176,25 @@ def align(texts: list[str | None], words: Vocabularies) -> Aligned:
     last = lambda groups: np.append(groups[1:] != groups[:-1], True) if len(groups) else np.zeros(0, bool)
     codes[np.arange(len(a)) + (np.cumsum(b_counts) - b_counts)[a_groups]] = a + words.ids * last(a_groups)
     codes[np.arange(len(b)) + np.cumsum(a_counts)[b_groups]] = b + 2 * words.ids * last(b_groups)
-    ends = np.cumsum(n_a + n_b).tolist()
-    digests = []
-    for begin, end in zip([0, *ends], ends):
-        text = b"".join(map(words.written.__getitem__, codes[begin:end].tolist()))[:-1]
-        digests.append(hashlib.sha256(text).hexdigest() if text else "")
+    ends, tokens = np.cumsum(n_a + n_b).tolist(), list(map(words.written.__getitem__, codes.tolist()))
+    written_out = [b"".join(tokens[begin:end]) for begin, end in zip([0, *ends], ends)]
 
     shared, _, _ = overlaps(a_ends, b_ends)
     group, x, y, count = group_links(a, a_groups, b, b_groups, len(common), words.ids)
-    keys, links = summed((group_docs[group] * words.ids + x) * words.ids + y, count)
-    documents, pairs = np.divmod(keys, words.ids ** 2)
-    per = lambda docs, weights=None: np.bincount(docs, weights, len(texts)).astype(np.int64)
-    figures = np.column_stack((n_a, n_b, per(group_docs), per(documents, links), per(a_docs[shared])))
-    return Aligned(figures, digests, documents, pairs, links)
+    keys, links = summed((group_owners[group] * words.ids + x) * words.ids + y, count)
+    owners, pairs = np.divmod(keys, words.ids ** 2)
+    per = lambda owner, weights=None: np.bincount(owner, weights, len(stretches)).astype(np.int64)
+    figures = np.column_stack((n_a, n_b, per(group_owners), per(owners, links), per(a_owners[shared])))
+    return Aligned(np.array([e[2] for e in encoded], bool), figures, written_out,
+                   np.searchsorted(owners, np.arange(len(stretches) + 1)), pairs, links)
+
+
+class Places(dict):
+    """Numbers new keys in the order in which they come up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
 
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
@@ -189,31 +205,31 @@ SLICES = ("slice bigint, doc_ids array<bigint>, digests array<string>, figures b
 def _slices(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_model: bytes) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, text) -> one row per slice: its documents, their links as places among its id pairs, and the pairs."""
     words, number = _vocabularies(byte_tokenizer, piece_model), TaskContext.get().partitionId() << 32
-    ids: list[int | None] = []
-    done: list[Aligned] = []
-    size = 0
-
-    def close() -> pa.RecordBatch:
-        pairs, places, n_docs = np.unique(np.concatenate([x.pairs for x in done]), return_inverse=True, return_counts=True)
-        per_document = np.concatenate([np.bincount(x.documents, minlength=len(x.digests)) for x in done])
-        binary = [np.concatenate([x.figures for x in done]), per_document, places, np.concatenate([x.links for x in done])]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.array([ids], pa.list_(pa.int64())),
-             pa.array([[d for x in done for d in x.digests]], pa.list_(pa.string())),
-             *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(binary, ("<i8", "<i4", "<i4", "<i4"), strict=True)),
-             pa.ListArray.from_arrays([0, len(pairs)], pa.array(pairs)),
+    for rows, _, _ in text_slices(batches, limit=SLICE_BYTES):
+        known = Places()
+        used = [np.array([known[s] for s in words.stretches(text)] if text else [], np.int32) for text in rows.column(1).to_pylist()]
+        found = align(list(known), words)
+        used = [u if found.same[u].all() else u[:0] for u in used]
+        digests = [hashlib.sha256(b"".join(map(found.written.__getitem__, u.tolist()))[:-1]).hexdigest() if len(u) else ""
+                   for u in used]
+        stretch, owner = np.concatenate(used), np.repeat(np.arange(len(used)), [len(u) for u in used])
+        figures = np.column_stack([np.bincount(owner, f[stretch], len(used)) for f in found.figures.T])
+        pairs, place = np.unique(found.pairs, return_inverse=True)
+        counts = np.diff(found.starts)[stretch]
+        at = np.arange(counts.sum()) + np.repeat(found.starts[stretch] - (np.cumsum(counts) - counts), counts)
+        keys, links = summed(np.repeat(owner, counts) * max(1, len(pairs)) + place[at], found.links[at])
+        owner, place = np.divmod(keys, max(1, len(pairs)))
+        # Pairs of texts that were left out have no document here and are not sent.
+        n_docs = np.bincount(place, minlength=len(pairs))
+        pairs, place, n_docs = pairs[n_docs > 0], (np.cumsum(n_docs > 0) - 1)[place], n_docs[n_docs > 0]
+        binary = [(figures, "<i8"), (np.bincount(owner, minlength=len(used)), "<i4"), (place, "<i4"), (links, "<i4")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([digests], pa.list_(pa.string())),
+             *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in binary),
+             pa.ListArray.from_arrays([0, len(pairs)], pa.array(pairs, pa.int64())),
              pa.ListArray.from_arrays([0, len(pairs)], pa.array(n_docs, pa.int32()))],
             [field.split()[0] for field in SLICES.split(", ")])
-
-    for rows, data, _ in text_slices(batches, limit=ENCODED_BYTES):
-        ids += rows.column(0).to_pylist()
-        done.append(align(rows.column(1).to_pylist(), words))
-        size += len(data)
-        if size >= SLICE_BYTES:
-            yield close()
-            number, size, ids, done = number + 1, 0, [], []
-    if done:
-        yield close()
+        number += 1
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
