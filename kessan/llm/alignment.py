@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from kessan.llm.arrays import text_slices
 from kessan.llm.shared import written
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 STRETCHES_AT_ONCE = 1 << 13
 
 
@@ -132,15 +132,13 @@ class Vocabularies:
     def encode(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int], bool]]:
         """Ids of each stretch with a space before it, and whether both tokenizers leave it as it is."""
         a_bytes, b_bytes = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        for begin in range(0, len(stretches), STRETCHES_AT_ONCE):
-            group = stretches[begin:begin + STRETCHES_AT_ONCE]
-            spaced = [" " + text for text in group]
-            a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-            b = self.b.encode(group, num_threads=1)
-            for text, x, y in zip(spaced, a, b, strict=True):
-                x = x.ids
-                same = b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == text.encode()
-                yield (x, y, True) if same else ([], [], False)
+        spaced = [" " + text for text in stretches]
+        a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
+        b = self.b.encode(stretches, num_threads=1)
+        for text, x, y in zip(spaced, a, b, strict=True):
+            x = x.ids
+            same = b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == text.encode()
+            yield (x, y, True) if same else ([], [], False)
 
 
 @lru_cache(maxsize=1)
@@ -158,6 +156,14 @@ class Aligned(NamedTuple):
     pairs: np.ndarray
     links: np.ndarray  # how many links each pair has
 
+    @staticmethod
+    def joined(parts: list[Aligned]) -> Aligned:
+        same, figures, written_out, starts, pairs, links = zip(*parts, strict=True)
+        before = np.cumsum([0, *map(len, pairs)])
+        starts = [np.zeros(1, np.int64), *(s[1:] + n for s, n in zip(starts, before))]
+        return Aligned(np.concatenate(same), np.concatenate(figures), list(chain.from_iterable(written_out)),
+                       *map(np.concatenate, (starts, pairs, links)))
+
 
 def align(stretches: list[str], words: Vocabularies) -> Aligned:
     """Align all stretches at once; no group spans two, as both tokenizers end a token at the end of each."""
@@ -208,7 +214,9 @@ def _slices(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_model:
     for rows, _, _ in text_slices(batches, limit=SLICE_BYTES):
         known = Places()
         used = [np.array([known[s] for s in words.stretches(text)] if text else [], np.int32) for text in rows.column(1).to_pylist()]
-        found = align(list(known), words)
+        stretches = list(known)
+        found = Aligned.joined([align(stretches[k:k + STRETCHES_AT_ONCE], words)
+                                for k in range(0, len(stretches) + 1, STRETCHES_AT_ONCE)])
         used = [u if found.same[u].all() else u[:0] for u in used]
         digests = [hashlib.sha256(b"".join(map(found.written.__getitem__, u.tolist()))[:-1]).hexdigest() if len(u) else ""
                    for u in used]
