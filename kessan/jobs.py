@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from kessan import config
 from kessan.functions.columns import wall_clock
 from kessan.operators import auditor as aud
+from kessan.operators import disclosures
 from kessan.operators import facts as fx
 from kessan.operators import factors as fa
 from kessan.operators import filings as fl
 from kessan.operators import fundamentals as fd
 from kessan.operators import governance as gv
 from kessan.operators import headlines as hl
+from kessan.operators import history as hs
 from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
 from kessan.operators import reports as rp
@@ -321,8 +323,10 @@ def classify_auditor(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def risk_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One governance and accounting risk row per company from its newest annual report (stored)."""
+    """One governance and accounting risk row per company from its newest annual report (stored,
+    beside the list of filings that cannot be analysed, with reasons)."""
     p = _p(spark, landing_dir)
+    p.unusable_filings()
     return p.store.stage("risk_report", lambda: p.risk_report(RISK_AS_OF, RISK_WINDOW_DAYS),
                          params={"as_of": RISK_AS_OF, "days": RISK_WINDOW_DAYS})
 
@@ -356,6 +360,31 @@ def risk_verdict_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return gv.risk_verdict_changes(risk_report_history(spark, landing_dir))
 
 
+def restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Statement figures that each corrected annual report changed, and by how much."""
+    return _p(spark, landing_dir).restatements()
+
+
+def risk_check_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often annual reports with each risk verdict later had their figures corrected."""
+    p = _p(spark, landing_dir)
+    return hs.risk_check_backtest(p.report_checks(), p.restatements())
+
+
+def statement_anomalies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Risk ratios of every annual report against the company's own five to ten reports before it."""
+    p = _p(spark, landing_dir)
+    return hs.statement_anomalies(p.report_docs().filter(F.col("doc_type") == "120"), p.statements())
+
+
+def disclosure_text_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much of each text section of an annual report last year's report had too."""
+    p = _p(spark, landing_dir)
+    facts = p.facts()
+    reports = p.report_docs().filter(F.col("doc_type") == "120").join(facts.select("doc_id"), "doc_id", "left_semi")
+    return disclosures.disclosure_text_changes(reports, facts)
+
+
 # ======================================================== news headlines
 
 def classify_headlines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -626,6 +655,14 @@ def performance_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pf.performance_stats(annual_rebalance_returns(spark, landing_dir))
 
 
+def screen_rule_effects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Portfolio performance with one screening rule left out at a time, and with all rules."""
+    p = _p(spark, landing_dir)
+    passed = fa.with_dropped_rule(_scored(p)).select(
+        "dropped_rule", "as_of", "exit_date", "code", "total_score", "actual_return")
+    return pf.screen_rule_effects(p.periods_table(PERIODS), passed, ["none", *fa.screen_rules()])
+
+
 # =============================================================== reports
 
 def picks_table(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ because the medians are taken over the whole unfiltered cross-section.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,13 +166,34 @@ def score_cross_sections(dataset: DataFrame, sector_groups: DataFrame,
     return composite_scores(df, cfg)
 
 
-def screen_condition(cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> F.Column:
+def screen_rules(cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> dict[str, F.Column]:
+    """The screen's rules by name; a missing value passes none of them."""
     lim = cfg.limits
-    return ((F.col("market_cap_b") >= lim.min_cap_b) & (F.col("market_cap_b") < lim.max_cap_b)
-            & (F.col("fcf_yield") < lim.max_fcf_yield)
-            & F.coalesce(F.col("pbr") > lim.min_pbr, F.lit(False))
-            & (F.col("fcf") > 0) & (F.col("asset_growth") >= 0)
-            & F.col("is_efficient") & (F.col("fraud_flag") == 0))
+    rules = {
+        "size": (F.col("market_cap_b") >= lim.min_cap_b) & (F.col("market_cap_b") < lim.max_cap_b),
+        "fcf_yield": F.col("fcf_yield") < lim.max_fcf_yield,
+        "pbr": F.col("pbr") > lim.min_pbr,
+        "fcf": F.col("fcf") > 0,
+        "asset_growth": F.col("asset_growth") >= 0,
+        "efficiency": F.col("is_efficient"),
+        "accruals": F.col("fraud_flag") == 0,
+    }
+    return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+
+
+def screen_condition(cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> F.Column:
+    return reduce(and_, screen_rules(cfg).values())
+
+
+def with_dropped_rule(scored: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:
+    """Every row once for each rule without which it passes the screen, and for 'none' if it passes as it is.
+
+    A row that fails one rule passes without that rule only; one that fails none passes every time.
+    """
+    rules = screen_rules(cfg)
+    failed = F.array_compact(F.array(*[F.when(~rule, F.lit(name)) for name, rule in rules.items()]))
+    variants = F.when(F.size("_failed") == 0, F.array(*map(F.lit, ["none", *rules]))).when(F.size("_failed") == 1, F.col("_failed"))
+    return scored.withColumn("_failed", failed).withColumn("dropped_rule", F.explode(variants)).drop("_failed")
 
 
 def apply_screen(scored: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:

@@ -15,25 +15,25 @@ def _sizes(sizes: Sequence[int]) -> F.Column:
     return F.array(*[F.lit(int(n)) for n in sizes])
 
 
-def top_n_returns(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
-    """Equal-weight mean return of ranks <= N per period (all rows when fewer).
+def top_n_returns(period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES, by: Sequence[str] = ()) -> DataFrame:
+    """Equal-weight mean return of ranks <= N per period (all rows when fewer), for each strategy in the columns `by`.
 
     Each pick counts once for every portfolio size its rank falls within
     (at most len(sizes) rows per pick), then one aggregate per period and size.
     """
-    p = period_picks.select("as_of", "exit_date", "rank", "actual_return")
-    held = p.select("as_of", "exit_date", "actual_return",
+    p = period_picks.select(*by, "as_of", "exit_date", "rank", "actual_return")
+    held = p.select(*by, "as_of", "exit_date", "actual_return",
                     F.explode(F.filter(_sizes(sizes), lambda n: F.col("rank") <= n)).alias("top_n"))
-    return held.groupBy("as_of", "exit_date", "top_n").agg(
+    return held.groupBy(*by, "as_of", "exit_date", "top_n").agg(
         F.count(F.lit(1)).alias("n_held"), F.avg("actual_return").alias("mean_return"))
 
 
 def annual_rebalance_returns(periods: DataFrame, returns: DataFrame,
-                             sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
-    """Every entry and N; a period without screened rows counts as 0.0."""
-    grid = periods.select("as_of", "exit_date", F.explode(_sizes(sizes)).alias("top_n"))
-    return (grid.join(returns.select("as_of", "top_n", "mean_return"), ["as_of", "top_n"], "left")
-            .select("as_of", "exit_date", "top_n", F.coalesce("mean_return", F.lit(0.0)).alias("mean_return")))
+                             sizes: Sequence[int] = PORTFOLIO_SIZES, by: Sequence[str] = ()) -> DataFrame:
+    """Every entry and N, for each strategy in the columns `by` of both tables; a period without screened rows counts as 0.0."""
+    grid = periods.select(*by, "as_of", "exit_date", F.explode(_sizes(sizes)).alias("top_n"))
+    return (grid.join(returns.select(*by, "as_of", "top_n", "mean_return"), [*by, "as_of", "top_n"], "left")
+            .select(*by, "as_of", "exit_date", "top_n", F.coalesce("mean_return", F.lit(0.0)).alias("mean_return")))
 
 
 def screen_turnover(periods: DataFrame, period_picks: DataFrame, sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
@@ -82,13 +82,13 @@ def trailing_cumulative_returns(yearly: DataFrame, horizons: Sequence[int] = (3,
     return g.select("top_n", *cols, "avg_annual")
 
 
-def performance_stats(yearly: DataFrame) -> DataFrame:
-    """CAGR, Sharpe (zero risk-free rate), maximum drawdown and win rate per N."""
-    upto = Window.partitionBy("top_n").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+def performance_stats(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """CAGR, Sharpe (zero risk-free rate), maximum drawdown and win rate per N and strategy in the columns `by`."""
+    upto = Window.partitionBy(*by, "top_n").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     r = yearly.withColumn("_wealth", F.product(1 + F.col("mean_return")).over(upto))
     r = r.withColumn("_peak", F.greatest(F.lit(1.0), F.max("_wealth").over(upto)))
     r = r.withColumn("_dd", F.col("_wealth") / F.col("_peak") - 1)
-    g = r.groupBy("top_n").agg(
+    g = r.groupBy(*by, "top_n").agg(
         F.count(F.lit(1)).cast("int").alias("n_periods"),
         F.product(1 + F.col("mean_return")).alias("_growth"),
         F.avg("mean_return").alias("_mean"),
@@ -98,5 +98,22 @@ def performance_stats(yearly: DataFrame) -> DataFrame:
     )
     cagr = F.pow(F.col("_growth"), 1.0 / F.col("n_periods")) - 1
     sharpe = F.when((F.col("n_periods") >= 2) & (F.col("_sd") != 0), F.col("_mean") / F.col("_sd"))
-    return g.select("top_n", "n_periods", cagr.alias("cagr"), sharpe.alias("sharpe"),
+    return g.select(*by, "top_n", "n_periods", cagr.alias("cagr"), sharpe.alias("sharpe"),
                     F.least(F.col("_dd"), F.lit(0.0)).alias("max_drawdown"), "win_rate")
+
+
+def screen_rule_effects(periods: DataFrame, passed: DataFrame, rules: Sequence[str],
+                        sizes: Sequence[int] = PORTFOLIO_SIZES) -> DataFrame:
+    """Performance of the top-N portfolios with one screening rule left out at a time.
+
+    passed: (dropped_rule, as_of, exit_date, code, total_score, actual_return), a row per company that
+    passes without the rule. Every rule and N has a row, also where nothing passes.
+    """
+    rule = ["dropped_rule"]
+    best = Window.partitionBy(*rule, "as_of").orderBy(F.desc("total_score"), "code")
+    picks = passed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= max(sizes))
+    grid = periods.withColumn("dropped_rule", F.explode(F.array(*map(F.lit, rules))))
+    yearly = annual_rebalance_returns(grid, top_n_returns(picks, sizes, rule), sizes, rule)
+    counts = passed.groupBy(*rule).agg(F.count(F.lit(1)).alias("n"))
+    return performance_stats(yearly, rule).join(counts, rule, "left").select(
+        *rule, "top_n", F.coalesce("n", F.lit(0)).alias("n_passed"), "cagr", "sharpe", "max_drawdown", "win_rate")

@@ -26,6 +26,7 @@ from kessan.operators import filings as fl
 from kessan.operators import fundamentals as fd
 from kessan.operators import factors as fa
 from kessan.operators import headlines as hl
+from kessan.operators import history as hs
 from kessan.operators import portfolio as pf
 from kessan.operators import prices as pr
 from kessan.operators import quarantine, risk
@@ -44,7 +45,7 @@ STAGE_INPUTS = {
     "filings": ("filing_index",), "listings": ("listings",), "bars": ("price_histories",),
     "xbrl_items": ("filing_archives",), "news_items": ("news_feeds",),
     "unusable_filings": ("filing_archives", "filing_index"),
-    "annual_metadata": REPORTS, "statements": REPORTS, "annual_checks": REPORTS,
+    "annual_metadata": REPORTS, "statements": REPORTS, "report_checks": REPORTS, "restatements": REPORTS,
     "risk_report": (*REPORTS, "news_feeds"),
     "selected": ("filing_index", "listings"),
     "targets": REPORTS, "candidates": REPORTS, "fundamentals": REPORTS,
@@ -198,16 +199,22 @@ class Pipeline:
         window = fl.annual_reports_in_window(self.filings(), as_of, days)
         return fl.latest_annual_filing(window, self.listings())
 
+    def report_docs(self) -> DataFrame:
+        """Every annual report and correction of one, of companies listed today or not, that has a public instance."""
+        annual = self.filings().filter(F.col("doc_type").isin("120", "130"))
+        return annual.join(self.kept_members().select("doc_id"), "doc_id", "left_semi").select(
+            "doc_id", "code", "doc_type", "submit_ts", "period_end", "list_date")
+
     def annual_docs(self) -> DataFrame:
         """Every annual report of a listed code that has a public instance."""
-        annual = self.filings().filter(F.col("doc_type") == "120") \
-            .join(self.listings().select("code"), "code", "left_semi")
-        with_members = annual.join(self.kept_members().select("doc_id"), "doc_id", "left_semi")
-        return with_members.select("doc_id", "code", "submit_ts", "list_date")
+        return (self.report_docs().filter(F.col("doc_type") == "120")
+                .join(self.listings().select("code"), "code", "left_semi")
+                .select("doc_id", "code", "submit_ts", "list_date"))
 
     def annual_metadata(self) -> DataFrame:
+        """Cover-page facts and auditor of every report in `report_docs` (stored)."""
         def build() -> DataFrame:
-            docs = self.annual_docs()
+            docs = self.report_docs()
             facts = self.facts().join(docs.select("doc_id"), "doc_id", "left_semi")
             info = self.member_info().join(docs.select("doc_id"), "doc_id", "left_semi")
             found = aud.member_auditors(facts)
@@ -215,22 +222,23 @@ class Pipeline:
         return self.store.stage("annual_metadata", build)
 
     def annual_bound(self) -> DataFrame:
-        docs = self.annual_docs().select("doc_id")
+        docs = self.report_docs().select("doc_id")
         return fx.bind_facts(self.facts().join(docs, "doc_id", "left_semi"), self.concepts())
 
     def statements(self) -> DataFrame:
+        """The two-period statement of every report in `report_docs` (stored)."""
         def build() -> DataFrame:
             meta = self.annual_metadata()
             bound = self.annual_bound()
-            return fx.pivot_statements(self.annual_docs(), fx.resolve_by_priority(bound, meta),
+            return fx.pivot_statements(self.report_docs(), fx.resolve_by_priority(bound, meta),
                                        fx.sum_tag_groups(bound, meta))
         return self.store.stage("statements", build)
 
     def rp_mentions(self) -> DataFrame:
-        return fx.related_party_mentions(self.annual_docs(), self.member_info())
+        return fx.related_party_mentions(self.report_docs(), self.member_info())
 
     def rp_amounts(self) -> DataFrame:
-        docs = self.annual_docs()
+        docs = self.report_docs()
         return fx.related_party_amounts(docs, self.facts().join(docs.select("doc_id"), "doc_id", "left_semi"))
 
     def company_sectors(self) -> DataFrame:
@@ -240,49 +248,37 @@ class Pipeline:
         return fl.flag_financial_companies(self.listings())
 
     def annual_auditors(self) -> DataFrame:
-        """The cleaned, classified auditor of every annual report."""
-        cleaned = aud.extract_auditor(self.annual_docs(), self.annual_metadata())
-        return aud.classify_auditor(cleaned)
+        """The cleaned, classified auditor of every report in `report_docs`."""
+        return aud.classify_auditor(aud.extract_auditor(self.report_docs(), self.annual_metadata()))
 
-    def annual_checks(self) -> DataFrame:
-        """Every check for every annual report (the history table)."""
+    def report_checks(self) -> DataFrame:
+        """Every check for every annual report ever filed, delisted companies included (stored)."""
         def build() -> DataFrame:
-            st = self.statements()
-            sectors = self.company_sectors()
-            meta = self.annual_metadata()
-            docs = self.annual_docs()
-            bb = risk.big_bath_check(st).select("doc_id", F.col("verdict").alias("big_bath"))
-            rp = risk.related_party_check(st, self.rp_mentions(), self.rp_amounts()).select(
-                "doc_id", F.col("mention_verdict").alias("related_party"), F.col("large").alias("related_party_large"))
-            late = risk.late_filing_check(st, docs, meta).select("doc_id", F.col("verdict").alias("late_filing"))
-            de = risk.dechow_probability(st).select("doc_id", F.col("verdict").alias("dechow"))
-            sl = risk.sloan_ratio_check(st, sectors).select("doc_id", F.col("verdict").alias("sloan"))
-            to = risk.turnover_months(st).groupBy("doc_id").agg(
-                F.array_join(F.array_compact(F.array(
-                    *[F.max(F.when(F.col("item") == item, F.col("flag"))) for item, _ in risk.TURNOVER_ITEMS])),
-                    ",").alias("turnover_flags"))
-            alt = risk.altman_z_score(st, sectors, self.financial_flags()).select(
-                "doc_id", F.col("verdict").alias("altman"))
-            base = (st.select("doc_id", "code")
-                    .join(docs.select("doc_id", "submit_ts"), "doc_id", "left")
-                    .join(meta.select("doc_id", "period_end", "standard"), "doc_id", "left")
-                    .join(sectors, "code", "left")
-                    .join(self.financial_flags().select("code", "is_financial"), "code", "left")
-                    .join(self.annual_auditors().select("doc_id", F.col("category").alias("auditor_category")),
-                          "doc_id", "left"))
-            out = base
-            for part in (bb, rp, late, de, sl, to, alt):
-                out = out.join(part, "doc_id", "left")
-            return out.select(
-                "doc_id", "code", "period_end", "submit_ts",
-                F.coalesce("sector", F.lit(config.UNKNOWN_SECTOR)).alias("sector"),
-                F.coalesce("standard", F.lit("Japan GAAP")).alias("standard"),
-                F.coalesce("is_financial", F.lit(False)).alias("is_financial"),
-                F.coalesce("auditor_category", F.lit("OTHER")).alias("auditor_category"),
-                "big_bath", "related_party", "related_party_large", "late_filing", "dechow", "sloan",
-                F.coalesce("turnover_flags", F.lit("")).alias("turnover_flags"), "altman",
-                F.year("period_end").alias("fiscal_year"))
-        return self.store.stage("annual_checks", build, partition_by=("fiscal_year",))
+            reports = self.report_docs().filter(F.col("doc_type") == "120")
+            row = (self.statements()
+                   .join(reports.select("doc_id", "submit_ts", F.col("period_end").alias("listed_period_end")), "doc_id")
+                   .join(self.annual_metadata().select("doc_id", "period_end", "standard"), "doc_id", "left")
+                   .join(self.annual_auditors().select("doc_id", F.col("category").alias("auditor_category")), "doc_id", "left")
+                   .join(self.rp_mentions(), "doc_id", "left").join(self.rp_amounts(), "doc_id", "left")
+                   .join(self.company_sectors(), "code", "left")
+                   .join(self.financial_flags().select("code", "is_financial"), "code", "left")
+                   .withColumns({"sector": F.coalesce("sector", F.lit(config.UNKNOWN_SECTOR)),
+                                 "standard": F.coalesce("standard", F.lit("Japan GAAP")),
+                                 "is_financial": F.coalesce("is_financial", F.lit(False)),
+                                 "auditor_category": F.coalesce("auditor_category", F.lit("OTHER"))}))
+            return row.select("doc_id", "code", "period_end", "listed_period_end", "submit_ts", "sector", "standard",
+                              "is_financial", "auditor_category", *risk.all_verdicts(),
+                              F.year("period_end").alias("fiscal_year"))
+        return self.store.stage("report_checks", build, partition_by=("fiscal_year",))
+
+    def annual_checks(self) -> DataFrame:
+        """Every check for every annual report of the companies listed today."""
+        return self.report_checks().join(self.listings().select("code"), "code", "left_semi")
+
+    def restatements(self) -> DataFrame:
+        """What each corrected annual report changed in the statement (stored)."""
+        return self.store.stage("restatements", lambda: hs.restatements(
+            self.report_docs(), self.statements(), fx.STATEMENT_COLUMNS))
 
     # ----------------------------------------------------- factor screen
     def dates_table(self, dates: Sequence[dt.date]) -> DataFrame:

@@ -21,11 +21,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# What stored stages are computed by.
+STAGE_SOURCES = ("config.py", "schemas.py", "functions/*.py", "operators/*.py", "plans/*.py", "sources/*.py")
+
+
 def _source_version() -> str:
-    """Hash of the library source, so stored stages follow code changes."""
+    """Hash of the source behind the stages, so that they follow its changes."""
     h = hashlib.sha1()
     pkg = Path(__file__).resolve().parents[1]
-    for p in sorted(pkg.rglob("*.py")):
+    for p in sorted(p for pattern in STAGE_SOURCES for p in pkg.glob(pattern)):
         h.update(p.relative_to(pkg).as_posix().encode())
         h.update(p.read_bytes())
     return h.hexdigest()[:12]
