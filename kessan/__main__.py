@@ -1,11 +1,13 @@
-"""Command line: the risk report, the live screen and the historical study as Parquet tables.
+"""Command line: the risk report, the live screen and the historical study as Parquet tables, and loading.
 
     python -m kessan risk-report  LANDING OUT [--as-of 2025-12-31] [--days 730]
     python -m kessan live-screen  LANDING OUT [--as-of 2025-09-30] [--top 30]
     python -m kessan backtest     LANDING OUT [--first-year 2016] [--last-year 2024]
+    python -m kessan load         DOWNLOADS LANDING
 
 LANDING is the folder of landed tables; OUT a folder that receives one Parquet
-table per result. The Spark session comes from the environment
+table per result; DOWNLOADS a folder of raw files (see kessan.sources.downloads),
+of which those not loaded yet are added to the landed tables. The Spark session comes from the environment
 (spark-submit or a local default), and stage tables go to its shared
 warehouse folder.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 from kessan import config
 from kessan.operators import portfolio as pf
 from kessan.plans.pipeline import Pipeline, history_periods
+from kessan.sources.downloads import load_downloads
 
 
 def _date(text: str) -> dt.date:
@@ -39,6 +42,9 @@ def parser() -> argparse.ArgumentParser:
     b = sub.add_parser("backtest", help="yearly rebalanced top-N returns and their statistics")
     b.add_argument("--first-year", type=int, default=config.HISTORY_FIRST_YEAR)
     b.add_argument("--last-year", type=int, default=config.HISTORY_LAST_YEAR)
+    load = sub.add_parser("load", help="add raw downloads to the landed tables")
+    load.add_argument("downloads", help="folder of raw files")
+    load.add_argument("landing", help="folder of landed tables")
     for s in (r, live, b):
         s.add_argument("landing", help="folder of landed tables")
         s.add_argument("out", help="folder that receives the result tables")
@@ -48,6 +54,9 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName("kessan").getOrCreate()
+    if args.command == "load":
+        load_downloads(spark, args.downloads.rstrip("/"), args.landing.rstrip("/"))
+        return
     pipe = Pipeline.of(spark, args.landing)
     out = args.out.rstrip("/")
     if args.command == "risk-report":

@@ -18,6 +18,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kessan import config, schemas
 from kessan.operators import auditor as aud
@@ -43,7 +44,7 @@ REPORTS = ("concept_tags", "filing_archives", "filing_index", "listings")
 PRICED = (*REPORTS, "price_histories")
 STAGE_INPUTS = {
     "filings": ("filing_index",), "listings": ("listings",), "bars": ("price_histories",),
-    "xbrl_items": ("filing_archives",), "news_items": ("news_feeds",),
+    "archive_downloads": ("filing_archives",), "news_items": ("news_feeds",),
     "unusable_filings": ("filing_archives", "filing_index"),
     "annual_metadata": REPORTS, "statements": REPORTS, "report_checks": REPORTS, "restatements": REPORTS,
     "risk_report": (*REPORTS, "news_feeds"),
@@ -127,9 +128,13 @@ class Pipeline:
         return self._memo[key]
 
     # ------------------------------------------------------------ landed
-    def raw(self, name: str) -> DataFrame:
+    def landed(self, name: str) -> DataFrame:
+        """A landed table as its files hold it, with their metadata."""
         return self.spark.read.schema(schemas.LANDED[name]).parquet(self._path(name))
 
+    def raw(self, name: str) -> DataFrame:
+        return self.landed(name).select(*schemas.LANDED[name].names)
+
     def concepts(self) -> DataFrame:
         return self._once("concepts", lambda: fx.concept_map(self.raw("concept_tags")))
 
@@ -157,11 +162,41 @@ class Pipeline:
         return bars.select(*prices.BAR_COLUMNS)
 
     def items(self) -> DataFrame:
-        """XBRL facts, contexts, member summaries and archive statuses, from one pass over the archives."""
-        def build() -> DataFrame:
-            return archives.shred_archives(archives.latest_downloads(self.raw("filing_archives")))
-        with _small_batches(self.spark):
-            return self.store.stage("xbrl_items", build, partition_by=("kind",))
+        """XBRL facts, contexts, member summaries and archive statuses, from one pass over each archive."""
+        return self._once("items", self._grown_items)
+
+    def _grown_items(self) -> DataFrame:
+        """Parse the downloads that no earlier run over this folder has parsed, and read all items.
+
+        Items are stored by batch of new downloads. What a later download of a document replaces,
+        and what two runs parsed at once, stays stored but is left out.
+        """
+        home = f"{self.store.root}/xbrl_items/{hashlib.sha1(self.raw_dir.encode()).hexdigest()[:12]}"
+        landed = self.landed("filing_archives")
+        latest = self.store.stage("archive_downloads", lambda: archives.latest_download_keys(landed))
+
+        def stored(batches: list[str]) -> DataFrame:
+            schema = T.StructType([*schemas.XBRL_ITEMS.fields, T.StructField("batch", T.StringType())])
+            return (self.spark.read.schema(schema).option("basePath", home)
+                    .parquet(*[f"{home}/batch={b}" for b in batches]))
+
+        def parsed(batches: list[str]) -> DataFrame:
+            return stored(batches).filter(F.col("kind").isin("member", "archive")).select("doc_id", "fetched_at", "batch").distinct()
+
+        done = self.store.batches(home)
+        new = latest.join(parsed(done), ["doc_id", "fetched_at"], "left_anti") if done else latest
+        if not done or not new.isEmpty():
+            with _small_batches(self.spark):
+                (archives.shred_archives(archives.chosen_downloads(landed, new))
+                 .write.partitionBy("kind").parquet(f"{home}/batch={uuid.uuid4().hex}"))
+            done = self.store.batches(home)
+        known = parsed(done)
+        current = known.join(latest, ["doc_id", "fetched_at"]).groupBy("doc_id").agg(F.min("batch").alias("batch"))
+        replaced = known.select("doc_id", "batch").distinct().join(current, ["doc_id", "batch"], "left_anti")
+        items = stored(done)
+        if not replaced.isEmpty():
+            items = items.join(replaced, ["doc_id", "batch"], "left_anti")
+        return items.drop("batch")
 
     def members(self) -> DataFrame:
         """Public instance members (file_ord set) and archive status rows (file_ord NULL), without bytes."""

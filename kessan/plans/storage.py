@@ -125,6 +125,11 @@ class StageStore:
                 return f"{table_dir}/{name}"
         return None
 
+    def batches(self, home: str) -> list[str]:
+        """The committed batches of a growing table, written as <home>/batch=<id>."""
+        return [name.removeprefix("batch=") for name, is_dir, _, _ in self.fs.children(home)
+                if is_dir and name.startswith("batch=") and self.fs.exists(f"{home}/{name}/_SUCCESS")]
+
     def stage(self, name: str, build: Callable[[], DataFrame], *,
               partition_by: Sequence[str] = (), cluster: bool = False,
               range_by: Sequence[str] = (), params: dict | None = None) -> DataFrame:

@@ -34,10 +34,27 @@ _MAX_BATCH_ROWS = 4096
 
 
 def latest_downloads(archives: DataFrame) -> DataFrame:
-    """Per doc_id the content of its latest download with status 200 and content."""
+    """Per doc_id the content and time of its latest download with status 200 and content."""
     ok = archives.filter((F.col("http_status") == 200) & F.col("content").isNotNull())
     return ok.groupBy("doc_id").agg(
-        F.max_by(F.col("content"), F.col("fetched_at")).alias("content"))
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.col("content"), F.col("fetched_at")).alias("content"))
+
+
+def latest_download_keys(archives: DataFrame) -> DataFrame:
+    """Which download `latest_downloads` takes per document: (doc_id, fetched_at), and where its row is stored.
+
+    Stored rows are told apart by file and row number, so repeated rows count once and no bytes are shuffled.
+    """
+    ok = archives.filter((F.col("http_status") == 200) & F.col("content").isNotNull())
+    place = F.struct("fetched_at", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return ok.groupBy("doc_id").agg(F.max(place).alias("p")).select("doc_id", "p.*")
+
+
+def chosen_downloads(archives: DataFrame, keys: DataFrame) -> DataFrame:
+    """The downloads that `keys` (see `latest_download_keys`) names, with their bytes."""
+    stored = archives.select("doc_id", "fetched_at", "content", F.col("_metadata.file_path").alias("file"),
+                             F.col("_metadata.row_index").alias("row"))
+    return stored.join(keys, ["doc_id", "fetched_at", "file", "row"], "left_semi").select("doc_id", "fetched_at", "content")
 
 
 def public_instances(content: bytes) -> list[tuple[str, bytes]] | None:
@@ -166,14 +183,15 @@ def _read_context(el: ET.Element) -> tuple[str, dt.date, dt.date, str | None] |
 
 _ITEM_ARROW = pa.schema([(f.name, {
     "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_(),
-    "date": pa.date32()}[f.dataType.simpleString()]) for f in schemas.XBRL_ITEMS.fields])
+    "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}[f.dataType.simpleString()]) for f in schemas.XBRL_ITEMS.fields])
 
 
-def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns, path: str | None = None) -> None:
+def shred_instance(doc_id: str, file_ord: int, content: bytes, out: _Columns, path: str | None = None,
+                   fetched_at: dt.datetime | None = None) -> None:
     """Append the facts, contexts and the summary row of one member."""
     text = content.decode("utf-8", errors="replace")
     mentions = text.count(RELATED_PARTY_WORD)
-    summary = dict(kind="member", doc_id=doc_id, file_ord=file_ord, path=path, n_bytes=len(content),
+    summary = dict(kind="member", doc_id=doc_id, fetched_at=fetched_at, file_ord=file_ord, path=path, n_bytes=len(content),
                    valid_utf8=_is_utf8(content), archive_ok=True, rp_mentions=mentions)
     try:
         root = ET.fromstring(text)
@@ -238,13 +256,13 @@ def shred_members(members: DataFrame) -> DataFrame:
 def _unpack_and_shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = _Columns(_ITEM_ARROW, "text")
     for rb in batches:
-        for doc_id, content in zip(rb.column("doc_id").to_pylist(), rb.column("content").to_pylist()):
+        for doc_id, fetched_at, content in zip(*(rb.column(c).to_pylist() for c in ("doc_id", "fetched_at", "content"))):
             members = public_instances(content)
             if not members:
-                out.add(kind="archive", doc_id=doc_id, archive_ok=members is not None)
+                out.add(kind="archive", doc_id=doc_id, fetched_at=fetched_at, archive_ok=members is not None)
             else:
                 for i, (path, data) in enumerate(members, start=1):
-                    shred_instance(doc_id, i, data, out, path=path)
+                    shred_instance(doc_id, i, data, out, path=path, fetched_at=fetched_at)
                     if out.full():
                         yield out.take()
             if out.full():
@@ -254,14 +272,14 @@ def _unpack_and_shred_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def shred_archives(downloads: DataFrame) -> DataFrame:
-    """Archive bytes -> XBRL items in one pass: each public instance is unpacked,
-    parsed and summarised where it is opened, so no member's bytes are stored.
+    """Archive bytes (doc_id, fetched_at, content) -> XBRL items in one pass: each public instance is
+    unpacked, parsed and summarised where it is opened, so no member's bytes are stored.
 
     Kinds: 'fact', 'context', 'member' (one per public instance, with its
     path, size and encoding status) and 'archive' (one per archive that is
     unreadable or holds no instance, file_ord NULL).
     """
-    return downloads.select("doc_id", "content").mapInArrow(_unpack_and_shred_batches, schemas.XBRL_ITEMS)
+    return downloads.select("doc_id", "fetched_at", "content").mapInArrow(_unpack_and_shred_batches, schemas.XBRL_ITEMS)
 
 
 MEMBER_COLUMNS = ("doc_id", "file_ord", "path", "n_bytes", "valid_utf8", "archive_ok")

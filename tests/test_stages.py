@@ -5,10 +5,12 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from kessan import schemas
 from kessan.plans import snapshots
 from kessan.plans.pipeline import Pipeline
+from kessan.sources import archives
 
 PERIODS = [(dt.date(y, 6, 30), dt.date(y + 1, 6, 30)) for y in (2021, 2022, 2023)]
 
@@ -34,6 +36,26 @@ def test_new_news_is_seen_and_parses_no_archive(spark, landing):
     assert after.news_items().count() >= items > 0
 
 
+def test_a_new_archive_parses_itself_only(spark, landing, monkeypatch):
+    """New downloads are parsed alone; one that replaces an earlier one replaces its facts too."""
+    table, parsed = f"{landing}/filing_archives.parquet", []
+    shred = archives.shred_archives
+    monkeypatch.setattr(archives, "shred_archives", lambda rows: parsed.append(sorted(r.doc_id for r in rows.collect())) or shred(rows))
+    rows = lambda: sorted(map(tuple, Pipeline.of(spark, landing).facts().select("doc_id", "fact_ord", "tag", "text").collect()), key=str)
+    before = rows()
+    assert len(parsed) == 1 and Pipeline(spark, landing).facts().count() == len(before) and len(parsed) == 1
+    good = spark.read.parquet(f"{table}/part-0.parquet").where("http_status = 200 and content is not null").orderBy("doc_id", "fetched_at")
+    old, new = good.first(), good.orderBy(F.desc("doc_id")).first()
+    later = dt.datetime(2030, 1, 1)
+    more = [(old.doc_id, later, 200, new.content), ("NEW", later, 200, new.content), ("LOST", later, 404, None)]
+    spark.createDataFrame(more, schemas.FILING_ARCHIVES).coalesce(1).write.mode("append").parquet(table)
+    after = rows()
+    assert parsed[1:] == [sorted(["NEW", old.doc_id])]
+    facts = lambda table, doc: [r[1:] for r in table if r[0] == doc]
+    assert facts(after, old.doc_id) == facts(after, "NEW") == facts(before, new.doc_id)
+    assert [r for r in after if r[0] not in ("NEW", old.doc_id)] == [r for r in before if r[0] != old.doc_id]
+
+
 def test_batch_limits_hold_for_the_archive_stage_only(spark, landing):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
