@@ -371,6 +371,11 @@ def risk_check_backtest(spark: SparkSession, landing_dir: str) -> DataFrame:
     return hs.risk_check_backtest(p.report_checks(), p.restatements())
 
 
+def filing_delay_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days from fiscal year end to submission of each annual report, and the change from the one before."""
+    return hs.filing_delay_trend(_p(spark, landing_dir).filings().filter(F.col("doc_type") == "120"))
+
+
 def statement_anomalies(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Risk ratios of every annual report against the company's own five to ten reports before it."""
     p = _p(spark, landing_dir)
@@ -598,12 +603,18 @@ def screen_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def rank_top_n(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The best twenty screened companies per historical date."""
-    return fa.rank_top_n(fa.apply_screen(_scored(_p(spark, landing_dir))), PERIOD_TOP_N)
+    ranked = _p(spark, landing_dir).ranked(PERIODS, LOOKBACK)
+    return ranked.filter(F.col("rank") <= PERIOD_TOP_N).select("as_of", "rank", "code", "total_score")
 
 
 def factor_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every historical cross-section scored, screened and ranked."""
-    return fa.rank_screened(_p(spark, landing_dir).scored(PERIODS, LOOKBACK))
+    return _p(spark, landing_dir).ranked(PERIODS, LOOKBACK).select(*fa.FACTOR_SCREEN_COLUMNS)
+
+
+def score_attribution(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What each factor adds to the total score of every screened company."""
+    return fa.score_attribution(_p(spark, landing_dir).ranked(PERIODS, LOOKBACK))
 
 
 def period_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -614,9 +625,12 @@ def period_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def live_screen(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Today's top companies from a year of filings and the latest quotes (the stored picks)."""
-    p = _p(spark, landing_dir)
-    return p.store.stage("live_picks", lambda: p.live_screen(LIVE_AS_OF, LIVE_TOP_N),
-                         params={"as_of": LIVE_AS_OF, "n": LIVE_TOP_N})
+    return _p(spark, landing_dir).live_picks(LIVE_AS_OF, LIVE_TOP_N)
+
+
+def vetted_picks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Today's picks with the accounting and governance verdicts known today, to see which need a closer look."""
+    return _p(spark, landing_dir).vetted_picks(LIVE_AS_OF, LIVE_TOP_N)
 
 
 # ============================================================ portfolios
@@ -655,6 +669,15 @@ def performance_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pf.performance_stats(annual_rebalance_returns(spark, landing_dir))
 
 
+def survivorship_gap(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much the mean yearly return gains when only companies still listed today are looked at."""
+    p = _p(spark, landing_dir)
+    periods, bars = p.periods_table(PERIODS), p.bars()
+    held = bars.select("code", "date").join(F.broadcast(periods), (F.col("date") > F.col("as_of")) & (F.col("date") <= F.col("exit_date")))
+    probes = held.select("as_of", "exit_date", "code").distinct()
+    return pf.survivorship_gap(periods, pr.holding_returns(pr.probe_bar_stats(probes, bars)), p.listings())
+
+
 def screen_rule_effects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Portfolio performance with one screening rule left out at a time, and with all rules."""
     p = _p(spark, landing_dir)

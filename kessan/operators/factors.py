@@ -228,6 +228,19 @@ def rank_screened(scored: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG,
     return with_rank(apply_screen(scored, cfg)).select(*FACTOR_SCREEN_COLUMNS, *extra)
 
 
+SCORE_PARTS = ("s_val", "m_val", "z_roa", "m_roa", "s_tech", "z_size")
+
+
+def score_attribution(ranked: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG) -> DataFrame:
+    """What each factor adds to the total score of every ranked company, within its sector and market-wide."""
+    w = cfg.weights
+    parts = {
+        "value_sector": w.value * w.sector_share * F.col("s_val"), "value_market": w.value * w.market_share * F.col("m_val"),
+        "quality_sector": w.quality * w.sector_share * F.col("z_roa"), "quality_market": w.quality * w.market_share * F.col("m_roa"),
+        "technical": w.technical * F.col("s_tech"), "size": w.size * F.col("z_size")}
+    return ranked.select("as_of", "code", "rank", *[part.alias(name) for name, part in parts.items()], "total_score")
+
+
 def factor_screen(dataset: DataFrame, sector_groups: DataFrame, cfg: FactorConfig = DEFAULT_FACTOR_CONFIG,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Score, screen and rank every cross-section; all screened rows kept."""

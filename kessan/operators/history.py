@@ -44,6 +44,22 @@ def restatements(reports: DataFrame, statements: DataFrame, columns: Sequence[st
         ((F.col("corrected") - F.col("original")) / F.abs("original")).alias("change_ratio"))
 
 
+def filing_delay_trend(reports: DataFrame) -> DataFrame:
+    """Days from fiscal year end to submission of each annual report, and the change from the year before.
+
+    The report before is that of the greatest earlier fiscal year that the company has one for; of
+    several, the one submitted first, then the smallest doc_id. A change above 0 is a longer delay.
+    """
+    days = F.datediff(F.to_date("submit_ts"), F.col("period_end"))
+    rows = reports.select("doc_id", *FISCAL_YEAR, "submit_ts", F.to_date("submit_ts").alias("submit_date"), days.alias("days"))
+    first = F.min(F.struct(F.col("submit_ts").isNull(), "submit_ts", "doc_id", "days"))
+    years = rows.where("period_end is not null").groupBy(*FISCAL_YEAR).agg(first.alias("first"))
+    before = F.lag("first").over(Window.partitionBy("code").orderBy("period_end"))
+    return rows.join(years.select(*FISCAL_YEAR, before.alias("prev")), [*FISCAL_YEAR], "left").select(
+        "doc_id", *FISCAL_YEAR, "submit_date", "days", F.col("prev.doc_id").alias("prev_doc_id"),
+        F.col("prev.days").alias("prev_days"), (F.col("days") - F.col("prev.days")).alias("change"))
+
+
 def one_per_year(reports: DataFrame) -> DataFrame:
     """The report submitted last for each company and fiscal year; ties go to the smallest doc_id."""
     last = Window.partitionBy(*FISCAL_YEAR).orderBy(F.col("submit_ts").desc_nulls_last(), "doc_id")

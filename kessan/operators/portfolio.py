@@ -117,3 +117,20 @@ def screen_rule_effects(periods: DataFrame, passed: DataFrame, rules: Sequence[s
     counts = passed.groupBy(*rule).agg(F.count(F.lit(1)).alias("n"))
     return performance_stats(yearly, rule).join(counts, rule, "left").select(
         *rule, "top_n", F.coalesce("n", F.lit(0)).alias("n_passed"), "cagr", "sharpe", "max_drawdown", "win_rate")
+
+
+def survivorship_gap(periods: DataFrame, returns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Mean return of all companies of each period, of those in `listed` (code), and the difference.
+
+    returns: (as_of, code, actual_return), a row per company. A mean over no company is NULL, and so is the gap.
+    """
+    listed = listed.select("code", F.lit(True).alias("survives")).distinct()
+    kept = F.when(F.col("survives"), F.col("actual_return"))
+    means = returns.join(listed, "code", "left").groupBy("as_of").agg(
+        F.count("actual_return").alias("n_all"), F.count(kept).alias("n_survivors"),
+        F.avg("actual_return").alias("return_all"), F.avg(kept).alias("return_survivors"))
+    # The same companies have the same mean, whatever order they were added up in.
+    gap = F.when(F.col("n_all") == F.col("n_survivors"), 0.0).otherwise(F.col("return_survivors") - F.col("return_all"))
+    return periods.join(means, "as_of", "left").select(
+        "as_of", "exit_date", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_all", "n_survivors")],
+        "return_all", "return_survivors", F.when(F.col("n_all") > 0, gap).alias("gap"))

@@ -51,7 +51,7 @@ STAGE_INPUTS = {
     "selected": ("filing_index", "listings"),
     "targets": REPORTS, "candidates": REPORTS, "fundamentals": REPORTS,
     "price_stats": PRICED, "price_features": PRICED, "dataset": PRICED,
-    "scored": (*PRICED, "sector_groups"), "annual_returns": (*PRICED, "sector_groups"),
+    "scored": (*PRICED, "sector_groups"), "ranked": (*PRICED, "sector_groups"), "annual_returns": (*PRICED, "sector_groups"),
 }
 # Archives are megabytes each: the stage that opens them gets a few at a time.
 ARROW_LIMITS = {
@@ -418,6 +418,14 @@ class Pipeline:
         news = self.news_verdicts(as_of).select("code", F.col("verdict").alias("news"))
         return checks.join(names, "code", "left").join(news, "code", "left").select(*RISK_REPORT_COLUMNS)
 
+    def vetted_picks(self, as_of: dt.date, n: int) -> DataFrame:
+        """The live picks of a date beside the risk verdicts known on that date; nothing is dropped or moved."""
+        verdicts = self.risk_report(as_of).select("code", "doc_id", *RISK_REPORT_COLUMNS[7:])
+        news = self.news_verdicts(as_of).select("code", F.col("verdict").alias("news"))
+        picks = self.live_picks(as_of, n).select("as_of", "code", "rank", "name", "sector17", "total_score")
+        return picks.join(verdicts, "code", "left").join(news, "code", "left").select(
+            "as_of", "code", "rank", "name", "sector17", "total_score", "doc_id", "news", *RISK_REPORT_COLUMNS[7:])
+
     # -------------------------------------------------------------- news
     def news_verdicts(self, as_of: dt.date = RISK_AS_OF) -> DataFrame:
         return hl.news_verdict(self.news_items(), as_of)
@@ -430,10 +438,17 @@ class Pipeline:
             "scored", lambda: fa.score_cross_sections(self.dataset(periods, days_back), self.sector_groups()),
             partition_by=("as_of",), params={"periods": list(periods), "days_back": days_back})
 
+    def ranked(self, periods: Sequence[tuple[dt.date, dt.date]],
+               days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
+        """The screened companies of every cross-section with rank, return and parts of the score (stored)."""
+        return self.store.stage(
+            "ranked", lambda: fa.rank_screened(self.scored(periods, days_back), extra=("exit_date", "actual_return", *fa.SCORE_PARTS)),
+            partition_by=("as_of",), params={"periods": list(periods), "days_back": days_back})
+
     def period_screen(self, periods: Sequence[tuple[dt.date, dt.date]],
                       days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
         """The factor screen of each holding period with each pick's exit and return."""
-        return fa.rank_screened(self.scored(periods, days_back), extra=("exit_date", "actual_return"))
+        return self.ranked(periods, days_back).select(*fa.FACTOR_SCREEN_COLUMNS, "exit_date", "actual_return")
 
     def annual_returns(self, periods: Sequence[tuple[dt.date, dt.date]],
                        days_back: int = config.HISTORY_LOOKBACK_DAYS) -> DataFrame:
@@ -459,3 +474,7 @@ class Pipeline:
     def live_screen(self, as_of: dt.date, n: int, days_back: int = config.LIVE_LOOKBACK_DAYS) -> DataFrame:
         """The ranked live picks of a date (rank <= n)."""
         return fa.rank_screened(self.live_scored(as_of, days_back)).filter(F.col("rank") <= n)
+
+    def live_picks(self, as_of: dt.date, n: int) -> DataFrame:
+        """The live screen of a date, stored."""
+        return self.store.stage("live_picks", lambda: self.live_screen(as_of, n), params={"as_of": as_of, "n": n})
