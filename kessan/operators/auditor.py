@@ -1,10 +1,10 @@
 """Audit firm names: find them per member, clean them, classify them.
 
-A firm's name is recognised by its form: a word that means audit corporation with
-the firm's own name before or behind it. Of all facts that hold one, the cover
-page's audit-firm fact is trusted most, then blocks on audits and governance, then
-any other fact; within one of these, the first mention counts. Whole texts are
-searched, inside the JVM.
+A firm is known once any report names it as its auditor: in the cover page's fact for
+the audit firm, or behind a label. Known names are then looked up in all other texts.
+Of all facts that hold one, the cover page's is trusted most, then blocks on audits and
+governance, then any other fact; within one of these, the first mention counts. Whole
+texts are searched, inside the JVM.
 """
 
 from __future__ import annotations
@@ -16,39 +16,66 @@ from kessan.config import BIG4_KEYWORDS, UNKNOWN_AUDITOR
 from kessan.functions.columns import contains_any, html_unescape, utrim
 
 CORPORATION = "監査法人"
-LIMITED = "有限責任"
-# Letters of company names: katakana, kanji and Latin, of either width.
+# Up to the next markup or punctuation: a name that holds the word, with anything up to a space behind it.
+NAME = f"([^<>。、，,;；:：\\n]*?{CORPORATION}[^\\s　<>。、，,;；:：（(]*)"
+LABELLED = f"(?:{CORPORATION}|会計監査人)の名称[\\s　]*[:：][\\s　]*{NAME}"
+LONGEST = 60
+# A known name right behind one of these letters is the end of a longer, unknown one.
 NAME_LETTER = "[ァ-ヶー一-龥々Ａ-Ｚａ-ｚA-Za-z＆&]"
-# Hiragana also serves as grammar, so it counts as part of a name only right behind the word for limited liability,
-# as the whole fact, behind a label, or behind punctuation unless it is one of these words.
-ANY_LETTER = "[ぁ-ん" + NAME_LETTER[1:]
-GRAMMAR = "|".join("""その この あの どの ある かかる いわゆる いかなる あらゆる すべての いずれの いずれかの いずれも ほかの ほか さらに なお また または
-もしくは あるいは および ならびに ただし しかし しかしながら したがって よって そして かつ かつての とくに すなわち まず つぎに これまで これまでの
-これらの それらの それぞれの おける における による である であった とする たる する した している していた された されている されていた となる となった
-ともに とともに おり ており そのため このため ひきつづき あらたに あらたな おもに もと こと ため ところ よう ような""".split())
-OWN_NAME = f"(?:(?!{CORPORATION}){ANY_LETTER}){{1,20}}[\\s　]?{CORPORATION}"
-FIRM_NAME = "|".join((
-    f"{LIMITED}[\\s　]*[ぁ-ん]{{2,12}}[\\s　]*{CORPORATION}",
-    f"(?:{NAME_LETTER}{{1,20}}[\\s　]?)?{LIMITED}[\\s　]*{NAME_LETTER}{{0,20}}{CORPORATION}(?:[\\s　]?{NAME_LETTER}{{2,12}})?",
-    f"{NAME_LETTER}{{1,20}}{CORPORATION}",
-    f"{CORPORATION}{NAME_LETTER}{{2,12}}",
-    f"(?<=^[\\s　]{{0,9}}){OWN_NAME}(?=[\\s　]*$)",
-    f"(?<=の名称[\\s　]{{0,3}}[:：][\\s　]{{0,3}}){OWN_NAME}",
-    f"(?<=^|[\\s　:：、，,。．・「『（(>＞])(?!(?:{GRAMMAR})+(?![ぁ-ん]))[ぁ-ん]{{2,12}}{NAME_LETTER}{{0,20}}{CORPORATION}",
-))
 
 _WS = r"(?U)[\s　]+"
 
 
-def member_auditors(facts: DataFrame) -> DataFrame:
-    """The audit firm named in each member: (doc_id, file_ord, tier, raw); tier 1 is the most trusted place."""
+def _cover_page() -> F.Column:
+    return F.contains("tag", F.lit("AuditFirm")) & F.contains("tag", F.lit("DEI"))
+
+
+def firm_names(facts: DataFrame) -> DataFrame:
+    """Every audit firm that some report names as such: (written, name), where `name` is its fullest spelling.
+
+    Names come from cover-page facts and from behind the label for the auditor's name in any text.
+    They are written with single spaces or with none.
+    """
+    named = facts.where(F.contains("text", F.lit(CORPORATION))).select(F.explode(F.concat(
+        F.regexp_extract_all("text", F.lit(LABELLED), 1),
+        F.when(_cover_page(), F.array(F.regexp_extract(clean_auditor_name(F.col("text")), NAME, 1))).otherwise(F.array()))).alias("name"))
+    spaced = named.select(utrim(F.regexp_replace("name", _WS, " ")).alias("name")).where(
+        F.length("name").between(len(CORPORATION) + 1, LONGEST)).distinct()
+    tight = F.regexp_replace("name", " ", "")
+    fullest = spaced.groupBy(tight.alias("tight")).agg(F.max_by("name", F.struct(F.length("name"), "name")).alias("name"),
+                                                       F.collect_set("name").alias("forms"))
+    return fullest.select(F.explode(F.array_union("forms", F.array("tight"))).alias("written"), "name")
+
+
+def member_auditors(facts: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The audit firm named in each member: (doc_id, file_ord, tier, raw); tier 1 is the most trusted place.
+
+    `names` (see `firm_names`; by default those of these facts) are looked up around every mention of an
+    audit corporation, so a phrase such as "our audit corporation" is no firm. Of the names at a mention
+    the longest counts; of a member's mentions, the first in its most trusted fact.
+    """
+    names = firm_names(facts) if names is None else names
     audit_block = F.contains("tag", F.lit("Audit")) | F.contains("tag", F.lit("Governance"))
-    tier = (F.when(F.contains("tag", F.lit("AuditFirm")) & F.contains("tag", F.lit("DEI")), 1)
-            .when(audit_block, 2).otherwise(3))
-    named = (facts.where(F.contains("text", F.lit(CORPORATION)))
-             .select("doc_id", "file_ord", "fact_ord", tier.alias("tier"), F.regexp_extract("text", FIRM_NAME, 0).alias("raw"))
-             .where("raw <> ''"))
-    return (named.groupBy("doc_id", "file_ord").agg(F.min_by(F.struct("tier", "raw"), F.struct("tier", "fact_ord")).alias("b"))
+    tier = F.when(_cover_page(), 1).when(audit_block, 2).otherwise(3)
+    # How many characters names have before and behind the word: a few pairs of numbers below LONGEST.
+    before, behind = (F.length(F.regexp_extract("written", f"^(.*?){CORPORATION}(.*)$", k)) for k in (1, 2))
+    shapes = [F.struct(F.lit(x).alias("before"), F.lit(y).alias("behind"))
+              for x, y in sorted(map(tuple, names.select(before, behind).distinct().collect()))]
+    if not shapes:
+        return facts.limit(0).select("doc_id", "file_ord", F.lit(0).alias("tier"), F.lit("").alias("raw"))
+    around = F.split(F.regexp_replace("text", _WS, " "), CORPORATION)
+    mentions = (facts.where(F.contains("text", F.lit(CORPORATION)))
+                .select("doc_id", "file_ord", "fact_ord", tier.alias("tier"), around.alias("around"))
+                .select("doc_id", "file_ord", "fact_ord", "tier", F.posexplode(F.arrays_zip(
+                    F.slice("around", 1, F.size("around") - 1).alias("left"), F.slice("around", 2, F.size("around")).alias("right"))).alias("at", "m")))
+    tried = mentions.select("doc_id", "file_ord", "fact_ord", "tier", "at", "m", F.explode(F.array(*shapes)).alias("s")).select(
+        "doc_id", "file_ord", "fact_ord", "tier", "at",
+        F.concat(F.right("m.left", F.col("s.before")), F.lit(CORPORATION), F.left("m.right", F.col("s.behind"))).alias("written"),
+        F.right(F.col("m.left"), F.col("s.before") + 1).alias("lead"), F.col("s.before").alias("before"))
+    whole = (F.length("lead") <= F.col("before")) | ~F.left("lead", F.lit(1)).rlike(NAME_LETTER) | (F.col("before") == 0)
+    found = tried.where(whole).join(names, "written")
+    order = F.struct("tier", "fact_ord", "at", -F.length("written"))
+    return (found.groupBy("doc_id", "file_ord").agg(F.min_by(F.struct("tier", F.col("name").alias("raw")), order).alias("b"))
             .select("doc_id", "file_ord", "b.tier", "b.raw"))
 
 

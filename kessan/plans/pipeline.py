@@ -252,7 +252,7 @@ class Pipeline:
             docs = self.report_docs()
             facts = self.facts().join(docs.select("doc_id"), "doc_id", "left_semi")
             info = self.member_info().join(docs.select("doc_id"), "doc_id", "left_semi")
-            found = aud.member_auditors(facts)
+            found = aud.member_auditors(facts, aud.firm_names(self.facts()))
             return fx.filing_metadata(docs, self.kept_members(), facts, info, found)
         return self.store.stage("annual_metadata", build)
 

@@ -154,43 +154,65 @@ class Member:
 
 
 def parse_all(folder: str) -> dict[str, list[Member]]:
-    return {doc: [Member(doc, k, c) for k, c in ms] for doc, ms in members(folder).items()}
+    parsed = {doc: [Member(doc, k, c) for k, c in ms] for doc, ms in members(folder).items()}
+    firms = stated_firms([m for ms in parsed.values() for m in ms])
+    for ms in parsed.values():
+        for m in ms:
+            m.firms = firms
+    return parsed
 
 
 # ----------------------------------------------------------- risk statement
 
-def name_letter(c: str) -> bool:
-    return "ァ" <= c <= "ヶ" or c in "ー々＆&" or "一" <= c <= "龥" or c.isascii() and c.isalpha() or "Ａ" <= c <= "Ｚ" or "ａ" <= c <= "ｚ"
+FIRM, STOPS = "監査法人", "<>。、，,;；:：\n"
+
 
+def is_cover(fact: dict) -> bool:
+    return "DEI" in fact["tag"] and "AuditFirm" in fact["tag"]
 
-HIRAGANA_FIRMS = "あおい あおば あかり あけぼの あすか あらた かがやき さくら ときわ なぎさ はるか ひかり ひびき みすず みなと みのり みらい やまと".split()
 
+def stated_firms(parsed: list[Member]) -> dict[str, str]:
+    """Spellings of all firms that a cover page or a label names -> the fullest spelling."""
+    def name_at(text: str) -> str:
+        head = text[:next((k for k, c in enumerate(text) if c in STOPS), len(text))]
+        at = head.find(FIRM)
+        end = at + len(FIRM)
+        while at >= 0 and end < len(head) and not head[end].isspace() and head[end] not in "（(":
+            end += 1
+        return " ".join(head[:end].split()) if at >= 0 else ""
 
-def firm_named(text: str) -> bool:
-    """Whether some mention of an audit corporation has name letters, a limited-liability name or a known hiragana name beside it."""
-    if any(re.search(rf"(?:^|[\s:：、，,。．・「『（(>＞]){name}監査法人", text) for name in HIRAGANA_FIRMS):
-        return True
-    at = text.find("監査法人")
-    while at >= 0:
-        before, after = text[:at].rstrip(), text[at + 4:]
-        if at and name_letter(text[at - 1]) or len(after) > 1 and name_letter(after[0]) and name_letter(after[1]):
-            return True
-        while before and "ぁ" <= before[-1] <= "ん":
-            before = before[:-1]
-        if before.rstrip().endswith("有限責任"):
-            return True
-        at = text.find("監査法人", at + 1)
-    return False
+    found = set()
+    for fact in (f for m in parsed if m.well_formed for f in m.facts if FIRM in (f["text"] or "")):
+        for label in (FIRM + "の名称", "会計監査人の名称"):
+            for rest in fact["text"].split(label)[1:]:
+                if rest.lstrip()[:1] in (":", "："):
+                    found.add(name_at(rest.lstrip()[1:].lstrip()))
+        if is_cover(fact):
+            found |= {name_at(part) for part in re.split(f"[{STOPS}]", fact["text"]) if FIRM in part}
+    found = {n for n in found if len(FIRM) < len(n) <= 60}
+    fullest = {n.replace(" ", ""): n for n in sorted(found, key=lambda n: (len(n), n))}
+    return {form: fullest[n.replace(" ", "")] for n in found for form in (n, n.replace(" ", ""))}
 
 
 def member_auditor(m: Member) -> str | None:
-    """The text of the fact that names the audit firm: a cover-page fact, else an audit or governance block, else any."""
+    """The first known firm in the most trusted fact: a cover-page fact, else an audit or governance block, else any."""
     def trust(fact: dict) -> int:
-        if "DEI" in fact["tag"] and "AuditFirm" in fact["tag"]:
-            return 1
-        return 2 if "Audit" in fact["tag"] or "Governance" in fact["tag"] else 3
-    named = [f for f in m.facts if f["text"] and firm_named(f["text"])]
-    return min(named, key=lambda f: (trust(f), f["fact_ord"]))["text"] if named else None
+        return 1 if is_cover(fact) else 2 if "Audit" in fact["tag"] or "Governance" in fact["tag"] else 3
+
+    def letter(c: str) -> bool:
+        return "ァ" <= c <= "ヶ" or c in "ー々＆&" or "一" <= c <= "龥" or c.isascii() and c.isalpha() or "Ａ" <= c <= "Ｚ" or "ａ" <= c <= "ｚ"
+
+    for fact in sorted((f for f in m.facts if FIRM in (f["text"] or "")), key=lambda f: (trust(f), f["fact_ord"])):
+        text = re.sub(r"\s+", " ", fact["text"])
+        for at in (k for k in range(len(text)) if text.startswith(FIRM, k)):
+            fits = []
+            for form in m.firms:
+                begin = at - form.find(FIRM)
+                if begin >= 0 and text.startswith(form, begin) and (begin in (0, at) or not letter(text[begin - 1])):
+                    fits.append(form)
+            if fits:
+                return m.firms[max(fits, key=len)]
+    return None
 
 
 def metadata(ms: list[Member]) -> dict:

@@ -35,16 +35,19 @@ def test_histogram_edges(spark):
 
 
 def test_auditor_names(spark):
+    cover = ["有限責任 あずさ監査法人", "PricewaterhouseCoopers京都監査法人", "監査法人の名称：ひびき監査法人", "京都監査法人"]
     texts = {"<p>当社の会計監査人は監査法人トーマツ であり、監査法人の名称：監査法人トーマツ</p>": "監査法人トーマツ",
-             "会計監査人の名称　：　有限責任　あずさ監査法人": "有限責任　あずさ監査法人",
-             "x" * 60_000 + "、有限責任監査法人トーマツ": "有限責任監査法人トーマツ", "監査法人の名称": None,
-             "ひびき監査法人": "ひびき監査法人", "監査法人の名称：東京さくら監査法人": "東京さくら監査法人",
-             "当社の会計監査人は、ひびき監査法人であります。": "ひびき監査法人", "<td>さくら綜合監査法人</td>": "さくら綜合監査法人",
-             "また、その監査法人は、当社の監査法人であり、および監査法人": None, "なお、および東陽監査法人": "東陽監査法人",
-             "監査法人の名称：有限責任　あずさ監査法人": "有限責任　あずさ監査法人"}
-    facts = spark.createDataFrame([(str(i), 1, 1, "Note", t) for i, t in enumerate(texts)],
-                                  "doc_id string, file_ord int, fact_ord int, tag string, text string")
+             "会計監査人の名称　：　有限責任　あずさ監査法人": "有限責任 あずさ監査法人", "当社は有限責任あずさ監査法人と": "有限責任 あずさ監査法人",
+             "x" * 60_000 + "、監査法人トーマツの": "監査法人トーマツ", "監査法人の名称": None,
+             "当社の会計監査人は、ひびき監査法人であります。": "ひびき監査法人", "<td>監査法人の名称:さくら綜合監査法人（東京）</td>": "さくら綜合監査法人",
+             "当監査法人は、大手監査法人から独立した監査法人であり、前任監査法人": None, "当監査法人は京都監査法人": "京都監査法人",
+             "なお、PricewaterhouseCoopers京都監査法人は": "PricewaterhouseCoopers京都監査法人", "東西京都監査法人は": None}
+    facts = spark.createDataFrame(
+        [(str(i), 1, 1, "Note", t) for i, t in enumerate(texts)] + [(str(-1 - i), 1, 1, "AuditFirmDEI", t) for i, t in enumerate(cover)],
+        "doc_id string, file_ord int, fact_ord int, tag string, text string")
     got = {int(r.doc_id): r.raw for r in auditor.member_auditors(facts).collect()}
-    assert got == {i: raw for i, raw in enumerate(texts.values()) if raw}
+    assert {i: raw for i, raw in got.items() if i >= 0} == {i: raw for i, raw in enumerate(texts.values()) if raw}
+    assert [got[-1 - i] for i in range(4)] == [t.rpartition("：")[2] for t in cover]
+    assert auditor.member_auditors(facts.where("text = '監査法人の名称'")).collect() == []
     raw = spark.createDataFrame([("a", "A&amp;amp;B&apos;s監査法人")], "doc_id string, raw string")
     assert auditor.clean_auditor_names(raw).first().auditor == "A&amp;B's監査法人"
