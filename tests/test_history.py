@@ -194,3 +194,53 @@ def test_rule_effects_without_dropping_equal_the_performance(spark, folder):
     assert len(effects) == 32
     plain = {r.top_n: (r.cagr, r.sharpe, r.max_drawdown, r.win_rate) for r in jobs.performance_stats(spark, folder).collect()}
     assert {r.top_n: (r.cagr, r.sharpe, r.max_drawdown, r.win_rate) for r in effects if r.dropped_rule == "none"} == plain
+
+
+def test_filing_delay_trend(spark, folder):
+    rows = [r for r in jobs.ingest_filing_index(spark, folder).collect() if r.doc_type == "120"]
+    days = lambda r: (r.submit_ts.date() - r.period_end).days if r.submit_ts and r.period_end else None
+    want = {}
+    for r in rows:
+        before = [b for b in rows if r.period_end and b.code == r.code and b.period_end and b.period_end < r.period_end]
+        old = min((b for b in before if b.period_end == max(x.period_end for x in before)),
+                  key=lambda b: (b.submit_ts is None, b.submit_ts or dt.datetime.max, b.doc_id), default=None)
+        known = old and days(old)
+        want[r.doc_id] = (r.code, r.period_end, r.submit_ts and r.submit_ts.date(), days(r), old and old.doc_id, known,
+                          days(r) - known if None not in (days(r), known) else None)
+    assert {r.doc_id: tuple(r)[1:] for r in jobs.filing_delay_trend(spark, folder).collect()} == want
+
+
+def test_survivorship_gap(spark, folder):
+    from brute_force_model import price_features
+    bars = [r.asDict() for r in jobs.ingest_price_bars(spark, folder).collect()]
+    listed = {r.code for r in jobs.ingest_listings(spark, folder).collect()}
+    got = {r.as_of: r for r in jobs.survivorship_gap(spark, folder).collect()}
+    assert len(got) == 9
+    for as_of, exit_date in jobs.PERIODS:
+        codes = {b["code"] for b in bars if as_of < b["date"] <= exit_date}
+        returns = {code: f["actual_return"] for code, f in price_features(bars, as_of, exit_date, codes).items()}
+        kept = [r for code, r in returns.items() if code in listed]
+        row, mean = got[as_of], lambda x: sum(x) / len(x) if x else None
+        assert (row.n_all, row.n_survivors) == (len(returns), len(kept))
+        gap = None if not kept else 0.0 if len(kept) == len(returns) else mean(kept) - mean(list(returns.values()))
+        for a, b in ((row.return_all, mean(list(returns.values()))), (row.return_survivors, mean(kept)), (row.gap, gap)):
+            assert a == b or math.isclose(a, b, abs_tol=1e-12)
+
+
+def test_score_parts_and_vetted_picks(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    ranked = {(r.as_of, r.code): r for r in jobs.factor_screen(spark, folder).collect()}
+    parts = jobs.score_attribution(spark, folder).collect()
+    assert {(r.as_of, r.code) for r in parts} == set(ranked) and parts
+    for r in parts:
+        assert r["rank"] == ranked[r.as_of, r.code]["rank"] and sum(r[3:9]) == pytest.approx(r.total_score)
+    picks = {r.code: r for r in jobs.live_screen(spark, folder).collect()}
+    vetted = {r.code: r for r in jobs.vetted_picks(spark, folder).collect()}
+    history = {r.doc_id: r for r in jobs.risk_report_history(spark, folder).collect()}
+    listed = {r.doc_id: r.list_date for r in jobs.ingest_filing_index(spark, folder).collect()}
+    assert set(vetted) == set(picks) and vetted
+    for code, r in vetted.items():
+        assert (r["rank"], r.total_score) == (picks[code]["rank"], picks[code].total_score)
+        if r.doc_id:
+            assert listed[r.doc_id] <= jobs.LIVE_AS_OF
+            assert all(r[c] == history[r.doc_id][c] for c in ("auditor_category", *BACKTESTED))
