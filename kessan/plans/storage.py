@@ -19,6 +19,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 # What stored stages are computed by.
@@ -102,6 +103,60 @@ class FileSystem:
         return h.hexdigest()[:16]
 
 
+class Runs:
+    """A table that grows by batches and stays a bounded number of folders to read.
+
+    Each batch is a folder named by its number. Once FOLD batches lie side by side, their rows are
+    written again as one folder for the whole range, FOLD of those as one again, and so on, so a row
+    is rewritten a few times however long the table lives. Readers take the committed folders that
+    no larger committed one covers: they see a fold at once or not at all. Covered folders are never
+    deleted here; `covered` lists them for whoever cleans up. One writer at a time.
+    """
+
+    FOLD = 16
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.fs = spark, root.rstrip("/"), FileSystem(spark)
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        """First and last batch of every folder, the widest range first."""
+        names = [name.split("-") for name, is_dir, _, _ in self.fs.children(self.root) if is_dir and name[:1].isdigit()]
+        return sorted(((int(a), int(b)) for a, b in names), key=lambda r: (r[0] - r[1], r))
+
+    def _path(self, first: int, last: int) -> str:
+        return f"{self.root}/{first:09d}-{last:09d}"
+
+    def current(self) -> list[tuple[int, int]]:
+        """The ranges to read, in order."""
+        taken: list[tuple[int, int]] = []
+        for first, last in self._ranges():
+            if not any(a <= first and last <= b for a, b in taken) and self.fs.exists(f"{self._path(first, last)}/_SUCCESS"):
+                taken.append((first, last))
+        return sorted(taken)
+
+    def covered(self) -> list[str]:
+        """Folders that readers no longer take."""
+        current = self.current()
+        return [self._path(*r) for r in self._ranges() if r not in current and any(a <= r[0] and r[1] <= b for a, b in current)]
+
+    def read(self, schema: T.StructType, ranges: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+        paths = [self._path(*r) for r in (self.current() if ranges is None else ranges)]
+        if not paths:
+            return self.spark.createDataFrame(self.spark.sparkContext.emptyRDD(), schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def append(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a batch; `fold` reduces and lays out the rows of a batch, or of several together."""
+        number = 1 + max((last for _, last in self._ranges()), default=-1)
+        fold(rows).write.parquet(self._path(number, number))
+        while True:
+            tail = self.current()[-self.FOLD:]
+            sizes = {last - first for first, last in tail}
+            if len(tail) < self.FOLD or len(sizes) > 1:
+                return
+            fold(self.read(rows.schema, tail)).write.parquet(self._path(tail[0][0], tail[-1][1]))
+
+
 def params_key(params: dict | None) -> str:
     text = json.dumps(params or {}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:12]

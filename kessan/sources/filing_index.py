@@ -10,7 +10,8 @@ documents and funds without a security code.
 
 Because that reduction is associative, commutative and idempotent, a new
 batch is merged by *appending* its records: replaying a batch, or applying
-batches in any order or split, gives the same view. Nothing is rewritten.
+batches in any order or split, gives the same view. Neighbouring batches are
+folded into one now and then, which the view does not show either.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from kessan import schemas
 from kessan.functions.columns import iso_date, submit_timestamp
+from kessan.plans.storage import Runs
 
 VERSION_FIELDS = (
     "list_date", "list_ord", "edinet_code", "sec_code", "filer_name", "doc_type_code",
@@ -127,24 +129,26 @@ def ingest_filing_index(index_rows: DataFrame) -> DataFrame:
     return current_filings(index_rows)
 
 
+VERSION_SCHEMA = T.StructType([schemas.FILING_INDEX[c] for c in VERSION_COLUMNS])
+
+
+def _by_list_date(records: DataFrame) -> DataFrame:
+    """The newest version of each document, in files that each hold a contiguous range of list days, in order."""
+    return latest_versions(records).repartitionByRange("list_date").sortWithinPartitions("list_date")
+
+
 def write_versions(records: DataFrame, table_path: str) -> None:
-    """Append version records to the filings table, range-partitioned by list_date.
+    """Add the version records of a batch to the filings table (see ``Runs`` for how its files stay few).
 
-    Each write adds a few files, each holding a contiguous range of list
-    days in order, so a list-date window skips files by their statistics.
-    A folder per day would add a file per touched day on every batch.
+    A list-date window skips files by their statistics. A folder per day would add a file per touched
+    day on every batch.
     """
-    (latest_versions(records)
-     .repartitionByRange("list_date").sortWithinPartitions("list_date")
-     .write.mode("append")
-     .parquet(table_path))
+    Runs(records.sparkSession, table_path).append(records.select(*VERSION_COLUMNS), _by_list_date)
 
 
 def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
     """The version records of a stored filings table."""
-    schema = schemas.FILING_INDEX
-    fields = T.StructType([schema[c] for c in VERSION_COLUMNS])
-    return spark.read.schema(fields).parquet(table_path).select(*VERSION_COLUMNS)
+    return Runs(spark, table_path).read(VERSION_SCHEMA)
 
 
 def read_filings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -157,7 +161,7 @@ def merge_filing_batch(batch_rows: DataFrame, table_path: str) -> None:
 
     Documents first seen are inserted, refetched ones superseded by their
     latest version and withdrawn ones hidden, all by appending the batch's
-    version records; the table is never rebuilt, and a replayed batch
-    changes nothing in the view.
+    version records; the table is never rebuilt as a whole, and a replayed
+    batch changes nothing in the view.
     """
     write_versions(batch_rows, table_path)

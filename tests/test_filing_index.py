@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from kessan import schemas
+from kessan.plans.storage import Runs
 from kessan.sources import filing_index as fi
 
 D = dt.date
@@ -124,3 +128,20 @@ def test_listing_sheet_csv_round_trip(spark, scratch, data_root):
         want = [(r.code, r.name, r.market, r.sector33_code, r.sector33_en, r.sector33_ja, k)
                 for k, r in enumerate(rows, start=1)]
         assert got == want, name
+
+
+def test_many_batches_stay_few_folders(spark, scratch, monkeypatch):
+    """Folds leave the view as it is, stay out of sight until they are whole, and cover what they replace."""
+    monkeypatch.setattr(Runs, "FOLD", 3)
+    table, runs = f"{scratch}/filings", Runs(spark, f"{scratch}/filings")
+    schema = spark.range(0).selectExpr("'' as doc", "0 as n").schema
+    fold = lambda rows: rows.groupBy("doc").agg(F.max("n").alias("n")).coalesce(1)
+    for k in range(14):
+        runs.append(spark.createDataFrame([(f"d{k % 4}", k)], schema), fold)
+        newest = {f"d{i % 4}": i for i in range(k + 1)}
+        assert dict(map(tuple, fold(runs.read(schema)).collect())) == newest
+        assert len(runs.current()) <= 2 * 3
+    assert runs.current() == [(0, 8), (9, 11), (12, 12), (13, 13)]
+    assert len(runs.covered()) == 15
+    os.remove(f"{table}/000000000-000000008/_SUCCESS")  # as if that fold had been cut off
+    assert runs.current()[:3] == [(0, 2), (3, 5), (6, 8)] and dict(map(tuple, fold(runs.read(schema)).collect())) == newest

@@ -25,6 +25,9 @@ def _index_rows():
         # a late refetch withdraws C, so A is again the newest; B is refetched with a new time
         [row("C", T(2025, 9, 1, 9), code=None, status="1", day=D(2025, 6, 25)),
          row("B", T(2025, 9, 1, 9), code="56780", submit="2024-06-21 09:00")],
+        # one fetch of D, landed in two parts: the first lacks the code, the second the day
+        [row("D", T(2025, 9, 2, 9), code=None, day=D(2025, 7, 1), submit="2025-07-01 15:00")],
+        [row("D", T(2025, 9, 2, 9), code="56780", day=None, submit=None)],
     ]
 
 
@@ -52,9 +55,9 @@ def test_filing_streams_match_batch_after_restart(spark, scratch):
     everything = spark.createDataFrame([r for c in chunks for r in c], schemas.FILING_INDEX)
     batch = fl.latest_annual_filing(
         fl.annual_reports_in_window(fi.ingest_filing_index(everything), D(2025, 12, 31), 730), listings)
-    streamed = fstream.read_latest_annual_state(spark, state)
+    streamed = fstream.read_latest_annual_state(spark, state, listings, D(2025, 12, 31), 730)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-    assert {r.code: r.doc_id for r in streamed.collect()} == {"1234": "A", "5678": "B"}
+    assert {r.code: r.doc_id for r in streamed.collect()} == {"1234": "A", "5678": "D"}
     filings = fstream.read_filings_table(spark, table)
     assert sorted(map(tuple, filings.collect())) == sorted(map(tuple, fi.ingest_filing_index(everything).collect()))
 
