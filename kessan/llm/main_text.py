@@ -43,7 +43,11 @@ breadcrumbs pagination pager header masthead footer sidebar widget related recom
 reply replies respond disqus contentinfo complementary search form toolbar""".split())
 # Those of them that stand for readers' texts, which are often longer than the article.
 TALK_WORDS = frozenset("comment comments reply replies respond disqus".split())
-CONTENT_WORDS = frozenset("content main article post entry story body text page".split())
+# With one of these, a header is the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# Parts of a table whose end tags may be left out: what each ends when it begins.
+TABLE_PARTS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
+               **dict.fromkeys(("thead", "tbody", "tfoot"), ("td", "th", "tr", "thead", "tbody", "tfoot"))}
 
 
 @dataclass
@@ -79,6 +83,8 @@ class PageLines(HTMLParser):
             self.handle_data(" ")
         if tag == "a":
             self.links += 1
+        if tag in TABLE_PARTS:
+            self._end_table_parts(TABLE_PARTS[tag])
         if tag in CONTAINERS:
             number = len(self.names)
             self.names[number] = tag
@@ -88,6 +94,13 @@ class PageLines(HTMLParser):
             if words or tag in ASIDES:
                 self.marks[number] = bool(words & TALK_WORDS)
 
+    def _end_table_parts(self, names: tuple[str, ...]) -> None:
+        depth = len(self.open)
+        while depth and self.open[depth - 1][0] != "table":
+            depth -= 1
+            if self.open[depth][0] in names:
+                del self.open[depth:]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag in ("svg", "path"):  # only foreign elements close themselves
@@ -122,7 +135,7 @@ class PageLines(HTMLParser):
             return frozenset()
         words = {w for name, value in attrs if name in ("class", "id", "role") and value
                  for w in re.split(r"[^a-z]+", value.lower())}
-        return frozenset() if words & CONTENT_WORDS else ASIDE_WORDS & words
+        return ASIDE_WORDS & words - ({"header"} if words & ARTICLE_WORDS else set())
 
 
 def unmarked(page: PageLines, texts: list[str]) -> list[bool]:

@@ -1,5 +1,7 @@
 """Main text of made-up pages, each with the clutter that real pages have."""
 
+import time
+
 from kessan.llm.main_text import main_text, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
@@ -43,6 +45,23 @@ def test_marks_stay_where_the_body_is_elsewhere():
     assert main_text(f"<main>{BODY}<form><label>Mail</label></form></main>{CLUTTER[1]}") == TEXT
 
 
+def test_marks_in_compound_class_names():
+    for name in ("page-footer", "comment-body", "comment-content", "post-navigation", "sidebar-content", "main-menu", "related-articles"):
+        for page in (f"<article>{BODY}</article><div class='{name}'><p>Something else.</p></div>",
+                     f"<div class=content>{BODY}<div class='x {name}'><p>Something else, said in a few more words than that.</p></div></div>"):
+            assert main_text(page) == TEXT, name
+    assert main_text(f"<div class='page-content'><div class=entry-header><h1>Head</h1></div>{BODY}</div>") == "Head\n" + TEXT
+
+
+def test_table_parts_without_end_tags():
+    cells = [f"Cell {k} says a little more than nothing at all." for k in range(100_000)]
+    started = time.process_time()
+    text = main_text("<table><tbody><tr>" + "<tr>".join("<td>" + "<td>".join(cells[k:k + 10]) for k in range(0, len(cells), 10)) + "</table>")
+    assert text.split("\n") == cells and time.process_time() - started < 30
+    nested = main_text("<table><tr><td>One<table><tr><td>Two<td>Three</table>Four<td>Five</table>")
+    assert nested == "One\nTwo\nThree\nFour\nFive"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "just text &lt;b&gt; \U0001F600"), (3, "u", "<p>" * 3000 + "deep"),
             (4, "u", "<nav>only a menu</nav>"), (5, "u", "<p>unclosed <b>tags <script>x")]
