@@ -167,47 +167,52 @@ def occurrences(words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], phrases: Phrases, keep_text: bool) -> Iterator[pa.RecordBatch]:
-    for rows, data, at in text_slices(batches, limit=SHARD_BYTES):
-        words = find_words(data, at, LETTER_WORDS)
-        first, window = occurrences(words, phrases)
-        doc = np.searchsorted(words.offsets, first, "right") - 1
-        pair = np.unique(doc * max(1, len(phrases.lengths)) + window)
-        doc, which = pair // max(1, len(phrases.lengths)), pair % max(1, len(phrases.lengths))
-        owner, source = _expand(phrases.bounds[which], phrases.bounds[which + 1])
-        items = [set(x or ()) for x in rows.column("found_items").to_pylist()]
-        for d, i in zip(doc[source].tolist(), phrases.owners[owner].tolist(), strict=True):
-            items[d].add(phrases.items[i])
-        cover = np.zeros(len(words.hashes) + 1, np.int64)
-        np.add.at(cover, first, 1)
-        np.add.at(cover, first + phrases.lengths[window], -1)
-        hit = np.cumsum(cover)[:-1] > 0
-        spans = rows.column("word_spans").to_pylist()
-        touched = {d: None for d in words.owners()[hit].tolist()}
-        for k in range(rows.num_rows):
-            if k in touched:
-                own = np.zeros(words.offsets[k + 1] - words.offsets[k] + 2, np.int8)
-                own[1:-1] = hit[words.offsets[k]:words.offsets[k + 1]]
-                for a, b in spans[k] or ():
-                    own[a + 1:b + 1] = 1
-                edge = np.diff(own)
-                spans[k] = np.column_stack((np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))).tolist()
-        new = {"n_words": pa.array(words.counts(), pa.int64()),
-               "word_spans": pa.array([x or [] for x in spans], pa.list_(pa.list_(pa.int64()))),
-               "found_items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
-        keep = [c for c in rows.schema.names if c not in new and (keep_text or c != "text")]
-        yield pa.RecordBatch.from_arrays([rows.column(c) for c in keep] + list(new.values()), keep + list(new))
+    for shard in text_slices(batches, limit=SHARD_BYTES):
+        yield _scanned(*shard, phrases, keep_text)
+
+
+def _scanned(rows: pa.RecordBatch, data: np.ndarray, at: np.ndarray, phrases: Phrases, keep_text: bool) -> pa.RecordBatch:
+    words = find_words(data, at, LETTER_WORDS)
+    first, window = occurrences(words, phrases)
+    doc = np.searchsorted(words.offsets, first, "right") - 1
+    pair = np.unique(doc * max(1, len(phrases.lengths)) + window)
+    doc, which = pair // max(1, len(phrases.lengths)), pair % max(1, len(phrases.lengths))
+    owner, source = _expand(phrases.bounds[which], phrases.bounds[which + 1])
+    items = [set(x or ()) for x in rows.column("found_items").to_pylist()]
+    for d, i in zip(doc[source].tolist(), phrases.owners[owner].tolist(), strict=True):
+        items[d].add(phrases.items[i])
+    cover = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(cover, first, 1)
+    np.add.at(cover, first + phrases.lengths[window], -1)
+    hit = np.cumsum(cover)[:-1] > 0
+    spans = rows.column("word_spans").to_pylist()
+    touched = {d: None for d in words.owners()[hit].tolist()}
+    for k in range(rows.num_rows):
+        if k in touched:
+            own = np.zeros(words.offsets[k + 1] - words.offsets[k] + 2, np.int8)
+            own[1:-1] = hit[words.offsets[k]:words.offsets[k + 1]]
+            for a, b in spans[k] or ():
+                own[a + 1:b + 1] = 1
+            edge = np.diff(own)
+            spans[k] = np.column_stack((np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))).tolist()
+    new = {"n_words": pa.array(words.counts(), pa.int64()),
+           "word_spans": pa.array([x or [] for x in spans], pa.list_(pa.list_(pa.int64()))),
+           "found_items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
+    keep = [c for c in rows.schema.names if c not in new and (keep_text or c != "text")]
+    return pa.RecordBatch.from_arrays([rows.column(c) for c in keep] + list(new.values()), keep + list(new))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                            block_bytes: int = BLOCK_BYTES, keep_text: bool = False) -> DataFrame:
+                            block_bytes: int = BLOCK_BYTES, keep_text: bool = False, cut: bool = False) -> DataFrame:
     """Mark the words of `docs.text` that lie in a window of any benchmark item.
 
     `benchmark` has item_id and text. Adds n_words, word_spans (merged ranges
     [first, last + 1) of hit words) and found_items (sorted item ids), and drops the text
-    unless `keep_text`. Columns of `docs` under these three names are replaced. Benchmark
-    items go to the tasks in blocks of at most `block_bytes` (or one longer item), one pass
-    over the documents per block. A null text or item has no words; items with a null id
-    are skipped; repeated items count once. No shuffle: documents stay where they are.
+    unless `keep_text`. With `cut`, the text stays, each span in it a line break. Columns of
+    `docs` under these three names are replaced. Benchmark items go to the tasks in blocks of
+    at most `block_bytes` (or one longer item), one pass over the documents per block. A null
+    text or item has no words; items with a null id are skipped; repeated items count once.
+    No shuffle: documents stay where they are.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text")
@@ -219,10 +224,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) if blocks > 1 else items
         phrases = build_phrases([(r.item_id, r.text) for r in part.collect()], window)
-        text_stays = keep_text or block < blocks - 1
+        text_stays = keep_text or cut or block < blocks - 1
         names = [f for f in frame.schema.fields if text_stays or f.name != "text"]
         schema = frame.select(*[f"`{f.name}`" for f in names]).schema
-        frame = frame.mapInArrow(lambda b, p=phrases, t=text_stays: _scan(b, p, t), schema)
+        # The last scan cuts as well, so that a task holds one slice of text, not two.
+        finish = _cut if cut and block == blocks - 1 else iter
+        frame = frame.mapInArrow(lambda b, p=phrases, t=text_stays, f=finish: f(_scan(b, p, t)), schema)
     return frame
 
 
@@ -243,8 +250,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents with every hit word span replaced by a line break; all else stays as it was."""
-    found = find_benchmark_passages(docs, benchmark, window, keep_text=True)
-    return found.mapInArrow(_cut, found.schema)
+    return find_benchmark_passages(docs, benchmark, window, cut=True)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
