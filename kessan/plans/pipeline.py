@@ -187,7 +187,8 @@ class Pipeline:
         new = latest.join(parsed(done), ["doc_id", "fetched_at"], "left_anti") if done else latest
         if not done or not new.isEmpty():
             with _small_batches(self.spark):
-                (archives.shred_archives(archives.chosen_downloads(landed, new))
+                # Parsing takes far longer than moving the archives, and landed files may hold very many of them.
+                (archives.shred_archives(archives.chosen_downloads(landed, new).repartition("doc_id"))
                  .write.partitionBy("kind").parquet(f"{home}/batch={uuid.uuid4().hex}"))
             done = self.store.batches(home)
         known = parsed(done)
