@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from kessan.llm.arrays import SPACED_WORDS, find_words, shingles, text_slices
 from kessan.llm.components import connected_components
 from kessan.llm.ngram_join import group_links
-from kessan.llm.shared import free_shuffles, written
+from kessan.llm.shared import scratch_tables, written
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
@@ -80,9 +80,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     group = Window.partitionBy("signature")
     met = (bands.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
            .where("first < last").select("signature", "doc_id", "first"))
-    met = written(met, "met")
-    free_shuffles(docs.sparkSession)
-    groups = connected_components(group_links(docs.select("doc_id", "text"), met, SHINGLE_WORDS, percent))
+    with scratch_tables(docs.sparkSession) as keep:
+        links = group_links(docs.select("doc_id", "text"), keep(met, "met"), SHINGLE_WORDS, percent)
+    groups = connected_components(links)
     named = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
     return docs.select("doc_id").join(named, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
 
@@ -157,5 +157,4 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
 def fingerprint_report(docs: DataFrame) -> DataFrame:
     """Every document's comparison with an edited copy, and the group_id of its near-duplicates."""
     groups = written(near_duplicate_groups(docs).distinct(), "groups")
-    free_shuffles(docs.sparkSession)
     return compare_with_edits(docs).join(groups.where("doc_id is not null"), "doc_id", "left")

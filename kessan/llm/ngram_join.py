@@ -9,7 +9,7 @@ signature are compared by their real sets, and links join into components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import ceil, floor, log
 
@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from kessan.llm.arrays import SPACED_WORDS, find_words, mix, shingles, text_slices
 from kessan.llm.components import connected_components
-from kessan.llm.shared import free_shuffles, written
+from kessan.llm.shared import scratch_tables, written
 
 PARTS = 4      # parts in a group
 SPARE = 1      # parts of a group that may differ
@@ -31,6 +31,8 @@ BAND = 1.3     # ratio of the largest to the smallest set size in a band
 BUCKETS = 512  # counts per set that rule most unlike pairs out before their sets move
 SETS = "doc_id bigint, size bigint, counts binary, elements binary"
 
+Keep = Callable[[DataFrame, str], DataFrame]
+
 SUBSETS = np.array([[i not in out for i in range(PARTS)] for out in combinations(range(PARTS), SPARE)])
 
 
@@ -135,16 +137,38 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _extras(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many elements a set shares with its group's first one, and the elements that it has besides."""
+    for batch in batches:
+        sizes, shared, extra = [], [], []
+        for one, two in zip(batch.column("one"), batch.column("two"), strict=True):
+            one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
+            extra.append(np.setdiff1d(one, two, assume_unique=True).astype(np.int64))
+            sizes.append(len(one))
+            shared.append(len(one) - len(extra[-1]))
+        yield pa.RecordBatch.from_arrays([
+            batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64()),
+            pa.array(extra, pa.list_(pa.int64()))], ["doc_id", "first", "size", "shared", "extra"])
+
+
+def _side(sets: DataFrame, key: str, *columns: tuple[str, str]) -> DataFrame:
+    return sets.select(F.col("doc_id").alias(key), *[F.col(c).alias(n) for c, n in columns])
+
+
+def _with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """a and b with their elements, `one` and `two`."""
+    return (pairs.join(_side(sets, "b", ("elements", "two")), "b").join(_side(sets, "a", ("elements", "one")), "a")
+            .select("a", "b", "one", "two"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, keep: Keep, name: str) -> DataFrame:
     """a, b and whether their sets are similar enough, for distinct pairs of documents."""
-    side = lambda x, *columns: sets.select(F.col("doc_id").alias(x), *[F.col(c).alias(n) for c, n in columns])
-    counted = (pairs.join(side("b", ("counts", "two"), ("size", "size_two")), "b")
-               .join(side("a", ("counts", "one"), ("size", "size_one")), "a")
+    counted = (pairs.join(_side(sets, "b", ("counts", "two"), ("size", "size_two")), "b")
+               .join(_side(sets, "a", ("counts", "one"), ("size", "size_one")), "a")
                .select("a", "b", "one", "two", (F.col("size_one") + F.col("size_two")).alias("sizes")))
-    sifted = written(counted.mapInArrow(lambda x: _possible(x, percent), "a bigint, b bigint, possible boolean"), "sifted")
-    both = (sifted.where("possible").join(side("b", ("elements", "two")), "b")
-            .join(side("a", ("elements", "one")), "a").select("a", "b", "one", "two"))
-    compared = written(both.mapInArrow(lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), "compared")
+    sifted = keep(counted.mapInArrow(lambda x: _possible(x, percent), "a bigint, b bigint, possible boolean"), f"{name}-sifted")
+    compared = keep(_with_elements(sifted.where("possible"), sets).mapInArrow(
+        lambda x: _similar(x, percent), "a bigint, b bigint, linked boolean"), f"{name}-compared")
     return compared.union(sifted.where("not possible").select("a", "b", F.lit(False)))
 
 
@@ -154,15 +178,17 @@ def group_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, k
     All are compared with their group's first document; any that differ from it are compared with the
     rest of the group as well, where that could join two components.
     """
-    sets = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-                   .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
-    compared = _compared(groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
-                         sets, percent)
-    links = compared.where("linked").select("a", "b")
-    if known is not None:
-        links = known.union(links)
-    rest = _compared(_untested_pairs(groups, compared, connected_components(links)), sets, percent)
-    return links.union(rest.where("linked").select("a", "b"))
+    with scratch_tables(texts.sparkSession) as keep:
+        sets = keep(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+                    .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
+        firsts = groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+        compared = _compared(firsts, sets, percent, keep, "first")
+        links = compared.where("linked").select("a", "b")
+        if known is not None:
+            links = known.union(links)
+        untested = _untested_pairs(groups, connected_components(links), sets, percent, keep)
+        rest = _compared(untested, sets, percent, keep, "rest")
+        return written(links.union(rest.where("linked").select("a", "b")), "similar")
 
 
 def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -179,31 +205,53 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     signed = texts.mapInArrow(lambda b: _signed(b, words, percent), "doc_id bigint, signature bigint, copy_of bigint")
     group = Window.partitionBy(F.coalesce("signature", F.xxhash64("doc_id")), "copy_of")
     met = signed.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
-    met = written(met.where("copy_of is not null or first < last"), "met")
-    del signed
-    free_shuffles(docs.sparkSession)
-    copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-    groups = met.where("copy_of is null")
-    return group_links(texts, groups, words, percent, copies)
+    with scratch_tables(docs.sparkSession) as keep:
+        met = keep(met.where("copy_of is not null or first < last"), "met")
+        copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
+        return group_links(texts, met.where("copy_of is null"), words, percent, copies)
 
 
-def _untested_pairs(groups: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs within groups that may link two components: one of the pair differs from the group's first document.
+def _beyond_first(members: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
+    """For every member (doc_id, first): the set's size, how much of it the first one has, and how much else others have.
 
-    Groups of the same documents under several signatures count once.
+    `others` counts elements that the first set lacks but another set compared with the same one holds.
+    """
+    pairs = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    found = keep(_with_elements(pairs, sets).mapInArrow(
+        _extras, "doc_id bigint, first bigint, size bigint, shared bigint, extra array<bigint>"), "extras")
+    text = ["doc_id", "first", "version"]  # rows with one doc_id may differ in their text
+    found = found.withColumn("version", F.xxhash64("extra"))
+    alone = (found.select(*text, F.explode("extra").alias("element")).groupBy("first", "element")
+             .agg(*[F.min(c).alias(c) for c in ("doc_id", "version")], F.count(F.lit(1)).alias("n")).where("n = 1")
+             .groupBy(*text).agg(F.count(F.lit(1)).alias("alone")))
+    return (found.drop("extra").join(alone, text, "left")
+            .select("doc_id", "first", "size", "shared", F.expr("size - shared - coalesce(alone, 0)").alias("others")))
+
+
+def _untested_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Pairs within groups that may link two components, once all are compared with their group's first document.
+
+    Two sets can't share more of a third one than either does, nor more besides than either shares with
+    any other set. Pairs that this rules out are left out, which are nearly all where many documents are
+    separate edits of one text or have just a passage in common. Groups whose first documents are in one
+    component (`home`) count as one, with the smallest of these as the third set, so that a pair with
+    several signatures is met once.
     """
-    apart = groups.join(compared.where("not linked").select(F.col("a").alias("doc_id"), F.col("b").alias("first")),
-                        ["doc_id", "first"]).select("signature", "doc_id")
-    members = groups.join(apart.select("signature").distinct(), "signature").select("signature", "first", "doc_id")
-    same = members.groupBy("signature").agg(F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n"))
-    chosen = same.groupBy("h", "n").agg(F.min("signature").alias("signature")).where("n > 2").select("signature")
-    placed = (members.join(chosen, "signature").where("doc_id <> first")
-              .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    one = apart.join(placed, ["signature", "doc_id"]).select("signature", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    two = placed.select("signature", F.col("doc_id").alias("y"), F.col("component").alias("cy"))
-    return (one.join(two, "signature").where("cx <> cy")
-            .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    component = lambda key, name: components.select(F.col("node").alias(key), F.col("component").alias(name))
+    homes = (groups.select("first").distinct().join(component("first", "home"), "first", "left")
+             .select("first", F.coalesce("home", "first").alias("home")))
+    placed = keep(groups.where("doc_id <> first").select("first", "doc_id").distinct().join(homes, "first")
+                  .select("home", "doc_id").distinct().join(component("doc_id", "component"), "doc_id", "left")
+                  .select("home", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+    mixed = placed.groupBy("home").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("home")
+    placed = placed.join(mixed.join(homes, "home").groupBy("home").agg(F.min("first").alias("first")), "home")
+    placed = keep(placed.join(_beyond_first(placed, sets, keep), ["doc_id", "first"]), "rated")
+    side = lambda k: placed.select("home", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "size", "shared", "others")])
+    most = F.least("shared_x", "shared_y") + F.least("others_x", "others_y")
+    return (side("x").where("component_x <> home").join(side("y"), "home")
+            .where("component_x <> component_y and (component_y = home or doc_id_x > doc_id_y)")
+            .where(most * (100 + percent) >= percent * (F.col("size_x") + F.col("size_y")))
+            .select(F.greatest("doc_id_x", "doc_id_y").alias("a"), F.least("doc_id_x", "doc_id_y").alias("b")).distinct())
 
 
 def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:

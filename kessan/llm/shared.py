@@ -6,6 +6,8 @@ import gc
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,31 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like written() whose tables, and the shuffle files behind them, go when the block ends.
+
+    What is needed afterwards must be written before that by other means.
+    """
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    clean_up = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        before = spark.conf.get(clean_up, "false")
+        spark.conf.set(clean_up, "true")
+        try:
+            table.write.parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(clean_up, before)
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of plans that nothing refers to any more.
 
