@@ -29,7 +29,9 @@ EXTRA = 2      # groups beyond those that the proof needs; see signatures()
 BAND = 1.3     # ratio of the largest to the smallest set size in a band
 
 BUCKETS = 512  # counts per set that rule most unlike pairs out before their sets move
-SETS = "doc_id bigint, size bigint, counts binary, elements binary"
+LISTED = 300   # members of a home from which on the elements besides are listed
+OUTLINE = 16   # bits per element of a set's outline
+SETS = "doc_id bigint, size bigint, counts binary, outline binary, elements binary"
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
@@ -78,12 +80,26 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tup
         yield rows.column("doc_id").cast(pa.int64()), [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
+def outline(elements: np.ndarray) -> bytes:
+    """A bitmap that marks every element of a set, and by chance one in OUTLINE of all others."""
+    marks = np.zeros(OUTLINE * len(elements), np.uint8)
+    marks[elements % np.uint64(max(1, len(marks)))] = 1
+    return np.packbits(marks).tobytes()
+
+
+def outside(elements: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """The elements that an outline does not mark."""
+    marks = np.unpackbits(drawn)
+    return elements[marks[elements % np.uint64(len(marks))] == 0] if len(marks) else elements
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, words):
         counts = [np.minimum(np.bincount((x % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255) for x in sets]
         yield pa.RecordBatch.from_arrays([
             ids, pa.array([len(x) for x in sets], pa.int64()), pa.array([x.astype(np.uint8).tobytes() for x in counts], pa.binary()),
-            pa.array([x.tobytes() for x in sets], pa.binary())], ["doc_id", "size", "counts", "elements"])
+            pa.array([outline(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
+            ["doc_id", "size", "counts", "outline", "elements"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -137,15 +153,16 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
 
-def _extras(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many elements a set shares with its group's first one, and the elements that it has besides."""
+def _extras(batches: Iterator[pa.RecordBatch], listed: bool) -> Iterator[pa.RecordBatch]:
+    """How many elements of a set its group's outline marks and, if `listed`, the elements that it has besides."""
     for batch in batches:
         sizes, shared, extra = [], [], []
         for one, two in zip(batch.column("one"), batch.column("two"), strict=True):
-            one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-            extra.append(np.setdiff1d(one, two, assume_unique=True).astype(np.int64))
+            one = np.frombuffer(one.as_buffer(), np.uint64)
+            beyond = outside(one, np.frombuffer(two.as_buffer(), np.uint8))
             sizes.append(len(one))
-            shared.append(len(one) - len(extra[-1]))
+            shared.append(len(one) - len(beyond))
+            extra.append(beyond.astype(np.int64) if listed else None)
         yield pa.RecordBatch.from_arrays([
             batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(shared, pa.int64()),
             pa.array(extra, pa.list_(pa.int64()))], ["doc_id", "first", "size", "shared", "extra"])
@@ -155,9 +172,9 @@ def _side(sets: DataFrame, key: str, *columns: tuple[str, str]) -> DataFrame:
     return sets.select(F.col("doc_id").alias(key), *[F.col(c).alias(n) for c, n in columns])
 
 
-def _with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """a and b with their elements, `one` and `two`."""
-    return (pairs.join(_side(sets, "b", ("elements", "two")), "b").join(_side(sets, "a", ("elements", "one")), "a")
+def _with_elements(pairs: DataFrame, sets: DataFrame, second: str = "elements") -> DataFrame:
+    """a and b with the elements of a, `one`, and the elements or the outline of b, `two`."""
+    return (pairs.join(_side(sets, "b", (second, "two")), "b").join(_side(sets, "a", ("elements", "one")), "a")
             .select("a", "b", "one", "two"))
 
 
@@ -211,14 +228,19 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
         return group_links(texts, met.where("copy_of is null"), words, percent, copies)
 
 
+def _against_first(members: DataFrame, sets: DataFrame, listed: bool) -> DataFrame:
+    """Every member (doc_id, first) with its set's size and how much of it the first one's outline marks; see _extras()."""
+    pairs = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return _with_elements(pairs, sets, "outline").mapInArrow(
+        lambda x: _extras(x, listed), "doc_id bigint, first bigint, size bigint, shared bigint, extra array<bigint>")
+
+
 def _beyond_first(members: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
-    """For every member (doc_id, first): the set's size, how much of it the first one has, and how much else others have.
+    """For every member (doc_id, first): the set's size, how much of it the first one's outline marks, and how much else others have.
 
-    `others` counts elements that the first set lacks but another set compared with the same one holds.
+    `others` counts elements that the outline lacks but another set compared with the same one holds.
     """
-    pairs = members.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    found = keep(_with_elements(pairs, sets).mapInArrow(
-        _extras, "doc_id bigint, first bigint, size bigint, shared bigint, extra array<bigint>"), "extras")
+    found = keep(_against_first(members, sets, True), "extras")
     text = ["doc_id", "first", "version"]  # rows with one doc_id may differ in their text
     found = found.withColumn("version", F.xxhash64("extra"))
     alone = (found.select(*text, F.explode("extra").alias("element")).groupBy("first", "element")
@@ -228,11 +250,24 @@ def _beyond_first(members: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
             .select("doc_id", "first", "size", "shared", F.expr("size - shared - coalesce(alone, 0)").alias("others")))
 
 
+def _sides(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of homes twice, with _x and _y behind the names of all columns but `home`."""
+    return tuple(placed.select("home", *[F.col(c).alias(f"{c}_{k}") for c in placed.columns if c != "home"]) for k in "xy")
+
+
+def _may_match(percent: int) -> F.Column:
+    """Whether what two members share with their first one, and have besides, lets them be similar."""
+    most = F.least("shared_x", "shared_y") + F.least("others_x", "others_y")
+    return most * (100 + percent) >= percent * (F.col("size_x") + F.col("size_y"))
+
+
 def _untested_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """Pairs within groups that may link two components, once all are compared with their group's first document.
 
     Two sets can't share more of a third one than either does, nor more besides than either shares with
-    any other set. Pairs that this rules out are left out, which are nearly all where many documents are
+    any other set. This holds for any third set, so the outline of the group's first one serves as well, which
+    is smaller. In homes of up to LISTED members, the numbers of elements besides do; in larger ones, those
+    that no other member has are found and left out of them. Pairs that this rules out are left out, which are nearly all where many documents are
     separate edits of one text or have just a passage in common. Groups whose first documents are in one
     component (`home`) count as one, with the smallest of these as the third set, so that a pair with
     several signatures is met once.
@@ -245,12 +280,14 @@ def _untested_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, p
                   .select("home", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
     mixed = placed.groupBy("home").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("home")
     placed = placed.join(mixed.join(homes, "home").groupBy("home").agg(F.min("first").alias("first")), "home")
-    placed = keep(placed.join(_beyond_first(placed, sets, keep), ["doc_id", "first"]), "rated")
-    side = lambda k: placed.select("home", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "size", "shared", "others")])
-    most = F.least("shared_x", "shared_y") + F.least("others_x", "others_y")
-    return (side("x").where("component_x <> home").join(side("y"), "home")
-            .where("component_x <> component_y and (component_y = home or doc_id_x > doc_id_y)")
-            .where(most * (100 + percent) >= percent * (F.col("size_x") + F.col("size_y")))
+    rated = keep(placed.join(_against_first(placed, sets, False), ["doc_id", "first"])
+                 .select(*placed.columns, "size", "shared", F.expr("size - shared").alias("others")), "rated")
+    large = rated.groupBy("home").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LISTED).select("home")
+    members = keep(rated.join(large, "home", "left_semi").select(*placed.columns).distinct(), "members")
+    bounded = members.join(_beyond_first(members, sets, keep), ["doc_id", "first"])
+    x, y = _sides(keep(rated.join(large, "home", "left_anti").unionByName(bounded), "bounded"))
+    return (x.where("component_x <> home").join(y, "home")
+            .where("component_x <> component_y and (component_y = home or doc_id_x > doc_id_y)").where(_may_match(percent))
             .select(F.greatest("doc_id_x", "doc_id_y").alias("a"), F.least("doc_id_x", "doc_id_y").alias("b")).distinct())
 
 

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
+from kessan.llm import ngram_join
 from kessan.llm.components import connected_components
-from kessan.llm.ngram_join import one_of_each, signatures, similarity_components
+from kessan.llm.ngram_join import one_of_each, outline, outside, signatures, similarity_components
 
 
 def shingle_set(text, size=4):
@@ -39,6 +40,15 @@ def test_similar_sets_share_a_signature():
             assert set(signatures(np.unique(a), percent)) & set(signatures(np.unique(b), percent))
 
 
+def test_outlines_are_small_and_miss_no_element():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 5000):
+        own, others = rng.integers(0, 1 << 63, size, np.uint64), rng.integers(0, 1 << 63, 4000, np.uint64)
+        drawn = np.frombuffer(outline(own), np.uint8)
+        assert drawn.nbytes * 4 == own.nbytes
+        assert not len(outside(own, drawn)) and len(outside(others, drawn)) > 3500
+
+
 def test_components_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(11)
     rows = []
@@ -58,6 +68,16 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert similarity_components(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_edits_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LISTED", 5)
+    rng = random.Random(7)
+    base = [f"w{rng.randrange(9000)}" for _ in range(300)]
+    rows = [(k, " ".join(edit(rng, base, 0.03))) for k in range(25)]
+    rows += [(100 + k, " ".join(edit(rng, text.split(), 0.005))) for k, (_, text) in enumerate(rows[::5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in similarity_components(docs).select("doc_id", "n_shingles", "component_id").collect()} == plain_components(rows)
+
+
 def test_long_chains_join(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
