@@ -1,16 +1,14 @@
 """Link documents whose word n-gram sets have a high Jaccard similarity, exactly.
 
-PartEnum: two sets that are similar enough differ in at most k elements, where k
-follows from their sizes. The elements' domain is split into groups of parts so
-that in some group at most SPARE parts differ; a signature for every way to leave
-SPARE parts out then makes such sets share at least one. Documents that share a
+Two sets that are similar enough differ in at most k elements, where k follows from
+their sizes. The elements' domain is split into more than k parts, each with a
+signature of its elements, so such sets share at least one. Documents that share a
 signature are compared by their real sets, and links join into components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 from math import ceil, floor, log
 
 import numpy as np
@@ -23,20 +21,17 @@ from kessan.llm.arrays import SPACED_WORDS, find_words, mix, shingles, text_slic
 from kessan.llm.components import connected_components
 from kessan.llm.shared import scratch_tables, written
 
-PARTS = 4      # parts in a group
-SPARE = 1      # parts of a group that may differ
-EXTRA = 2      # groups beyond those that the proof needs; see signatures()
+EXTRA = 14     # parts beyond those that the proof needs, besides a quarter of these; see signatures_by_band()
 BAND = 1.3     # ratio of the largest to the smallest set size in a band
 
 BUCKETS = 512  # counts per set that rule most unlike pairs out before their sets move
 LISTED = 300   # members of a home from which on the elements besides are listed
 OUTLINE = 16   # bits per element of a set's outline
-SETS = "doc_id bigint, size bigint, counts binary, outline binary, elements binary"
+MARKS = 16     # 64-bit numbers that hold the parities of a set's counts; see _may_differ_little()
+SETS = "doc_id bigint, size bigint, marks array<bigint>, counts binary, outline binary, elements binary"
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
-SUBSETS = np.array([[i not in out for i in range(PARTS)] for out in combinations(range(PARTS), SPARE)])
-
 
 def _bands(size: int, percent: int) -> list[int]:
     """The size bands in which a set looks for partners: its own and, if it may match larger sets there, the next."""
@@ -44,33 +39,30 @@ def _bands(size: int, percent: int) -> list[int]:
     return [band, band + 1] if size * 100 >= percent * BAND ** (band + 1) * 0.999999 else [band]
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set of 64-bit hashes; sets with |A & B| / |A | B| >= percent / 100 share one.
+def signatures_by_band(elements: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Signatures of one set of 64-bit hashes, and how many of them any set shares with |A & B| / |A | B| >= percent / 100.
 
     In band b the larger set has at most BAND ** (b + 1) elements, which bounds the difference k of two
-    matching sets. At most k // (SPARE + 1) groups have more than SPARE differing parts, so at least
-    1 + EXTRA groups agree in all but SPARE parts. A signature without elements says nothing and would
-    meet those of all other documents, so it is left out unless more than EXTRA groups of this set have one:
-    with fewer, a group remains in which the shared signature has elements.
+    matching sets. At most k parts differ, so all parts beyond k agree. A signature without elements says
+    nothing and would meet those of all other documents, so it is left out where enough others remain for
+    one to be shared.
     """
-    found = []
     for band in _bands(len(elements), percent):
         most = floor(BAND ** (band + 1) + 1e-6)
         differ = 2 * most * (100 - percent) // (100 + percent)
-        groups = differ // (SPARE + 1) + 1 + EXTRA if differ else 1
+        agree = 1 + EXTRA + differ // 4 if differ else 1
         own = mix(elements + np.uint64(band))
-        part = (own >> np.uint64(40)).astype(np.int64) % (groups * PARTS)
-        sums, sizes = np.zeros(groups * PARTS, np.uint64), np.bincount(part, minlength=groups * PARTS)
+        part = (own >> np.uint64(40)).astype(np.int64) % (differ + agree)
+        sums, sizes = np.zeros(differ + agree, np.uint64), np.bincount(part, minlength=differ + agree)
         np.add.at(sums, part, own)
-        sums, sizes = mix(sums + sizes.astype(np.uint64)).reshape(groups, PARTS), sizes.reshape(groups, PARTS)
-        held = np.stack([sizes[:, kept].sum(1) for kept in SUBSETS], 1)
-        place = np.arange(groups * len(SUBSETS), dtype=np.uint64).reshape(groups, -1) + np.uint64(band << 40)
-        factors = np.arange(3, 3 + 2 * PARTS, 2, dtype=np.uint64)
-        total = np.stack([(sums[:, kept] * factors[kept]).sum(1, dtype=np.uint64) for kept in SUBSETS], 1)
-        empty = held == 0
-        use = np.ones_like(empty) if empty.any(1).sum() > EXTRA else ~empty
-        found.append(mix(total ^ mix(place))[use])
-    return np.concatenate(found).astype(np.int64)
+        found = mix(mix(sums + sizes.astype(np.uint64)) ^ mix(np.arange(differ + agree, dtype=np.uint64) + np.uint64(band << 40)))
+        empty = int((sizes == 0).sum())
+        yield (found[sizes > 0].astype(np.int64), agree - empty) if empty < agree else (found.astype(np.int64), 1)
+
+
+def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+    """All signatures of one set; sets with |A & B| / |A | B| >= percent / 100 share one."""
+    return np.concatenate([found for found, _ in signatures_by_band(elements, percent)])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -93,13 +85,20 @@ def outside(elements: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     return elements[marks[elements % np.uint64(len(marks))] == 0] if len(marks) else elements
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Whether the number of elements in each of 64 * MARKS buckets is odd, as MARKS numbers of 64 bits."""
+    counts = np.bincount((elements % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, words):
         counts = [np.minimum(np.bincount((x % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255) for x in sets]
         yield pa.RecordBatch.from_arrays([
-            ids, pa.array([len(x) for x in sets], pa.int64()), pa.array([x.astype(np.uint8).tobytes() for x in counts], pa.binary()),
+            ids, pa.array([len(x) for x in sets], pa.int64()), pa.array([parities(x) for x in sets], pa.list_(pa.int64())),
+            pa.array([x.astype(np.uint8).tobytes() for x in counts], pa.binary()),
             pa.array([outline(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-            ["doc_id", "size", "counts", "outline", "elements"])
+            ["doc_id", "size", "marks", "counts", "outline", "elements"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -111,24 +110,26 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
     """Signature rows; a copy of an earlier document of the task has one row with that document instead."""
     seen: dict[bytes, int] = {}
     for ids, sets in _shingle_sets(batches, words):
-        owners, keys, copies = [], [np.zeros(0, np.int64)], []
+        owners, keys, copies = [], [np.zeros(0, np.int64)], []  # owners: document, signatures, how many of them similar ones share
         for doc, elements in zip(ids.to_pylist(), sets, strict=True):
             if doc is None or not len(elements):
                 continue
             digest = b"".join(mix(elements ^ np.uint64(salt)).sum(dtype=np.uint64).tobytes() for salt in (0, 1))
             first = seen.setdefault(digest, doc)
             if first == doc:
-                keys.append(signatures(elements, percent))
-                owners.append((doc, len(keys[-1])))
+                for found, least in signatures_by_band(elements, percent):
+                    keys.append(found)
+                    owners.append((doc, len(found), least))
             else:
                 copies.append((doc, first))
         keys = np.concatenate(keys)
-        docs = np.repeat(np.array([d for d, _ in owners], np.int64), [n for _, n in owners])
+        docs, least = (np.repeat(np.array([x[k] for x in owners], np.int64), np.array([x[1] for x in owners], np.int64)) for k in (0, 2))
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate((docs, np.array([d for d, _ in copies], np.int64)))),
             pa.concat_arrays([pa.array(keys), pa.nulls(len(copies), pa.int64())]),
-            pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array([f for _, f in copies], pa.int64())])],
-            ["doc_id", "signature", "copy_of"])
+            pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array([f for _, f in copies], pa.int64())]),
+            pa.concat_arrays([pa.array(least), pa.nulls(len(copies), pa.int64())])],
+            ["doc_id", "signature", "copy_of", "least"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -215,17 +216,21 @@ def similarity_links(docs: DataFrame, words: int = 4, percent: int = 85) -> Data
     union. Every component of similar documents is connected by the returned links; copies are not
     expanded into all pairs. In a group with one signature, all are compared with its first document;
     any that differ from it are compared with the rest of the group as well, where that could join two
-    components. Documents without words or without a doc_id link with none; rows with one doc_id
+    components. Documents that share fewer signatures with all others than similar ones must are left out
+    before that. Documents without words or without a doc_id link with none; rows with one doc_id
     count as one document.
     """
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInArrow(lambda b: _signed(b, words, percent), "doc_id bigint, signature bigint, copy_of bigint")
+    signed = texts.mapInArrow(lambda b: _signed(b, words, percent), "doc_id bigint, signature bigint, copy_of bigint, least bigint")
     group = Window.partitionBy(F.coalesce("signature", F.xxhash64("doc_id")), "copy_of")
-    met = signed.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
+    meet = lambda rows: rows.withColumns({"first": F.min("doc_id").over(group), "last": F.max("doc_id").over(group)})
     with scratch_tables(docs.sparkSession) as keep:
-        met = keep(met.where("copy_of is not null or first < last"), "met")
+        met = keep(meet(signed).where("copy_of is not null or first < last").drop("first", "last"), "met")
         copies = met.where("copy_of is not null").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-        return group_links(texts, met.where("copy_of is null"), words, percent, copies)
+        enough = met.groupBy("doc_id", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("doc_id", "least")
+        groups = keep(meet(met.where("copy_of is null").join(enough, ["doc_id", "least"], "left_semi")).where("first < last")
+                      .select("signature", "doc_id", "first"), "groups")
+        return group_links(texts, groups, words, percent, copies)
 
 
 def _against_first(members: DataFrame, sets: DataFrame, listed: bool) -> DataFrame:
@@ -261,9 +266,26 @@ def _may_match(percent: int) -> F.Column:
     return most * (100 + percent) >= percent * (F.col("size_x") + F.col("size_y"))
 
 
+def _may_differ_little(percent: int) -> F.Column:
+    """Whether sizes and parities of two members let them be similar: every element that only one has changes one parity."""
+    differ = sum((F.bit_count(F.col("marks_x")[k].bitwiseXOR(F.col("marks_y")[k])) for k in range(1, MARKS)),
+                 F.bit_count(F.col("marks_x")[0].bitwiseXOR(F.col("marks_y")[0])))
+    most = (F.col("size_x") + F.col("size_y")) * (100 - percent)
+    return (F.abs(F.col("size_x") - F.col("size_y")) * (100 + percent) <= most) & (differ * (100 + percent) <= most)
+
+
+def _with_partners(placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The members of homes that may be similar, by their parities, to a member of another component."""
+    x, y = _sides(placed.join(marks, "doc_id"))
+    y = y.withColumnRenamed("home", "home_y")
+    found = x.join(y, (F.col("home") == F.col("home_y")) & (F.col("component_x") != F.col("component_y")) & _may_differ_little(percent), "left_semi")
+    return found.select("home", *[F.col(f"{c}_x").alias(c) for c in placed.columns if c != "home"]).distinct()
+
+
 def _untested_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """Pairs within groups that may link two components, once all are compared with their group's first document.
 
+    Members whose parities rule out all others of their home go first, before any set moves.
     Two sets can't share more of a third one than either does, nor more besides than either shares with
     any other set. This holds for any third set, so the outline of the group's first one serves as well, which
     is smaller. In homes of up to LISTED members, the numbers of elements besides do; in larger ones, those
@@ -280,14 +302,17 @@ def _untested_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, p
                   .select("home", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
     mixed = placed.groupBy("home").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("home")
     placed = placed.join(mixed.join(homes, "home").groupBy("home").agg(F.min("first").alias("first")), "home")
+    marks = sets.select("doc_id", "size", "marks")
+    placed = keep(_with_partners(placed, marks, percent), "partners")
     rated = keep(placed.join(_against_first(placed, sets, False), ["doc_id", "first"])
                  .select(*placed.columns, "size", "shared", F.expr("size - shared").alias("others")), "rated")
     large = rated.groupBy("home").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LISTED).select("home")
     members = keep(rated.join(large, "home", "left_semi").select(*placed.columns).distinct(), "members")
     bounded = members.join(_beyond_first(members, sets, keep), ["doc_id", "first"])
-    x, y = _sides(keep(rated.join(large, "home", "left_anti").unionByName(bounded), "bounded"))
+    bounded = rated.join(large, "home", "left_anti").unionByName(bounded)
+    x, y = _sides(keep(bounded.join(marks.select("doc_id", "marks"), "doc_id"), "bounded"))
     return (x.where("component_x <> home").join(y, "home")
-            .where("component_x <> component_y and (component_y = home or doc_id_x > doc_id_y)").where(_may_match(percent))
+            .where("component_x <> component_y and (component_y = home or doc_id_x > doc_id_y)").where(_may_match(percent)).where(_may_differ_little(percent))
             .select(F.greatest("doc_id_x", "doc_id_y").alias("a"), F.least("doc_id_x", "doc_id_y").alias("b")).distinct())
 
 

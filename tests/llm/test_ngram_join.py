@@ -1,12 +1,14 @@
 """Similarity components against a comparison of all pairs, and the signatures' guarantee."""
 
 import random
+from contextlib import contextmanager
 
 import numpy as np
 
 from kessan.llm import ngram_join
 from kessan.llm.components import connected_components
-from kessan.llm.ngram_join import one_of_each, outline, outside, signatures, similarity_components
+from kessan.llm.ngram_join import one_of_each, outline, outside, signatures, signatures_by_band, similarity_components
+from kessan.llm.shared import scratch_tables
 
 
 def shingle_set(text, size=4):
@@ -40,6 +42,39 @@ def test_similar_sets_share_a_signature():
             assert set(signatures(np.unique(a), percent)) & set(signatures(np.unique(b), percent))
 
 
+def test_similar_sets_share_as_many_signatures_as_promised():
+    rng = np.random.default_rng(3)
+    for _ in range(1500):
+        size, percent = int(rng.choice([2, 7, 12, 30, 90, 400])), int(rng.choice([80, 85]))
+        a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        more = rng.integers(0, 1 << 63, int(rng.integers(0, size * (100 - percent) // percent + 1)), np.uint64)
+        b = np.unique(np.concatenate((a, more)))
+        one, two = list(signatures_by_band(a, percent)), list(signatures_by_band(b, percent))
+        assert any(len(np.intersect1d(x, y)) >= max(n, m) for x, n in one for y, m in two)
+
+
+def test_few_pairs_of_a_group_with_a_common_passage_are_compared(spark, monkeypatch):
+    compared = {}
+
+    @contextmanager
+    def counting(session):
+        with scratch_tables(session) as keep:
+            def count(table, name):
+                kept = keep(table, name)
+                compared[name] = kept.count()
+                return kept
+            yield count
+
+    monkeypatch.setattr(ngram_join, "scratch_tables", counting)
+    rng = random.Random(9)
+    passage = [f"w{rng.randrange(9000)}" for _ in range(120)]
+    rows = [(k, " ".join(passage + [f"x{rng.randrange(10 ** 6)}" for _ in range(60)])) for k in range(60)]
+    rows += [(100 + k, f"{text} end") for k, text in rows[:5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in similarity_components(docs).select("doc_id", "n_shingles", "component_id").collect()} == plain_components(rows)
+    assert compared["rest-sifted"] < len(rows)
+
+
 def test_outlines_are_small_and_miss_no_element():
     rng = np.random.default_rng(5)
     for size in (0, 1, 30, 5000):
