@@ -98,10 +98,10 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = fingerprints_of(texts)
         own, edited, following = (prints[[row[k] for row in pending]] for k in (3, 4, 5))
         same = lambda x: pa.array((own == x).mean(1))
-        hexes = lambda x: pa.array([row.tobytes().hex() for row in x])
+        raw = lambda x: pa.array([row.tobytes() for row in x], pa.binary())
         return pa.RecordBatch.from_arrays([
             pa.array([row[0] for row in pending], pa.int64()), pa.array([row[1] for row in pending], pa.int64()),
-            pa.array([row[2] for row in pending]), hexes(own), hexes(edited), same(edited), same(following)],
+            pa.array([row[2] for row in pending]), raw(own), raw(edited), same(edited), same(following)],
             ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     for batch in batches:
@@ -127,6 +127,10 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
+def _in_hex(compared: DataFrame) -> DataFrame:
+    return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
 def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprint every document, and an edited copy whose second half is the next document's beginning.
 
@@ -136,6 +140,11 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     to the edited copy's and to the next document's. Texts move once, into `parts` ranges of ids
     (twice the shuffle partitions by default); of each range, only the first document is copied.
     """
+    return _in_hex(_compare_with_edits(docs, parts))
+
+
+def _compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
+    """As compare_with_edits(), with fingerprints as bytes, which take half the room in a shuffle."""
     spark = docs.sparkSession
     parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
@@ -150,11 +159,11 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
         above[key].isNotNull(), F.struct(above[key].alias("part"), F.lit(True).alias("tail")))))
     rows = docs.select(F.explode(places).alias("x"), "doc_id", "text").select("x.part", "x.tail", "doc_id", "text")
     ordered = rows.repartition("part").sortWithinPartitions("part", "tail", F.col("doc_id").desc_nulls_last(), "text")
-    return ordered.mapInArrow(_edited, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                              "edited_fingerprint string, near_edited double, near_next double")
+    return ordered.mapInArrow(_edited, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, "
+                              "edited_fingerprint binary, near_edited double, near_next double")
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:
     """Every document's comparison with an edited copy, and the group_id of its near-duplicates."""
     groups = written(near_duplicate_groups(docs).distinct(), "groups")
-    return compare_with_edits(docs).join(groups.where("doc_id is not null"), "doc_id", "left")
+    return _in_hex(_compare_with_edits(docs).join(groups.where("doc_id is not null"), "doc_id", "left"))
