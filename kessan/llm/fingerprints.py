@@ -88,8 +88,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come part by part, each part in descending order with the first row of the next part at its end."""
-    pending: list[tuple] = []  # document, its length, its edited text, and the next document's fingerprint's place
+    """Rows come part by part, each part in descending order with the first row of the next part at its end.
+
+    A row with a group_id has no text; it names the group of the documents that follow with the same doc_id.
+    """
+    pending: list[tuple] = []  # document, its length, its edited text, its, that text's and the next document's fingerprint's place, its group
+    named: tuple = (None, None)
     texts: list[str] = []
     last: tuple | None = None
     held = 0
@@ -101,28 +105,33 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = lambda x: pa.array([row.tobytes() for row in x], pa.binary())
         return pa.RecordBatch.from_arrays([
             pa.array([row[0] for row in pending], pa.int64()), pa.array([row[1] for row in pending], pa.int64()),
-            pa.array([row[2] for row in pending]), raw(own), raw(edited), same(edited), same(following)],
-            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            pa.array([row[2] for row in pending]), raw(own), raw(edited), same(edited), same(following),
+            pa.array([row[6] for row in pending], pa.int64())],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "group_id"])
 
     for batch in batches:
-        for part, tail, doc, text in zip(*(batch.column(k) for k in range(4)), strict=True):
-            part, tail, doc, text = part.as_py(), tail.as_py(), doc.as_py(), text.as_py() or ""
+        for part, tail, doc, text, group in zip(*(batch.column(k) for k in range(5)), strict=True):
+            part, tail, doc, text, group = part.as_py(), tail.as_py(), doc.as_py(), text.as_py() or "", group.as_py()
+            if group is not None:
+                named = (doc, group)
+                continue
+            group = named[1] if doc == named[0] else doc
             if last is not None and last[0] == part and not last[1]:
-                _, _, before, whole, place = last
+                _, _, before, whole, place, its_group = last
                 half = len(whole) // 2
                 edited = whole[:len(whole) - half] + text[:half]
-                pending.append((before, len(whole), hashlib.sha256(edited.encode()).hexdigest(), place, len(texts), len(texts) + 1))
+                pending.append((before, len(whole), hashlib.sha256(edited.encode()).hexdigest(), place, len(texts), len(texts) + 1, its_group))
                 texts += [edited, text]
                 place = len(texts) - 1
             else:
                 place = len(texts)
                 texts.append(text)
             held += 2 * len(text)
-            last = (part, tail, doc, text, place)
+            last = (part, tail, doc, text, place, group)
             if held > 1 << 20 and pending:
                 yield close()
                 pending, texts, held = [], [text], 0
-                last = (part, tail, doc, text, 0)
+                last = (part, tail, doc, text, 0, group)
     if pending:
         yield close()
 
@@ -140,11 +149,14 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
     to the edited copy's and to the next document's. Texts move once, into `parts` ranges of ids
     (twice the shuffle partitions by default); of each range, only the first document is copied.
     """
-    return _in_hex(_compare_with_edits(docs, parts))
+    return _compare_with_edits(docs, parts).drop("group_id")
 
 
-def _compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """As compare_with_edits(), with fingerprints as bytes, which take half the room in a shuffle."""
+def _compare_with_edits(docs: DataFrame, parts: int | None = None, groups: DataFrame | None = None) -> DataFrame:
+    """As compare_with_edits(), with the group_id of each document: from `groups` (doc_id, group_id), else its doc_id.
+
+    Groups travel with the texts, so that fingerprints need not move to meet them.
+    """
     spark = docs.sparkSession
     parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
@@ -157,13 +169,17 @@ def _compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
         ends) else F.create_map().cast("map<bigint,int>")
     places = F.array_compact(F.array(F.struct(part.alias("part"), F.lit(False).alias("tail")), F.when(
         above[key].isNotNull(), F.struct(above[key].alias("part"), F.lit(True).alias("tail")))))
-    rows = docs.select(F.explode(places).alias("x"), "doc_id", "text").select("x.part", "x.tail", "doc_id", "text")
-    ordered = rows.repartition("part").sortWithinPartitions("part", "tail", F.col("doc_id").desc_nulls_last(), "text")
-    return ordered.mapInArrow(_edited, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, "
-                              "edited_fingerprint binary, near_edited double, near_next double")
+    rows = docs.select(F.explode(places).alias("x"), "doc_id", "text").select(
+        "x.part", "x.tail", "doc_id", "text", F.lit(None).cast("long").alias("group_id"))
+    if groups is not None:
+        rows = rows.union(groups.select(part, F.lit(False), "doc_id", F.lit(None), "group_id"))
+    ordered = rows.repartition("part").sortWithinPartitions(
+        "part", "tail", F.col("doc_id").desc_nulls_last(), F.col("group_id").desc_nulls_last(), "text")
+    return _in_hex(ordered.mapInArrow(_edited, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, "
+                                      "edited_fingerprint binary, near_edited double, near_next double, group_id bigint"))
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:
     """Every document's comparison with an edited copy, and the group_id of its near-duplicates."""
-    groups = written(near_duplicate_groups(docs).distinct(), "groups")
-    return _in_hex(_compare_with_edits(docs).join(groups.where("doc_id is not null"), "doc_id", "left"))
+    groups = written(near_duplicate_groups(docs).where("doc_id <> group_id").distinct(), "groups")
+    return _compare_with_edits(docs, groups=groups)

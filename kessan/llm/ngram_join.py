@@ -27,6 +27,7 @@ BAND = 1.3     # ratio of the largest to the smallest set size in a band
 BUCKETS = 512  # counts per set that rule most unlike pairs out before their sets move
 LISTED = 300   # members of a home from which on the elements besides are listed
 OUTLINE = 16   # bits per element of a set's outline
+MOST_PLACES = 1 << 28  # bits of the map of wanted documents: 32 MB; see _places()
 MARKS = 16     # 64-bit numbers that hold the parities of a set's counts; see _may_differ_little()
 SETS = "doc_id bigint, size bigint, marks array<bigint>, counts binary, outline binary, elements binary"
 
@@ -91,6 +92,28 @@ def parities(elements: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def _places(ids: DataFrame) -> tuple[np.ndarray, Callable[[str], F.Column]]:
+    """A bitmap of hashed doc_ids, and a column's places in it. Some other ids share a place with these.
+
+    It has 64 to 128 bits for each id up to MOST_PLACES, so a task can hold it however many ids there are.
+    """
+    size = min(MOST_PLACES, max(1 << 15, 1 << (64 * ids.count()).bit_length()))
+    place = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(size))
+    number = place("doc_id") + 1  # Spark counts the bits of a bitmap from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    marked = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, bits in parts.collect():
+        marked[part - 1] = np.frombuffer(bits, np.uint8)
+    return marked.reshape(-1), place
+
+
+def _wanted(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose `place` is marked."""
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        yield batch.filter(pa.array((marked[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, words):
         counts = [np.minimum(np.bincount((x % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255) for x in sets]
@@ -194,11 +217,13 @@ def group_links(texts: DataFrame, groups: DataFrame, words: int, percent: int, k
     """Links that connect the similar documents within groups (signature, doc_id, first), besides the `known` ones.
 
     All are compared with their group's first document; any that differ from it are compared with the
-    rest of the group as well, where that could join two components.
+    rest of the group as well, where that could join two components. Texts stay where they are: a bitmap
+    says which are in groups, and the few others that it lets through only take room.
     """
     with scratch_tables(texts.sparkSession) as keep:
-        sets = keep(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-                    .mapInArrow(lambda b: _sets(b, words), SETS), "sets")
+        marked, place = _places(groups.select("doc_id").distinct())
+        sets = keep(texts.select("doc_id", "text", place("doc_id").alias("place"))
+                    .mapInArrow(lambda b: _sets(_wanted(b, marked), words), SETS), "sets")
         firsts = groups.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
         compared = _compared(firsts, sets, percent, keep, "first")
         links = compared.where("linked").select("a", "b")

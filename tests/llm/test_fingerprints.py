@@ -76,3 +76,12 @@ def test_near_copies_behind_heavier_edits_share_a_group(spark):
     docs = spark.createDataFrame([*texts.items(), (None, "one")], "doc_id long, text string")
     got = {r.doc_id: r.group_id for r in fingerprint_report(docs).collect()}
     assert got == {**{k: k for k in range(30)}, 100: 100, 101: 100, None: None}
+
+
+def test_groups_reach_their_documents_without_moving_fingerprints(spark):
+    same = "one two three four five six seven eight nine ten"
+    rows = [(9, same), (4, same), (4, f"{same} "), (2, "other words"), (None, same), (7, None)]
+    report = fingerprint_report(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.group_id or 0) for r in report.collect()) == [(0, 0), (2, 2), (4, 4), (4, 4), (7, 7), (9, 4)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan

@@ -75,6 +75,25 @@ def test_few_pairs_of_a_group_with_a_common_passage_are_compared(spark, monkeypa
     assert compared["rest-sifted"] < len(rows)
 
 
+def test_texts_stay_where_they_are(spark, monkeypatch):
+    plans = {}
+
+    @contextmanager
+    def watched(session):
+        with scratch_tables(session) as keep:
+            def note(table, name):
+                plans[name] = table._jdf.queryExecution().optimizedPlan().toString()
+                return keep(table, name)
+            yield note
+
+    monkeypatch.setattr(ngram_join, "scratch_tables", watched)
+    texts = spark.createDataFrame([(k, f"a b c d e f g {k // 2}") for k in range(100)], "doc_id int, text string")
+    groups = spark.createDataFrame([(k // 2, k, k - k % 2) for k in range(40)], "signature bigint, doc_id bigint, first bigint")
+    links = ngram_join.group_links(texts, groups, 4, 85)
+    assert {tuple(sorted(x)) for x in links.collect()} == {(k, k + 1) for k in range(0, 40, 2)}
+    assert "text" in plans["sets"] and "Join" not in plans["sets"]
+
+
 def test_outlines_are_small_and_miss_no_element():
     rng = np.random.default_rng(5)
     for size in (0, 1, 30, 5000):
