@@ -7,16 +7,20 @@ Downloads lie in one file each, and their paths say what they are:
     prices/<symbol>/<series>/<time>.csv         daily prices (Date,Open,High,Low,Close,Volume)
 
 <time> is when the file was fetched, as yyyyMMdd'T'HHmmssSSSSSS, and may be followed by '-' and anything.
-A file stream per feed loads them. Its checkpoint is the ledger of loaded files, so a second run reads
-only files that have come since. Each batch is written to its own folder of the feed's table, beside a
-batch of the `downloads` table that lists its files; a batch that counts already is not written again.
+Tasks list and read them. A ledger per feed holds the paths that are taken, so a second run reads only
+files that have come since. Each batch is written to its own folder of the feed's table, beside a
+batch of the `downloads` table that lists its files; a batch that counts already is not written again,
+and one that a stopped run has left is written by the next.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyarrow import fs as stores
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,7 @@ from kessan.sources.news import feed_items
 
 FILES_PER_BATCH = 50_000
 DOWNLOADS = "feed string, id string, series string, fetched_at timestamp_ntz, status string, n_records bigint"
-_FILE = "path string, modificationTime timestamp, length long, content binary"
+BATCH_BYTES = 16 << 20
 
 
 def _part(n: int) -> F.Column:
@@ -80,6 +84,56 @@ def _listed(feed: str, rows: DataFrame) -> DataFrame:
                          F.coalesce("n", F.lit(0)).cast("bigint").alias("n_records"))
 
 
+def _store(folder: str) -> tuple[stores.FileSystem, str]:
+    """The store that a full folder name is in, and the folder's path there."""
+    if folder.startswith("file:"):
+        return stores.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    return stores.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
+def _inside(batches: Iterator[pa.RecordBatch], store: stores.FileSystem, deep: bool) -> Iterator[pa.RecordBatch]:
+    """What lies in some folders, or with `deep` all files below them; files stand for themselves."""
+    for batch in batches:
+        for path, is_file in zip(batch.column("path").to_pylist(), batch.column("is_file").to_pylist(), strict=True):
+            found = [(path, True)] if is_file else [
+                (x.path, x.is_file) for x in store.get_file_info(stores.FileSelector(path, recursive=deep)) if x.is_file or not deep]
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.bool_())], ["path", "is_file"])
+
+
+def _named(batches: Iterator[pa.RecordBatch], root: str, names: str) -> Iterator[pa.RecordBatch]:
+    """The files whose names fit; like Spark's readers, without hidden ones and those still being copied."""
+    for batch in batches:
+        parts = [x.removeprefix(root).strip("/").split("/") for x in batch.column("path").to_pylist()]
+        fits = [fnmatchcase(x[-1], names) and not any(p.startswith((".", "_")) for p in x) for x in parts]
+        yield batch.select(["path"]).filter(pa.array(fits, pa.bool_()))
+
+
+def _contents(batches: Iterator[pa.RecordBatch], store: stores.FileSystem) -> Iterator[pa.RecordBatch]:
+    cut = lambda rows: pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.string()), pa.array([x[1] for x in rows], pa.binary())], ["path", "content"])
+    for batch in batches:
+        rows, held = [], 0
+        for path in batch.column("path").to_pylist():
+            with store.open_input_stream(path) as f:
+                rows.append((path, f.read()))
+            held += len(rows[-1][1])
+            if held > BATCH_BYTES:
+                yield cut(rows)
+                rows, held = [], 0
+        yield cut(rows)
+
+
+def _files(spark: SparkSession, store: stores.FileSystem, root: str, names: str) -> DataFrame:
+    """The paths of all files below a folder. One task reads the names in the folder itself, all tasks what is below."""
+    kind = "path string, is_file boolean"
+    top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(False).alias("is_file"))
+    return (top.mapInArrow(lambda b: _inside(b, store, False), kind).repartition(_tasks(spark), "path")
+            .mapInArrow(lambda b: _named(_inside(b, store, True), root, names), "path string"))
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 FEEDS = {
     "archive": ("archives", "*.zip", archive_rows, "filing_archives"),
     "news": ("news", "*.xml", news_rows, "news_feeds"),
@@ -103,15 +157,28 @@ def load_downloads(spark: SparkSession, folder: str, tables: str, files_per_batc
     for feed, (place, names, rows_of, table) in FEEDS.items():
         if not fs.exists(f"{folder}/{place}"):
             continue
-
-        def load(batch: DataFrame, number: int, feed=feed, rows_of=rows_of, table=table) -> None:
-            rows = write_once(rows_of(batch), f"{tables}/{table}.parquet/batch={number}")
-            write_once(_listed(feed, rows), f"{tables}/downloads.parquet/batch={feed}-{number}")
-
-        files = (spark.readStream.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True)
-                 .option("pathGlobFilter", names).option("maxFilesPerTrigger", files_per_batch).load(f"{folder}/{place}"))
-        (files.writeStream.foreachBatch(load).option("checkpointLocation", f"{tables}/_loaded/{feed}")
-         .trigger(availableNow=True).start().awaitTermination())
+        store, root = _store(fs.full_name(f"{folder}/{place}"))
+        ledger = f"{tables}/_taken/{feed}"
+        taken = [name for name, _, _, _ in fs.children(ledger) if fs.exists(f"{ledger}/{name}/_SUCCESS")]
+        new = _files(spark, store, root, names)
+        if taken:
+            new = new.join(spark.read.schema("path string").parquet(*[f"{ledger}/{name}" for name in taken]), "path", "left_anti")
+        new = new.persist()
+        if count := new.count():
+            # The name says how many batches the files make.
+            taken.append(f"{uuid.uuid4().hex}-{-(-count // files_per_batch)}")
+            new.write.parquet(f"{ledger}/{taken[-1]}")
+        new.unpersist()
+        for name in taken:
+            batches = int(name.split("-")[1])
+            for number in range(batches):
+                listed = f"{tables}/downloads.parquet/batch={feed}-{name}-{number}"
+                if fs.exists(f"{listed}/_SUCCESS"):
+                    continue
+                paths = spark.read.schema("path string").parquet(f"{ledger}/{name}").where(F.pmod(F.xxhash64("path"), F.lit(batches)) == number)
+                files = paths.repartition(_tasks(spark), "path").mapInArrow(lambda b, s=store: _contents(b, s), "path string, content binary")
+                rows = write_once(rows_of(files), f"{tables}/{table}.parquet/batch={name}-{number}")
+                write_once(_listed(feed, rows), listed)
 
 
 def read_downloads(spark: SparkSession, tables: str) -> DataFrame:

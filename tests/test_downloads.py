@@ -8,6 +8,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark import TaskContext
 
 from kessan.sources import archives, downloads, news, prices
 
@@ -76,3 +77,27 @@ def test_empty_and_missing_folders(spark, scratch):
     os.makedirs(f"{scratch}/raw/news")
     downloads.load_downloads(spark, f"{scratch}/raw", f"{scratch}/tables")
     assert not os.path.exists(f"{scratch}/tables/filing_archives.parquet")
+
+
+def test_many_folders_need_few_tasks(spark, scratch):
+    started = lambda: spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+    for k in range(150):
+        put(scratch, f"raw/news/{k}/{{}}.xml", b"<rss><item/></rss>")
+    put(scratch, "raw/news/7/.{}.xml", b"<rss>still being written")
+    before = started()
+    downloads.load_downloads(spark, f"{scratch}/raw", f"{scratch}/tables")
+    assert started() - before < 100
+    assert {(r.id, r.status, r.n_records) for r in downloads.read_downloads(spark, f"{scratch}/tables").collect()} == {
+        (str(k), "OK", 1) for k in range(150)}
+
+
+def test_a_stopped_load_is_finished_by_the_next(spark, raw, scratch, monkeypatch):
+    listed = downloads._listed
+    with monkeypatch.context() as stopped:
+        stopped.setattr(downloads, "_listed", lambda feed, rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            downloads.load_downloads(spark, raw, f"{scratch}/tables")
+    assert downloads._listed is listed
+    downloads.load_downloads(spark, raw, f"{scratch}/tables")
+    assert downloads.read_downloads(spark, f"{scratch}/tables").count() == 7
+    assert downloads.read_loaded(spark, f"{scratch}/tables", "filing_archives").count() == 3
